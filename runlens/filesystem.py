@@ -34,6 +34,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Return the bytes of a file, or of all files below a folder."""
+    system, location = resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def list_files(spark: SparkSession, folder: str, pattern: str) -> list[FileInfo]:
     """List the files that match a glob below ``folder``; a missing folder has none."""
     system, location = resolve(spark, f"{escape_glob(folder)}/{pattern}")

@@ -26,9 +26,14 @@ def in_utc(moment: datetime | None) -> datetime:
     return moment.astimezone(timezone.utc)
 
 
+def in_ms(span: timedelta) -> int:
+    """Return the whole milliseconds of a time span."""
+    return span // timedelta(milliseconds=1)
+
+
 def epoch_ms(moment: datetime) -> int:
     """Return the whole milliseconds from the epoch to ``moment``."""
-    return (in_utc(moment) - EPOCH) // timedelta(milliseconds=1)
+    return in_ms(in_utc(moment) - EPOCH)
 
 
 def instant(moment: datetime) -> Column:

@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.numbers import total
+from runlens.jobs.daily_usage import DailyStageUsage
 from runlens.model import APPLICATION, ENTITIES, JOB, STAGE, START_NOTICE, Entity, RecordType
 from runlens.operators.frames import stack
 from runlens.operators.keys import new_records
 from runlens.operators.metric_lines import MARKER, capture_errors, check_metric_lines
 from runlens.operators.records import check_landed_lines, rejected, valid
 from runlens.reports.recent import newest
-from runlens.scratch import Scratch
+from runlens.scratch import Scratch, materialize
 from runlens.session import concurrently
 from runlens.sinks.warehouse import Warehouse, quarantine_rows
 from runlens.sources import landing
@@ -31,52 +32,63 @@ PREVIEW_ROWS = {APPLICATION: 5, JOB: 10, STAGE: 10}
 
 @dataclass(frozen=True)
 class Load:
-    """What one load did to one table: the lines it checked and the records it inserted."""
+    """One load of one table: the lines that it checked and the records that it inserts."""
 
     entity: Entity
     checked: DataFrame
     inserted: DataFrame
 
+    @classmethod
+    def prepare(cls, entity: Entity, checked: DataFrame, table: DataFrame, scratch: Scratch) -> Load:
+        """Find the new records and store them: once appended, they would no longer look new."""
+        checked = scratch.keep(checked)
+        return cls(entity, checked, scratch.keep(new_records(valid(checked), table, entity)))
+
 
 def load_landing_folder(
-    warehouse: Warehouse, folder: str, entities: Sequence[Entity] = ENTITIES
+    warehouse: Warehouse,
+    folder: str,
+    entities: Sequence[Entity] = ENTITIES,
+    usage: DailyStageUsage | None = None,
 ) -> DataFrame:
-    """Load the files that wait in a landing folder, retire them, and return the load counts."""
+    """Load the files that wait in a landing folder, retire them, and return the load counts.
+
+    ``usage`` names a daily summary to keep in step with the stage table.
+    """
     spark = warehouse.spark
-    scratch = Scratch(spark)
     pending = {entity: landing.pending_files(spark, folder, entity) for entity in entities}
+    with Scratch(spark) as scratch:
 
-    def load(entity: Entity) -> Load:
-        lines = landing.read_files(spark, pending[entity])
-        checked = number_lines(check_landed_lines(lines, entity), scratch)
-        return _insert_valid(warehouse, entity, checked, scratch)
+        def load(entity: Entity) -> Load:
+            lines = landing.read_files(spark, pending[entity])
+            return _load(warehouse, entity, check_landed_lines(lines, entity), scratch, usage)
 
-    loads = concurrently(spark, [partial(load, entity) for entity in entities])
-    warehouse.quarantine(stack(rejects(done.checked, done.entity) for done in loads))
-    for entity, files in pending.items():
-        landing.retire(spark, folder, entity, files)
-    return load_counts(loads, {entity: warehouse.read(entity) for entity in entities})
+        loads = concurrently(spark, [partial(load, entity) for entity in entities])
+        warehouse.quarantine(stack(rejects(number_lines(it.checked), it.entity) for it in loads))
+        for entity, files in pending.items():
+            landing.retire(spark, folder, entity, files)
+        return materialize(load_counts(loads, {each: warehouse.read(each) for each in entities}))
 
 
-def load_driver_logs(warehouse: Warehouse, folder: str) -> DataFrame:
+def load_driver_logs(
+    warehouse: Warehouse, folder: str, usage: DailyStageUsage | None = None
+) -> DataFrame:
     """Load the metric lines of every log below ``folder``, and return the load counts."""
-    scratch = Scratch(warehouse.spark)
-    # Other lines are counted, for the line numbers, but their text is not kept.
-    marked = F.when(F.col("line").contains(MARKER), F.col("line"))
-    lines = number_lines(read_lines(warehouse.spark, folder).withColumn("line", marked), scratch)
-
-    def load(entity: Entity) -> Load:
-        checked = scratch.keep(check_metric_lines(lines, entity))
-        return _insert_valid(warehouse, entity, checked, scratch)
-
-    loads = concurrently(warehouse.spark, [partial(load, entity) for entity in ENTITIES])
-    errors = [
-        *(rejects(done.checked, done.entity) for done in loads),
-        rejects(check_metric_lines(lines, START_NOTICE), START_NOTICE),
-        reported_errors(lines),
-    ]
-    warehouse.quarantine(stack(errors))
-    return load_counts(loads, warehouse.read_all())
+    spark = warehouse.spark
+    with Scratch(spark) as scratch:
+        # Other lines are counted, for the line numbers, but their text is not kept.
+        marked = F.when(F.col("line").contains(MARKER), F.col("line"))
+        lines = scratch.keep(read_lines(spark, folder).withColumn("line", marked))
+
+        def load(entity: Entity) -> Load:
+            return _load(warehouse, entity, check_metric_lines(lines, entity), scratch, usage)
+
+        loads = concurrently(spark, [partial(load, entity) for entity in ENTITIES])
+        checked = {it.entity: it.checked for it in loads}
+        checked[START_NOTICE] = check_metric_lines(lines, START_NOTICE)
+        unreadable = [rejects(number_lines(rows, lines), kind) for kind, rows in checked.items()]
+        warehouse.quarantine(stack([*unreadable, reported_errors(number_lines(lines))]))
+        return materialize(load_counts(loads, warehouse.read_all()))
 
 
 def rejects(checked: DataFrame, record_type: RecordType) -> DataFrame:
@@ -106,13 +118,19 @@ def preview(warehouse: Warehouse) -> dict[Entity, DataFrame]:
     }
 
 
-def _insert_valid(
-    warehouse: Warehouse, entity: Entity, checked: DataFrame, scratch: Scratch
+def _load(
+    warehouse: Warehouse,
+    entity: Entity,
+    checked: DataFrame,
+    scratch: Scratch,
+    usage: DailyStageUsage | None,
 ) -> Load:
-    # The new records are stored first: once appended, they would no longer look new.
-    inserted = scratch.keep(new_records(valid(checked), warehouse.read(entity), entity))
-    warehouse.append(entity, inserted)
-    return Load(entity, checked, inserted)
+    load = Load.prepare(entity, checked, warehouse.read(entity), scratch)
+    if usage and entity is STAGE:
+        usage.load(load.inserted)
+    else:
+        warehouse.append(entity, load.inserted)
+    return load
 
 
 def _counts(load: Load, table: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from runlens.operators.keys import any_key, first_per_key, has_key
 from runlens.operators.metric_lines import to_payload
 from runlens.session import concurrently, write_settings
 
-DEFAULT_FILE_ROWS = 4_000_000
+DEFAULT_FILE_ROWS = 2_000_000
 
 
 def compact_table(

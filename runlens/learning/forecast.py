@@ -6,14 +6,14 @@ trend and an effect of the day of the week. A name's forecast is its own daily m
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import datetime
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.numbers import non_negative, or_zero, total, wide_total
-from runlens.functions.times import MS_PER_HOUR, utc_date
+from runlens.functions.times import MS_PER_HOUR, instant, utc_date
 from runlens.model import APPLICATION
 from runlens.operators.keys import first_per_key
 from runlens.scratch import materialize
@@ -22,13 +22,14 @@ _WEEK = 7
 
 
 def forecast_daily_usage(
-    applications: DataFrame, first_day: date, days: int = _WEEK, history_days: int = 8 * _WEEK
+    applications: DataFrame, train_until: datetime, days: int = _WEEK, history_days: int = 8 * _WEEK
 ) -> DataFrame:
-    """Forecast ``days`` days from ``first_day`` on for every name seen before, beside the truth.
+    """Forecast ``days`` days, from the UTC date of ``train_until`` on, beside the real hours.
 
-    The model learns from the last ``history_days`` before ``first_day``, and nothing later.
+    Every name seen before that date gets a forecast. The model learns from the last
+    ``history_days`` before it, and from nothing later.
     """
-    start, day = F.lit(first_day.isoformat()).cast("date"), F.col("day")
+    start, day = utc_date(instant(train_until)), F.col("day")
     daily = materialize(
         first_per_key(applications, APPLICATION, "app_name", "end_time", "total_executor_run_time")
         .dropna(subset=["app_name", "end_time"])

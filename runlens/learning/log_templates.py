@@ -26,7 +26,7 @@ _WORD_EDGE = r"(?<=\p{L})(?!\p{L})|(?<!\p{L})(?=\p{L})"
 _REPEATED_PHRASE = r"(.{8,80}?)\1++"
 
 
-def log_templates(lines: DataFrame, least_variety: int = 5) -> DataFrame:
+def log_templates(log_lines: DataFrame, least_variety: int = 5) -> DataFrame:
     """Return each template with its reach, ranked by how strongly it goes with failed jobs.
 
     The logs of a run share a folder. ``jobs`` and ``failed_jobs`` are those of the runs that
@@ -34,8 +34,8 @@ def log_templates(lines: DataFrame, least_variety: int = 5) -> DataFrame:
     between a job's failing and its run's printing the template. Counting jobs, not runs, keeps
     a long run, which prints everything and fails somewhere, from making all templates suspect.
     """
-    scratch = Scratch(lines.sparkSession)
-    lines = lines.select(F.regexp_replace("file_name", r"/[^/]*\z", "").alias("run"), "line")
+    scratch = Scratch(log_lines.sparkSession)
+    lines = log_lines.select(F.regexp_replace("file_name", r"/[^/]*\z", "").alias("run"), "line")
     printed = scratch.keep(
         lines.where(~is_tagged() & (F.trim("line") != ""))
         .groupBy("run", F.regexp_replace("line", _NUMBER, NUMBER).alias("shape"))

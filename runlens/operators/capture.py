@@ -140,13 +140,14 @@ def job_metrics(events: DataFrame) -> DataFrame:
     relevant = events.where(is_kind(APP_START, APP_END, JOB_START, JOB_END)).select(
         *_CONTEXT, "job_id", "job_result", F.array_size("stage_ids").alias("num_stages")
     )
-    return run_timeline(relevant).apply(relevant, _pair_jobs)
+    previous = Latest(F.struct("kind", "time_ms", "num_stages"), inclusive=False)
 
+    def pair(rows: DataFrame, runs: Timeline) -> DataFrame:
+        of_job = is_kind(JOB_START, JOB_END)
+        jobs = runs.divided(rows.where(of_job), "job_id")
+        return jobs.scan(_stamp(rows, runs).where(of_job), previous=previous)
 
-def _pair_jobs(events: DataFrame, runs: Timeline) -> DataFrame:
-    jobs = _stamp(events, runs).where(is_kind(JOB_START, JOB_END))
-    previous = Latest(F.struct("kind", "time_ms", "num_stages"), inclusive=False)
-    ends = runs.scan(jobs, within=["job_id"], previous=previous).where(is_kind(JOB_END))
+    ends = run_timeline(relevant).apply(relevant, pair).where(is_kind(JOB_END))
     paired = F.col("job_id").isNotNull() & (F.col("previous.kind") == JOB_START)
     end_ms = F.col("time_ms")
     start_ms = F.when(paired, F.col("previous.time_ms")).otherwise(end_ms)
@@ -185,43 +186,47 @@ def stage_job_attribution(events: DataFrame, *columns: str) -> DataFrame:
     relevant = events.where(is_kind(APP_START, APP_END, JOB_START, STAGE_COMPLETED)).select(
         *_CONTEXT, "job_id", "stage_ids", *attempt
     )
-    attributed = run_timeline(relevant).apply(relevant, _attribute_stages)
-    return attributed.select("run_id", "seq", "time_ms", "spark_app_id", "spark_job_id", *attempt)
+    listing = F.when(is_kind(JOB_START) & F.col("stage_id").isNotNull(), F.struct("job_id"))
+
+    def attribute(rows: DataFrame, runs: Timeline) -> DataFrame:
+        stages = runs.divided(_per_stage(rows), "stage_id")
+        return stages.scan(_per_stage(_stamp(rows, runs)), parent=Latest(listing))
+
+    completed = run_timeline(relevant).apply(relevant, attribute).where(is_kind(STAGE_COMPLETED))
+    parent = F.col("parent.job_id").alias("spark_job_id")
+    return completed.select("run_id", "seq", "time_ms", "spark_app_id", parent, *attempt)
 
 
-def _attribute_stages(events: DataFrame, runs: Timeline) -> DataFrame:
+def _per_stage(events: DataFrame) -> DataFrame:
+    """Keep the completions, and each job start once for every ``stage_id`` that it lists."""
     mentioned = F.when(is_kind(JOB_START), F.array_distinct("stage_ids")).when(
         is_kind(STAGE_COMPLETED), F.array("stage_id")
     )
-    mentions = _stamp(events, runs).withColumn("stage_id", F.explode(mentioned))
-    listing = F.when(is_kind(JOB_START) & F.col("stage_id").isNotNull(), F.struct("job_id"))
-    owned = runs.scan(mentions, within=["stage_id"], owner=Latest(listing))
-    return owned.where(is_kind(STAGE_COMPLETED)).withColumn("spark_job_id", F.col("owner.job_id"))
+    return events.withColumn("stage_id", F.explode(mentioned))
 
 
 def run_tallies(events: DataFrame) -> DataFrame:
     """Summarize every run, ended or not, in one row of ``RUN_TALLY_SCHEMA``."""
     taken = gate_after_app_end(events, "app_id", "app_name", "exit_code", "job_result", *TOTALS)
-    return add_tallies(event_tallies(taken))
+    return add_tallies(partial_tallies(taken))
 
 
-def event_tallies(events: DataFrame) -> DataFrame:
-    """Describe each event as the tally of a run that consists of that event alone."""
-    counted = {
-        "total_jobs": is_kind(JOB_START),
-        "jobs_ended": is_kind(JOB_END),
-        "jobs_failed": is_kind(JOB_END) & (job_status() == FAILED),
-        "total_stages": is_kind(STAGE_COMPLETED),
-    }
-    return events.select(
-        "run_id",
-        F.when(is_kind(APP_START), F.struct("seq", "time_ms", "app_id", "app_name")).alias("start"),
-        is_kind(APP_END).alias("ended"),
-        F.when(is_kind(APP_END), F.col("exit_code")).alias("exit_code"),
-        F.col("seq").alias("last_seq"),
-        F.col("time_ms").alias("last_event_ms"),
-        *(counts.cast("bigint").alias(name) for name, counts in counted.items()),
-        *(or_zero(metric).alias(name) for metric, name in TOTALS.items()),
+def partial_tallies(events: DataFrame) -> DataFrame:
+    """Tally each run's events in parts: one for each application start, and one for the rest.
+
+    Grouping by the start leaves only numbers to aggregate, which Spark does without a sort.
+    """
+    start = F.when(is_kind(APP_START), F.struct("seq", "time_ms", "app_id", "app_name"))
+    return events.groupBy("run_id", start.alias("start")).agg(
+        F.max(is_kind(APP_END)).alias("ended"),
+        F.max(F.when(is_kind(APP_END), F.col("exit_code"))).alias("exit_code"),
+        F.max("seq").alias("last_seq"),
+        F.max_by("time_ms", "seq").alias("last_event_ms"),
+        F.count_if(is_kind(JOB_START)).alias("total_jobs"),
+        F.count_if(is_kind(JOB_END)).alias("jobs_ended"),
+        F.count_if(is_kind(JOB_END) & (job_status() == FAILED)).alias("jobs_failed"),
+        F.count_if(is_kind(STAGE_COMPLETED)).alias("total_stages"),
+        *(F.try_sum(or_zero(metric)).alias(name) for metric, name in TOTALS.items()),
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from runlens.functions.numbers import or_zero, total
 from runlens.operators.frames import lookup
-from runlens.scratch import Scratch
+from runlens.scratch import Scratch, materialize
 from runlens.session import task_rows
 
 
@@ -27,24 +27,23 @@ def connected_components(links: DataFrame, graph: Sequence[str] = ()) -> DataFra
     ``links`` joins non-null nodes ``a`` and ``b``. The ``graph`` columns tell apart graphs that
     number their nodes independently. A node that is linked only to itself gets no row.
     """
-    spark = links.sparkSession
-    scratch = Scratch(spark)
-    limit = task_rows(spark)
+    limit = task_rows(links.sparkSession)
     contractions: list[DataFrame] = []
-    while True:
-        links = scratch.keep(_distinct_links(links, graph))
-        sizes = links.groupBy(*graph).count()
-        link_count, largest = sizes.agg(total("count"), or_zero(F.max("count"))).first()
-        if largest <= limit:
-            break
-        leaders = scratch.keep(_choose_leaders(links, graph, seed=len(contractions)))
-        contractions.append(leaders)
-        links = relabel(relabel(links, "a", leaders, graph), "b", leaders, graph)
-
-    labels = scratch.keep(_merge_in_memory(links, graph, max(1, math.ceil(link_count / limit))))
-    for leaders in reversed(contractions):
-        labels = scratch.keep(relabel(leaders, "component", labels, graph))
-    return labels
+    with Scratch(links.sparkSession) as scratch:
+        while True:
+            links = scratch.keep(_distinct_links(links, graph))
+            sizes = links.groupBy(*graph).count()
+            link_count, largest = sizes.agg(total("count"), or_zero(F.max("count"))).first()
+            if largest <= limit:
+                break
+            leaders = scratch.keep(_choose_leaders(links, graph, seed=len(contractions)))
+            contractions.append(leaders)
+            links = relabel(relabel(links, "a", leaders, graph), "b", leaders, graph)
+
+        labels = _merge_in_memory(links, graph, buckets=max(1, math.ceil(link_count / limit)))
+        for leaders in reversed(contractions):
+            labels = relabel(leaders, "component", scratch.keep(labels), graph)
+        return materialize(labels)
 
 
 def relabel(

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from runlens.functions.numbers import floor_to, or_zero
 from runlens.operators.frames import lookup
-from runlens.scratch import Scratch
+from runlens.scratch import Scratch, materialize
 from runlens.session import task_rows
 
 _NODE = ["graph", "node"]
@@ -38,18 +38,17 @@ def longest_paths(nodes: DataFrame) -> DataFrame:
     of ``parents``. Parents that are missing or not below the node are ignored, and a tie between
     parents goes to the least id.
     """
-    spark = nodes.sparkSession
-    scratch = Scratch(spark)
-    block = floor_to(F.col("node").cast("bigint"), task_rows(spark))
-    nodes = scratch.keep(nodes.withColumn("block", block))
+    block = floor_to(F.col("node").cast("bigint"), task_rows(nodes.sparkSession))
     outside = F.explode(F.filter("parents", lambda parent: parent < F.col("block")))
-    crossings = nodes.select("graph", F.col("node").alias("child"), outside.alias("node"))
-    if crossings.isEmpty():
-        walked = scratch.keep(_walk(nodes.withColumn("offer", F.lit(None).cast(_OFFER))))
-    else:
-        crossings = scratch.keep(lookup(crossings, nodes.select(*_NODE), _NODE, "left_semi"))
-        walked = _walk_until_confirmed(nodes, crossings, scratch)
-    return walked.select(*_NODE, "weight", "length", "via", "steps")
+    with Scratch(nodes.sparkSession) as scratch:
+        nodes = scratch.keep(nodes.withColumn("block", block))
+        crossings = nodes.select("graph", F.col("node").alias("child"), outside.alias("node"))
+        if crossings.isEmpty():
+            walked = _walk(nodes.withColumn("offer", F.lit(None).cast(_OFFER)))
+        else:
+            crossings = scratch.keep(lookup(crossings, nodes.select(*_NODE), _NODE, "left_semi"))
+            walked = _walk_until_confirmed(nodes, crossings, scratch)
+        return materialize(walked.select(*_NODE, "weight", "length", "via", "steps"))
 
 
 def _walk_until_confirmed(nodes: DataFrame, crossings: DataFrame, scratch: Scratch) -> DataFrame:

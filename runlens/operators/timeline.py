@@ -21,6 +21,7 @@ from runlens.session import task_rows
 
 _BLOCK = "_block"
 _IS_SEED = "_is_seed"
+_PLACE = "_cut_place"
 _BLOCKS_PER_PARTITION = 4
 _SAMPLES_PER_BLOCK = 32
 _SAMPLE_SEED = 17
@@ -88,10 +89,22 @@ class KeyTotal(RunningSum):
 
 
 class _Cuts(NamedTuple):
-    """Whether a row's key is hot, and which block of that key the row falls into."""
+    """Which keys are hot, and the ``count`` sorted ``points`` that cut them by ``place``."""
 
     is_hot: Column
-    block: Column
+    place: Column
+    points: Column
+    count: int
+
+    def number_blocks(self, rows: DataFrame) -> DataFrame:
+        """Count the points at or before each hot row, by binary search. Other rows get 0."""
+        rows = rows.withColumns({_PLACE: F.when(self.is_hot, self.place), _BLOCK: F.lit(0)})
+        passed = F.col(_BLOCK)
+        for bit in reversed(range(self.count.bit_length())):
+            further = passed + (1 << bit)
+            reached = F.try_element_at(self.points, further) <= F.col(_PLACE)
+            rows = rows.withColumn(_BLOCK, F.when(reached, further).otherwise(passed))
+        return rows.drop(_PLACE)
 
 
 @dataclass(frozen=True)
@@ -111,16 +124,22 @@ class Timeline:
         """
         return cls(tuple(key), tuple(order), _find_cuts(rows, key, order))
 
-    def scan(self, rows: DataFrame, within: Sequence[str] = (), **measures: Measure) -> DataFrame:
-        """Add a column per measure. ``within`` divides each key further for this scan."""
-        key = [*self.key, *within]
+    def divided(self, rows: DataFrame, column: str) -> Timeline:
+        """Divide each key further by ``column``. Only the ``rows`` of hot keys are sampled."""
+        key = (*self.key, column)
+        if self.cuts is None:
+            return replace(self, key=key)
+        return Timeline.of(rows.where(self.cuts.is_hot), key, self.order)
+
+    def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
+        """Add a column for each measure, named like its keyword."""
         rows = rows.withColumns({name: measure.value for name, measure in measures.items()})
         if self.cuts is None:
-            return _fold(rows, Window.partitionBy(*key).orderBy(*self.order), measures)
+            return _fold(rows, Window.partitionBy(*self.key).orderBy(*self.order), measures)
 
-        rows = rows.withColumns({_BLOCK: self.cuts.block, _IS_SEED: F.lit(False)})
-        seeds = self._seeds(rows.where(self.cuts.is_hot), key, measures)
-        in_block = Window.partitionBy(*key, _BLOCK).orderBy(F.desc(_IS_SEED), *self.order)
+        rows = self.cuts.number_blocks(rows).withColumn(_IS_SEED, F.lit(False))
+        seeds = self._seeds(rows.where(self.cuts.is_hot), measures)
+        in_block = Window.partitionBy(*self.key, _BLOCK).orderBy(F.desc(_IS_SEED), *self.order)
         scanned = _fold(stack([rows, seeds]), in_block, measures)
         return scanned.where(~F.col(_IS_SEED)).drop(_BLOCK, _IS_SEED)
 
@@ -158,15 +177,15 @@ class Timeline:
         ordinary = replace(self, cuts=None).apply(rows.where(~self.cuts.is_hot), steps)
         return ordinary.unionByName(steps(rows.where(self.cuts.is_hot), self))
 
-    def _seeds(self, rows: DataFrame, key: list[str], measures: dict[str, Measure]) -> DataFrame:
+    def _seeds(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """Return one row per block that stands for the other blocks of its key."""
-        summaries = rows.groupBy(*key, _BLOCK).agg(
+        summaries = rows.groupBy(*self.key, _BLOCK).agg(
             *(
                 measure.summarize(F.col(name), self.order).alias(name)
                 for name, measure in measures.items()
             )
         )
-        blocks = Window.partitionBy(*key).orderBy(_BLOCK)
+        blocks = Window.partitionBy(*self.key).orderBy(_BLOCK)
         seeds = {name: measure.seed(F.col(name), blocks) for name, measure in measures.items()}
         return summaries.withColumns({**seeds, _IS_SEED: F.lit(True)})
 
@@ -197,7 +216,7 @@ def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> _Cu
     chosen = sample.agg(F.filter(in_order, lambda _, index: index % stride == 0).alias("points"))
     text, count = chosen.select(F.to_json("points"), F.size("points")).first()
     points = F.sort_array(F.from_json(F.lit(text), chosen.schema["points"].dataType))
-    return _Cuts(is_hot, F.when(is_hot, _count_up_to(points, count, place)).otherwise(0))
+    return _Cuts(is_hot, place, points, count)
 
 
 def _hot_keys(hashes: DataFrame) -> tuple[list[int], int]:
@@ -227,13 +246,3 @@ def _sample_rate(block_rows: int) -> float:
 
 def _sample(rows: DataFrame, block_rows: int) -> DataFrame:
     return rows.sample(fraction=_sample_rate(block_rows), seed=_SAMPLE_SEED)
-
-
-def _count_up_to(points: Column, count: int, place: Column) -> Column:
-    """Count the sorted ``points`` that are not after ``place``, by binary search."""
-    steps = F.array(*(F.lit(1 << bit) for bit in range(count.bit_length(), -1, -1)))
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(points, passed + step - 1) <= place, passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)

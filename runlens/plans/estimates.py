@@ -65,4 +65,4 @@ def forecast_daily_usage(
     spark: SparkSession, data_dir: str, train_until: datetime = DEFAULT_TRAIN_UNTIL
 ) -> DataFrame:
     """A week's forecast of each application name's daily executor hours, beside the real ones."""
-    return forecast.forecast_daily_usage(Archive(spark, data_dir).applications, train_until.date())
+    return forecast.forecast_daily_usage(Archive(spark, data_dir).applications, train_until)

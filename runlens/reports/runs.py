@@ -134,11 +134,11 @@ def shared_stage_job_groups(events: DataFrame) -> DataFrame:
     return lookup(member_jobs, groups, ["run_id", "group"]).drop("group")
 
 
-def stage_failure_reasons(lines: DataFrame) -> DataFrame:
+def stage_failure_reasons(event_log_lines: DataFrame) -> DataFrame:
     """Group the failed attempts in event logs by the first line of the cause, numbers masked."""
     reason = F.regexp_replace(F.substring_index("failure_reason", "\n", 1), "[0-9]+", "#")
     return (
-        stage_completions(lines, containing="Failure Reason")
+        stage_completions(event_log_lines, containing="Failure Reason")
         .where(F.col("failure_reason").isNotNull())
         .groupBy(reason.alias("reason"))
         .agg(
@@ -150,12 +150,12 @@ def stage_failure_reasons(lines: DataFrame) -> DataFrame:
     )
 
 
-def stage_critical_path(lines: DataFrame) -> DataFrame:
+def stage_critical_path(event_log_lines: DataFrame) -> DataFrame:
     """Give each stage in event logs the longest chain of dependent stages that ends in it.
 
     The longest chain of a run bounds how fast any number of executors could make that run.
     """
-    completions = stage_completions(lines).where(F.col("stage_id").isNotNull())
+    completions = stage_completions(event_log_lines).where(F.col("stage_id").isNotNull())
     last_first = [F.desc("roll_no"), F.desc("line_no")]
     paths = longest_paths(
         top_per_key(completions, ["run_id", "stage_id"], last_first, 1).select(

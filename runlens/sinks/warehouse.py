@@ -77,8 +77,9 @@ class Warehouse:
 
     def quarantine(self, errors: DataFrame) -> None:
         """Add the rows, made by :func:`quarantine_rows`, that are not set aside already."""
-        missing = absent_from(errors, self.read_quarantine(), _QUARANTINE_KEY)
-        self._append(QUARANTINE_TABLE, missing)
+        if not errors.isEmpty():
+            missing = absent_from(errors, self.read_quarantine(), _QUARANTINE_KEY)
+            self._append(QUARANTINE_TABLE, missing)
 
     def describe(self) -> DataFrame:
         """List each column as the catalog has it, with its table's row count and its nulls."""

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runlens import filesystem
 from runlens.model import APPLICATION, ENTITIES, JOB, STAGE, Entity
 from runlens.sources.events import read_events
 
@@ -13,6 +14,9 @@ DRIVER_LOG_SCHEMA = "file_name string, line_no bigint, line string"
 EVENT_LOG_SCHEMA = "run_id string, file_name string, roll_no bigint, line_no bigint, line string"
 LANDING_SCHEMA = "file_name string, line_no bigint, landed_at timestamp, line string"
 
+# Lines of JSON compress so well that parsing this much of their table is worth a task.
+_BYTES_PER_PARSE_TASK = 128 * 1024
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -38,12 +42,12 @@ class Archive:
     @property
     def event_log_lines(self) -> DataFrame:
         """The lines of Spark's own event logs."""
-        return self._read("event_log_lines", EVENT_LOG_SCHEMA)
+        return self._read_lines("event_log_lines", EVENT_LOG_SCHEMA)
 
     @property
     def driver_log_lines(self) -> DataFrame:
         """The lines of the applications' output and error logs."""
-        return self._read("driver_log_lines", DRIVER_LOG_SCHEMA)
+        return self._read_lines("driver_log_lines", DRIVER_LOG_SCHEMA)
 
     @property
     def applications(self) -> DataFrame:
@@ -76,7 +80,17 @@ class Archive:
 
     def landing(self, entity: Entity) -> DataFrame:
         """Return the lines of one entity that await loading."""
-        return self._read(f"landing_{entity.name}s", LANDING_SCHEMA)
+        return self._read_lines(f"landing_{entity.name}s", LANDING_SCHEMA)
 
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))
+
+    def _read_lines(self, table: str, schema: str) -> DataFrame:
+        """Read a table of lines, spread over more tasks if its splits would leave cores idle."""
+        lines = self._read(table, schema)
+        cores = self.spark.sparkContext.defaultParallelism
+        splits = lines.rdd.getNumPartitions()
+        if splits >= cores:
+            return lines
+        tasks = min(cores, filesystem.size(self.spark, self.path(table)) // _BYTES_PER_PARSE_TASK)
+        return lines.repartition(tasks, "file_name", "line_no") if tasks > splits else lines

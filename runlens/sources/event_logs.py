@@ -92,10 +92,15 @@ def lifecycle_events(lines: DataFrame) -> DataFrame:
 
 def read_event_logs(spark: SparkSession, folder: str, scratch: Scratch) -> DataFrame:
     """Parse every line of the logs below ``folder``, rolled or not, plain or compressed."""
-    parsed = number_lines(parse_event_lines(read_lines(spark, folder)), scratch)
+    parsed = scratch.keep(parse_event_lines(read_lines(spark, folder)))
+    return with_run_and_roll(number_lines(parsed))
+
+
+def with_run_and_roll(lines: DataFrame) -> DataFrame:
+    """Add the ``run_id`` and ``roll_no`` that the name of each line's file gives."""
     roll_no = F.regexp_extract("file_name", _FILE_NAME, 1).try_cast("bigint")
     run_id = F.regexp_extract("file_name", _FILE_NAME, 2)
-    return parsed.withColumns({"run_id": run_id, "roll_no": or_zero(roll_no)})
+    return lines.withColumns({"run_id": run_id, "roll_no": or_zero(roll_no)})
 
 
 def parse_event_lines(lines: DataFrame) -> DataFrame:

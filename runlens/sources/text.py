@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runlens.scratch import Scratch
 from runlens.sources.streams import file_stream
 
-LINE_SCHEMA = "file_name string, _split bigint, line string, _line_id bigint"
+LINE_SCHEMA = "file_name string, landed_at timestamp, _split bigint, line string, _line_id bigint"
 
 # A lone carriage return can stand inside a name, so only a line feed ends a line.
 _OPTIONS = {"lineSep": "\n"}
@@ -37,19 +36,19 @@ def mark_places(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_line_id", F.monotonically_increasing_id())
 
 
-def number_lines(rows: DataFrame, scratch: Scratch) -> DataFrame:
-    """Store ``rows``, one for every line read, and replace their places by ``line_no`` from 1.
+def number_lines(rows: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Replace the places of ``rows`` by ``line_no``, counted from 1 in each file.
 
-    Catalyst drops the join again from any query that does not use the numbers.
+    ``among``, by default ``rows`` itself, must be a stored table with a row for every line read.
     """
-    stored = scratch.keep(rows)
-    splits = stored.groupBy("file_name", "_split").agg(
+    every_line = rows if among is None else among
+    splits = every_line.groupBy("file_name", "_split").agg(
         F.count("*").alias("lines"), F.max("_line_id").alias("last_id")
     )
     last_number = F.sum("lines").over(Window.partitionBy("file_name").orderBy("_split"))
     shifts = splits.select("file_name", "_split", (last_number - F.col("last_id")).alias("_shift"))
     return (
-        stored.join(shifts, ["file_name", "_split"], "left")
+        rows.join(shifts, ["file_name", "_split"], "left")
         .withColumn("line_no", F.col("_line_id") + F.col("_shift"))
         .drop("_split", "_line_id", "_shift")
     )
@@ -60,6 +59,7 @@ def _with_origin(text: DataFrame) -> DataFrame:
     line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
     return text.select(
         F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("_metadata.file_block_start").alias("_split"),
         line.alias("line"),
     )

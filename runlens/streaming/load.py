@@ -12,11 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from runlens import filesystem
 from runlens.functions.times import in_utc
-from runlens.jobs.load import rejects
+from runlens.jobs.load import Load, rejects
 from runlens.model import ENTITIES, Entity
 from runlens.operators.frames import stack
-from runlens.operators.keys import any_key, new_records
-from runlens.operators.records import check_landed_lines, valid
+from runlens.operators.keys import any_key
+from runlens.operators.records import check_landed_lines
 from runlens.scratch import Scratch
 from runlens.session import concurrently
 from runlens.sinks.folders import append_missing
@@ -38,26 +38,25 @@ def load_incremental(
     when it lands. ``load_date`` is what the journal notes, by default the current UTC date.
     """
 
-    def load(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
+    def load_batch(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         tables = replace(warehouse, spark=batch.sparkSession)
 
         def insert(entity: Entity) -> DataFrame:
             is_its_file = F.substring_index("file_name", "/", -1).startswith(f"{entity.name}s")
-            lines = mark_places(batch.where(is_its_file))
-            checked = number_lines(check_landed_lines(lines, entity), scratch)
-            new = scratch.keep(new_records(valid(checked), tables.read(entity), entity))
+            checked = check_landed_lines(mark_places(batch.where(is_its_file)), entity)
+            load = Load.prepare(entity, checked, tables.read(entity), scratch)
             # The journal comes first: after the append, a replay would find nothing new to note.
             journal = batch_folder(f"{_journal(options)}/{entity.name}", batch_id)
-            append_missing(_entries(new, entity, load_date), journal, entity.key)
-            tables.append(entity, new)
-            return rejects(checked, entity)
+            append_missing(_entries(load.inserted, entity, load_date), journal, entity.key)
+            tables.append(entity, load.inserted)
+            return rejects(number_lines(load.checked), entity)
 
         errors = concurrently(tables.spark, [partial(insert, entity) for entity in ENTITIES])
         tables.quarantine(stack(errors))
 
     filesystem.make_folder(warehouse.spark, landing)
     lines = stream_lines(warehouse.spark, landing, options.max_files, pathGlobFilter="*.jsonl")
-    return start_batches(lines, load, options)
+    return start_batches(lines, load_batch, options)
 
 
 def read_journal(spark: SparkSession, options: StreamOptions) -> DataFrame:

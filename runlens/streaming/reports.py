@@ -1,8 +1,7 @@
 """The job and stage reports, kept current by time window as their input lands.
 
 Both are streaming aggregations: Spark combines each batch before the shuffle, keeps the totals
-in its state store and hands over only the windows that changed. By default no record is too
-late. Give a ``max_delay``, such as ``"7 days"``, to let Spark forget older windows.
+in its state store and hands over only the windows that changed.
 """
 
 from __future__ import annotations
@@ -29,11 +28,7 @@ _STAGE_PERFORMANCE_SCHEMA = """
 
 
 def stream_job_status(
-    spark: SparkSession,
-    logs: str,
-    output: str,
-    options: StreamOptions,
-    max_delay: str | None = None,
+    spark: SparkSession, logs: str, output: str, options: StreamOptions
 ) -> StreamingQuery:
     """Follow driver logs and keep hourly job counts and durations by status.
 
@@ -41,7 +36,7 @@ def stream_job_status(
     """
     lines = stream_lines(spark, logs, options.max_files, recursiveFileLookup="true")
     hourly = (
-        _dated(parse_metric_lines(lines.select("line"), JOB), max_delay)
+        _dated(parse_metric_lines(lines.select("line"), JOB), options)
         .dropDuplicates()
         .groupBy(F.window("created_at", "1 hour"), "status")
         .agg(*job_figures())
@@ -55,16 +50,12 @@ def read_job_status(spark: SparkSession, output: str) -> DataFrame:
 
 
 def stream_stage_performance(
-    spark: SparkSession,
-    landing: str,
-    output: str,
-    options: StreamOptions,
-    max_delay: str | None = None,
+    spark: SparkSession, landing: str, output: str, options: StreamOptions
 ) -> StreamingQuery:
     """Follow landed stage records and keep the stage report for an hour that moves by quarters."""
     lines = stream_lines(spark, landing, options.max_files, pathGlobFilter=STAGE.landing_pattern)
     windows = (
-        _dated(normalize(lines.select("line"), STAGE), max_delay)
+        _dated(normalize(lines.select("line"), STAGE), options)
         .groupBy(F.window("created_at", "1 hour", "15 minutes"), "stage_name")
         .agg(*stage_figures())
     )
@@ -84,9 +75,8 @@ def _stage_performance_table(spark: SparkSession, output: str) -> UpsertTable:
     return UpsertTable(spark, output, _STAGE_PERFORMANCE_SCHEMA, ["window_start", "stage_name"])
 
 
-def _dated(records: DataFrame, max_delay: str | None) -> DataFrame:
-    dated = records.where(F.col("created_at").isNotNull())
-    return dated.withWatermark("created_at", max_delay) if max_delay else dated
+def _dated(records: DataFrame, options: StreamOptions) -> DataFrame:
+    return options.watermark(records.where(F.col("created_at").isNotNull()), "created_at")
 
 
 def _keep_current(windows: DataFrame, table: UpsertTable, options: StreamOptions) -> StreamingQuery:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -30,11 +31,21 @@ class StreamOptions:
 
     Without an ``interval``, such as ``"30 seconds"``, it takes what has arrived and stops.
     ``max_files`` bounds the size of a batch; further files wait for the next one.
+
+    By default no input is too late, so state is kept for good. With a ``max_delay``, a stream
+    may forget the runs and windows that have been silent for that long in event time.
     """
 
     checkpoint: str
     interval: str | None = None
     max_files: int | None = None
+    max_delay: timedelta | None = None
+
+    def watermark(self, stream: DataFrame, time: str) -> DataFrame:
+        """Let Spark's own stateful operators forget what is older than ``max_delay``."""
+        if self.max_delay is None:
+            return stream
+        return stream.withWatermark(time, f"{self.max_delay.total_seconds():f} seconds")
 
 
 def start_batches(

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from runlens.functions.numbers import floor_to, total
-from runlens.model import JOB_START
+from runlens.functions.times import from_epoch_ms, in_ms
+from runlens.model import EVENT_HEADER, JOB_START
 from runlens.operators.capture import is_kind
 from runlens.operators.frames import stack
 from runlens.operators.timeline import RunningMax, Timeline
@@ -37,7 +38,7 @@ def stream_activity_sessions(
     gap: timedelta = timedelta(minutes=10),
 ) -> StreamingQuery:
     """Keep a table of each run's sessions. A pause of more than ``gap`` starts a new one."""
-    gap_ms = gap // timedelta(milliseconds=1)
+    gap_ms = in_ms(gap)
 
     def merge(events: DataFrame, batch_id: int, scratch: Scratch) -> None:
         table = _table(events.sparkSession, output)
@@ -49,11 +50,10 @@ def stream_activity_sessions(
         absorbed = labelled.where(~F.col("changed") & (F.col("first_ms") != F.col("session")))
         table.upsert(batch_id, sessions.where("changed").drop("session", "changed"), absorbed)
 
-    once = (
-        stream_events(spark, source, options.max_files)
-        .select("run_id", "seq", "kind", "time_ms", "executor_run_time")
-        .dropDuplicates(["run_id", "seq"])
+    timed = stream_events(spark, source, options.max_files).select(
+        *EVENT_HEADER, "executor_run_time", from_epoch_ms(F.col("time_ms")).alias("time")
     )
+    once = options.watermark(timed, "time").dropDuplicates(["run_id", "seq", "time"])
     return start_batches(once, merge, options)
 
 
