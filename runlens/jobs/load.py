@@ -39,7 +39,9 @@ class Load:
     inserted: DataFrame
 
     @classmethod
-    def prepare(cls, entity: Entity, checked: DataFrame, table: DataFrame, scratch: Scratch) -> Load:
+    def prepare(
+        cls, entity: Entity, checked: DataFrame, table: DataFrame, scratch: Scratch
+    ) -> Load:
         """Find the new records and store them: once appended, they would no longer look new."""
         checked = scratch.keep(checked)
         return cls(entity, checked, scratch.keep(new_records(valid(checked), table, entity)))
@@ -135,15 +137,16 @@ def _load(
 
 def _counts(load: Load, table: DataFrame) -> DataFrame:
     parts = [
-        load.checked.select(F.lit(1).alias("read"), "reason"),
+        valid(load.checked).select(F.lit(1).alias("valid")),
+        rejected(load.checked).select(F.lit(1).alias("rejected")),
         load.inserted.select(F.lit(1).alias("inserted"), load.entity.elapsed_column),
         table.select(F.lit(1).alias("stored")),
     ]
     return stack(parts).agg(
         F.lit(load.entity.name).alias("entity"),
-        F.count("read").alias("rows_read"),
-        F.count("reason").alias("rows_rejected"),
-        (F.count("read") - F.count("reason") - F.count("inserted")).alias("rows_skipped"),
+        (F.count("valid") + F.count("rejected")).alias("rows_read"),
+        F.count("rejected").alias("rows_rejected"),
+        (F.count("valid") - F.count("inserted")).alias("rows_skipped"),
         F.count("inserted").alias("rows_inserted"),
         total(load.entity.elapsed_column).alias("inserted_ms"),
         F.count("stored").alias("row_count"),

@@ -44,14 +44,15 @@ def cluster_application_profiles(applications: DataFrame, profiles: int = 5) ->
     Profiles are numbered from 0 by rising executor time. ``squared_distance`` is to the mean of
     the profile's members.
     """
-    space = _feature_space(applications)
+    points = _feature_space(applications).points
+    groups = points.select(*FEATURES).distinct().limit(profiles).count()
     centres = means = [[0.0] * len(FEATURES)]
     # K-means can end with an empty group, in which case another start is tried.
-    for seed in _KMEANS_SEEDS if space.correlation.any() else ():
-        centres, means = _fit_profiles(space.points, profiles, seed)
-        if len(centres) == profiles:
+    for seed in _KMEANS_SEEDS if groups > 1 else ():
+        centres, means = _fit_profiles(points, groups, seed)
+        if len(centres) == groups:
             break
-    assigned = _assign(space.points, centres)
+    assigned = _assign(points, centres)
     distance = _squared_distances(means)[F.col("profile")]
     return assigned.select("spark_app_id", "profile", distance.alias("squared_distance"))
 
@@ -103,7 +104,9 @@ def _fit_profiles(
     points: DataFrame, profiles: int, seed: int
 ) -> tuple[list[list[float]], list[list[float]]]:
     """Return the centres that have members, in order, and the mean of each one's members."""
-    model = KMeans(k=profiles, seed=seed, tol=0.01).fit(points.select(feature_vector(FEATURES)))
+    # One seeding step per group finds enough distinct centres even when most points coincide.
+    estimator = KMeans(k=profiles, initSteps=profiles, seed=seed, tol=0.01)
+    model = estimator.fit(points.select(feature_vector(FEATURES)))
     centres = sorted(centre.tolist() for centre in model.clusterCenters())
     mean = F.array(*(F.avg(name) for name in FEATURES))
     groups = sorted(_assign(points, centres).groupBy("profile").agg(mean).collect())
@@ -113,7 +116,8 @@ def _fit_profiles(
 def _assign(points: DataFrame, centres: list[list[float]]) -> DataFrame:
     distances = F.col("distances")
     nearest = F.array_position(distances, F.array_min(distances)).cast("int") - 1
-    return points.withColumn("distances", _squared_distances(centres)).withColumn("profile", nearest)
+    measured = points.withColumn("distances", _squared_distances(centres))
+    return measured.withColumn("profile", nearest)
 
 
 def _squared_distances(centres: list[list[float]]) -> Column:

@@ -33,11 +33,9 @@ _MAX_LOG_RUN_TIME = math.log(2**63)
 
 def predict_stage_run_time(stages: DataFrame, train_until: datetime) -> DataFrame:
     """Train on the attempts recorded before ``train_until``, and estimate the others."""
-    examples = materialize(
-        first_per_key(stages, STAGE, "stage_name", "executor_run_time", "created_at", *_SIZES).where(
-            F.col("created_at").isNotNull() & (F.col("executor_run_time") >= 0)
-        )
-    )
+    needed = ("stage_name", "executor_run_time", "created_at", *_SIZES)
+    usable = F.col("created_at").isNotNull() & (F.col("executor_run_time") >= 0)
+    examples = materialize(first_per_key(stages, STAGE, *needed).where(usable))
     is_training = F.col("created_at") < instant(train_until)
     fleet = _fit_fleet(examples.where(is_training))
     examples = examples.withColumns({"fleet": fleet, "volume": _log_read("bytes")})

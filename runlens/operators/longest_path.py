@@ -78,9 +78,8 @@ def _follow_across_blocks(walked: DataFrame, scratch: Scratch) -> DataFrame:
     parts = [F.col("inner_length").alias("length"), F.col("inner_steps").alias("steps")]
     paths = scratch.keep(walked.select(*_NODE, "entry", *parts))
     while not paths.where(F.col("entry").isNotNull()).isEmpty():
-        earlier = paths.select(
-            "graph", F.col("node").alias("entry"), F.struct("entry", "length", "steps").alias("rest")
-        )
+        rest = F.struct("entry", "length", "steps").alias("rest")
+        earlier = paths.select("graph", F.col("node").alias("entry"), rest)
         extended = lookup(paths, earlier, ["graph", "entry"]).select(
             *_NODE,
             "rest.entry",

@@ -12,6 +12,7 @@ from runlens.functions.json_values import from_text, json_object, spread, using
 from runlens.functions.names import clean_name
 from runlens.model import Entity, RecordType
 
+BLANK = "blank"
 MALFORMED = "malformed"
 BAD_VALUE = "bad_value"
 NULL_KEY = "null_key"
@@ -56,8 +57,9 @@ def _checked_record(record_type: RecordType, text: str) -> Column:
 
 
 def check_landed_lines(lines: DataFrame, entity: Entity) -> DataFrame:
-    """Check every line that is not blank."""
-    return check_records(lines.where(F.trim("line") != ""), entity)
+    """Check every line. One that is empty or all spaces is ``blank``: no record, but no fault."""
+    reason = F.when(F.trim("raw") == "", BLANK).otherwise(F.col("reason"))
+    return check_records(lines, entity).withColumn("reason", reason)
 
 
 def valid(checked: DataFrame) -> DataFrame:
@@ -66,8 +68,8 @@ def valid(checked: DataFrame) -> DataFrame:
 
 
 def rejected(checked: DataFrame) -> DataFrame:
-    """Keep the checked rows that are not valid records."""
-    return checked.where(F.col("reason").isNotNull())
+    """Keep the checked rows that are faulty."""
+    return checked.where(F.col("reason") != BLANK)
 
 
 def normalize(lines: DataFrame, entity: Entity) -> DataFrame:

@@ -93,6 +93,7 @@ CALL_SITE_COSTS = rf"""
         {total("executor_run_time")} AS run_time,
         {each(["shuffle_write_bytes", "memory_spilled"], total("@") + " AS @")}
     FROM (
-        SELECT *, regexp_extract(stage_name, '^(\w+) at ([^: \t\r\n]+):\d', ['call', 'file']) AS site
+        SELECT *, regexp_extract(stage_name, '^(\w+) at ([^: \t\r\n]+):\d', ['call', 'file'])
+            AS site
         FROM spark_stage_metrics)
     GROUP BY ALL"""

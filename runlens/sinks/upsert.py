@@ -14,7 +14,10 @@ from runlens.operators.frames import absent_from, having_keys_of, no_rows, stack
 from runlens.operators.keys import top_per_key
 from runlens.sinks.folders import append_missing
 
+DEFAULT_SNAPSHOT_EVERY = 16
+
 _COMMITTED = "_COMMITTED"
+_SNAPSHOT = "_SNAPSHOT"
 _REMOVED = "_removed"
 
 
@@ -32,7 +35,7 @@ class UpsertTable:
     path: str
     schema: str
     key: Sequence[str]
-    snapshot_every: int = 16
+    snapshot_every: int = DEFAULT_SNAPSHOT_EVERY
 
     def latest_version(self) -> int:
         """Return the newest version that was written completely, or -1 if there is none."""
@@ -49,7 +52,10 @@ class UpsertTable:
         version = self.latest_version() if version is None else version
         if version < 0:
             return no_rows(self.spark, self.schema)
-        versions = range(version - version % self.snapshot_every, version + 1)
+        first = version
+        while first > 0 and not filesystem.exists(self.spark, self._folder(first, _SNAPSHOT)):
+            first -= 1
+        versions = range(first, version + 1)
         rows = stack(self._changes(number) for number in versions)
         if among is not None:
             rows = having_keys_of(rows, among, among.columns)
@@ -75,15 +81,18 @@ class UpsertTable:
         if removed is not None:
             gone = absent_from(removed.select(*self.key), rows, self.key)
             changes = stack([live, gone.withColumn(_REMOVED, F.lit(True))])
-        if version > 0 and version % self.snapshot_every == 0:
+        is_snapshot = version > 0 and version % self.snapshot_every == 0
+        if is_snapshot:
             kept = absent_from(self.read(version - 1), changes, self.key)
             kept = prune(kept) if prune else kept
             changes = stack([live, kept.withColumn(_REMOVED, F.lit(False))])
         append_missing(changes, self._folder(version), self.key)
-        filesystem.touch(self.spark, f"{self._folder(version)}/{_COMMITTED}")
+        if is_snapshot:
+            filesystem.touch(self.spark, self._folder(version, _SNAPSHOT))
+        filesystem.touch(self.spark, self._folder(version, _COMMITTED))
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/version={version}"
+    def _folder(self, version: int, *marker: str) -> str:
+        return "/".join([self.path, f"version={version}", *marker])
 
     def _changes(self, version: int) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, {_REMOVED} boolean")

@@ -15,7 +15,7 @@ from runlens.filesystem import FileInfo
 from runlens.model import Entity
 from runlens.operators.frames import no_rows
 from runlens.operators.records import normalize
-from runlens.sources.text import LINE_SCHEMA, read_lines
+from runlens.sources.text import LINE_SCHEMA, read_lines, stream_lines
 
 
 def pending_files(spark: SparkSession, folder: str, entity: Entity) -> list[FileInfo]:
@@ -31,6 +31,12 @@ def read_files(spark: SparkSession, files: Sequence[FileInfo]) -> DataFrame:
     return read_lines(spark, [filesystem.escape_glob(file.path) for file in files])
 
 
+def follow(spark: SparkSession, folder: str, pattern: str, max_files: int | None) -> DataFrame:
+    """Follow the lines of the files that match ``pattern``, even before the first has landed."""
+    filesystem.make_folder(spark, folder)
+    return stream_lines(spark, filesystem.escape_glob(folder), max_files, pathGlobFilter=pattern)
+
+
 def scan_metrics_jsonl(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
     """Return the valid records that await loading. A missing or empty file holds none."""
     lines = read_files(spark, pending_files(spark, folder, entity))

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from runlens import filesystem
 from runlens.functions.times import in_utc
 from runlens.jobs.load import Load, rejects
 from runlens.model import ENTITIES, Entity
@@ -21,7 +20,8 @@ from runlens.scratch import Scratch
 from runlens.session import concurrently
 from runlens.sinks.folders import append_missing
 from runlens.sinks.warehouse import Warehouse
-from runlens.sources.text import mark_places, number_lines, stream_lines
+from runlens.sources import landing
+from runlens.sources.text import mark_places, number_lines
 from runlens.streaming.runner import StreamOptions, batch_folder, read_batches, start_batches
 
 _JOURNAL_SCHEMA = """
@@ -30,7 +30,7 @@ _JOURNAL_SCHEMA = """
 
 
 def load_incremental(
-    warehouse: Warehouse, landing: str, options: StreamOptions, load_date: date | None = None
+    warehouse: Warehouse, folder: str, options: StreamOptions, load_date: date | None = None
 ) -> StreamingQuery:
     """Load the new files of a landing folder, and note each inserted key in a journal.
 
@@ -54,8 +54,7 @@ def load_incremental(
         errors = concurrently(tables.spark, [partial(insert, entity) for entity in ENTITIES])
         tables.quarantine(stack(errors))
 
-    filesystem.make_folder(warehouse.spark, landing)
-    lines = stream_lines(warehouse.spark, landing, options.max_files, pathGlobFilter="*.jsonl")
+    lines = landing.follow(warehouse.spark, folder, "*.jsonl", options.max_files)
     return start_batches(lines, load_batch, options)
 
 

@@ -6,8 +6,6 @@ in its state store and hands over only the windows that changed.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +16,7 @@ from runlens.operators.records import normalize
 from runlens.reports.recent import job_figures, stage_figures
 from runlens.scratch import Scratch
 from runlens.sinks.upsert import UpsertTable
+from runlens.sources import landing
 from runlens.sources.text import stream_lines
 from runlens.streaming.runner import StreamOptions, start_batches
 
@@ -50,10 +49,10 @@ def read_job_status(spark: SparkSession, output: str) -> DataFrame:
 
 
 def stream_stage_performance(
-    spark: SparkSession, landing: str, output: str, options: StreamOptions
+    spark: SparkSession, folder: str, output: str, options: StreamOptions
 ) -> StreamingQuery:
     """Follow landed stage records and keep the stage report for an hour that moves by quarters."""
-    lines = stream_lines(spark, landing, options.max_files, pathGlobFilter=STAGE.landing_pattern)
+    lines = landing.follow(spark, folder, STAGE.landing_pattern, options.max_files)
     windows = (
         _dated(normalize(lines.select("line"), STAGE), options)
         .groupBy(F.window("created_at", "1 hour", "15 minutes"), "stage_name")
@@ -82,8 +81,9 @@ def _dated(records: DataFrame, options: StreamOptions) -> DataFrame:
 def _keep_current(windows: DataFrame, table: UpsertTable, options: StreamOptions) -> StreamingQuery:
     """Upsert changed windows into a table whose first key column is the window's start."""
 
-    def upsert(changed: DataFrame, batch_id: int, _scratch: Scratch) -> None:
-        replace(table, spark=changed.sparkSession).upsert(batch_id, changed)
+    def upsert(changed: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        # Reading the batch is what updates Spark's state, so it is read exactly once.
+        options.writing(table, changed).upsert(batch_id, scratch.keep(changed))
 
     keyed = windows.withColumn(table.key[0], F.col("window.start")).drop("window")
     return start_batches(keyed, upsert, options, output_mode="update")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from runlens import filesystem
 from runlens.operators.frames import no_rows
 from runlens.scratch import Scratch
 from runlens.session import settings
+from runlens.sinks.upsert import DEFAULT_SNAPSHOT_EVERY, UpsertTable
 
 BatchHandler = Callable[[DataFrame, int, Scratch], None]
 
@@ -34,12 +35,18 @@ class StreamOptions:
 
     By default no input is too late, so state is kept for good. With a ``max_delay``, a stream
     may forget the runs and windows that have been silent for that long in event time.
+    ``snapshot_every`` is the number of batches after which a keyed table is written whole.
     """
 
     checkpoint: str
     interval: str | None = None
     max_files: int | None = None
     max_delay: timedelta | None = None
+    snapshot_every: int = DEFAULT_SNAPSHOT_EVERY
+
+    def writing(self, table: UpsertTable, batch: DataFrame) -> UpsertTable:
+        """Return ``table`` as a batch writes it: in the stream's own session."""
+        return replace(table, spark=batch.sparkSession, snapshot_every=self.snapshot_every)
 
     def watermark(self, stream: DataFrame, time: str) -> DataFrame:
         """Let Spark's own stateful operators forget what is older than ``max_delay``."""

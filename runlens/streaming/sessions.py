@@ -41,7 +41,7 @@ def stream_activity_sessions(
     gap_ms = in_ms(gap)
 
     def merge(events: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        table = _table(events.sparkSession, output)
+        table = options.writing(_table(spark, output), events)
         slots = scratch.keep(_slots(events, gap_ms))
         stored = table.read(batch_id - 1, among=slots.select("run_id"))
         pieces = stack([slots, stored.withColumn("changed", F.lit(False))])

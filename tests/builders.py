@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from runlens.model import DELIVERED_EVENT_SCHEMA, Entity
+from runlens.model import DELIVERED_EVENT_SCHEMA, STAGE_COMPLETED, Entity
 from runlens.sources.events import flatten_metrics
 
 NEW_YEAR = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -65,6 +65,11 @@ def metrics(unit: int) -> dict:
     }
 
 
+def completed(offset_ms: int, stage_id: int | None, attempt: int = 0, **details: object) -> tuple:
+    """Describe the completion of a stage attempt for :func:`run`."""
+    return STAGE_COMPLETED, offset_ms, {"stage_id": stage_id, "stage_attempt": attempt, **details}
+
+
 def run(run_id: str, *steps: tuple[str, int, dict]) -> list[dict]:
     """Number the events of one run, each given as its kind, time into 2024 and details."""
     return [
