@@ -27,7 +27,7 @@ Command = Callable[[SparkSession, Namespace], None]
 
 _ENTITIES = {entity.name: entity for entity in ENTITIES}
 _STREAMS = {
-    **{f"{e.name}s": partial(live_capture.stream_records, entity=e) for e in ENTITIES},
+    **{e.plural: partial(live_capture.stream_records, entity=e) for e in ENTITIES},
     "progress": live_capture.stream_run_progress,
     "sessions": stream_activity_sessions,
     "job-status": live_reports.stream_job_status,
@@ -83,10 +83,15 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
     table_counts(warehouse.read_all()).show()
 
 
+def _export_events(spark: SparkSession, options: Namespace) -> None:
+    """Add the new events of Spark's event logs to a folder of lifecycle events."""
+    backfill.export_events(spark, options.event_logs, options.output)
+
+
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Load and retire the files of a landing folder, then show counts and the newest records."""
     warehouse = open_warehouse(spark, options)
-    load.load_landing_folder(warehouse, options.landing, usage=_usage(warehouse, options)).show()
+    load.load_landing_folder(warehouse, options.landing, append=_append(warehouse, options)).show()
     for newest in load.preview(warehouse).values():
         newest.show()
 
@@ -94,7 +99,7 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 def _load_logs(spark: SparkSession, options: Namespace) -> None:
     """Load the tagged metric lines of driver logs."""
     warehouse = open_warehouse(spark, options)
-    load.load_driver_logs(warehouse, options.logs, usage=_usage(warehouse, options)).show()
+    load.load_driver_logs(warehouse, options.logs, append=_append(warehouse, options)).show()
 
 
 def _load_incremental(spark: SparkSession, options: Namespace) -> None:
@@ -146,8 +151,8 @@ def _report(spark: SparkSession, options: Namespace) -> None:
         result.show(options.rows, truncate=80)
 
 
-def _usage(warehouse: Warehouse, options: Namespace) -> DailyStageUsage | None:
-    return DailyStageUsage(warehouse, options.daily_usage) if options.daily_usage else None
+def _append(warehouse: Warehouse, options: Namespace) -> load.Append | None:
+    return DailyStageUsage(warehouse, options.daily_usage).append if options.daily_usage else None
 
 
 def _stream_options(options: Namespace) -> StreamOptions:
@@ -210,6 +215,7 @@ def _parser() -> ArgumentParser:
     add("capture-tables", _capture_tables, "events", tables)
     add("trace", _trace, "events output")
     add("backfill", _backfill, "event_logs", tables)
+    add("export-events", _export_events, "event_logs output")
     add("load", _load, "landing", tables, summary)
     add("load-logs", _load_logs, "logs", tables, summary)
     add("load-incremental", _load_incremental, "landing", tables, streams)

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.jobs.capture import store_records
-from runlens.model import ENTITIES, Entity
 from runlens.operators.capture import RECORD_BUILDERS
 from runlens.operators.records import MALFORMED
 from runlens.scratch import Scratch
-from runlens.session import concurrently
+from runlens.sinks.folders import append_missing
 from runlens.sinks.warehouse import Warehouse, quarantine_rows
 from runlens.sources.event_logs import number_events, parse_event_lines, read_event_logs
+from runlens.sources.events import nest_metrics
 
 EVENT_LOG_ORIGIN = "EVENT_LOG"
 
@@ -34,12 +32,18 @@ def backfill_from_lines(warehouse: Warehouse, lines: DataFrame) -> None:
 def backfill_from_events(warehouse: Warehouse, events: DataFrame) -> None:
     """Capture the records of ``events`` and insert those whose key the tables lack."""
     with Scratch(warehouse.spark) as scratch:
+        captured = {entity: build(events) for entity, build in RECORD_BUILDERS.items()}
+        store_records(warehouse.create(), scratch.keep_all(captured))
+
 
-        def capture(entity: Entity) -> DataFrame:
-            return scratch.keep(RECORD_BUILDERS[entity](events))
+def export_events(spark: SparkSession, folder: str, output: str) -> None:
+    """Add the events of the logs below ``folder`` to a folder of delivered lifecycle events.
 
-        captured = concurrently(warehouse.spark, [partial(capture, each) for each in ENTITIES])
-        store_records(warehouse.create(), dict(zip(ENTITIES, captured)))
+    Each run adds only what the logs have gained, so ``output`` can feed capture or a stream.
+    """
+    with Scratch(spark) as scratch:
+        events = number_events(read_event_logs(spark, folder, scratch))
+        append_missing(scratch.keep(nest_metrics(events)), output, ["run_id", "seq"])
 
 
 def _backfill(warehouse: Warehouse, parsed: DataFrame, scratch: Scratch) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from runlens import filesystem
 from runlens.functions.numbers import total
 from runlens.functions.times import utc_date
-from runlens.model import STAGE
+from runlens.model import STAGE, Entity
 from runlens.operators.frames import stack
 from runlens.operators.keys import new_records
 from runlens.sinks.folders import append_missing
@@ -25,7 +25,7 @@ class DailyStageUsage:
 
     A load is journalled first, then inserted into the stage table, then added to the summary.
     If it stops in between, the next one finishes it from the journal, so nothing counts twice.
-    Once the summary exists, stage records must reach the table through :meth:`load`.
+    Once the summary exists, stage records must reach the table through this class.
     """
 
     def __init__(self, warehouse: Warehouse, folder: str) -> None:
@@ -37,6 +37,13 @@ class DailyStageUsage:
         """Return the summary. ``new_rows`` counts the records loaded since it was first built."""
         return self._summary.read()
 
+    def append(self, entity: Entity, records: DataFrame) -> None:
+        """Store a loader's new records; pass this as its ``append`` to keep the summary in step."""
+        if entity is STAGE:
+            self.load(records)
+        else:
+            self._warehouse.append(entity, records)
+
     def load(self, records: DataFrame) -> None:
         """Insert the records whose key is new, and add them to the summary."""
         version = self._summary.latest_version() + 1

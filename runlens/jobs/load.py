@@ -6,15 +6,13 @@ table lacks. Running it again, wherever it stopped, therefore completes it witho
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.numbers import total
-from runlens.jobs.daily_usage import DailyStageUsage
 from runlens.model import APPLICATION, ENTITIES, JOB, STAGE, START_NOTICE, Entity, RecordType
 from runlens.operators.frames import stack
 from runlens.operators.keys import new_records
@@ -29,72 +27,53 @@ from runlens.sources.text import number_lines, read_lines
 
 PREVIEW_ROWS = {APPLICATION: 5, JOB: 10, STAGE: 10}
 
-
-@dataclass(frozen=True)
-class Load:
-    """One load of one table: the lines that it checked and the records that it inserts."""
-
-    entity: Entity
-    checked: DataFrame
-    inserted: DataFrame
-
-    @classmethod
-    def prepare(
-        cls, entity: Entity, checked: DataFrame, table: DataFrame, scratch: Scratch
-    ) -> Load:
-        """Find the new records and store them: once appended, they would no longer look new."""
-        checked = scratch.keep(checked)
-        return cls(entity, checked, scratch.keep(new_records(valid(checked), table, entity)))
+# Stores an entity's new records in the place of ``Warehouse.append``, as a summary table does.
+Append = Callable[[Entity, DataFrame], None]
+ByEntity = Mapping[Entity, DataFrame]
 
 
 def load_landing_folder(
     warehouse: Warehouse,
     folder: str,
     entities: Sequence[Entity] = ENTITIES,
-    usage: DailyStageUsage | None = None,
+    append: Append | None = None,
 ) -> DataFrame:
-    """Load the files that wait in a landing folder, retire them, and return the load counts.
-
-    ``usage`` names a daily summary to keep in step with the stage table.
-    """
+    """Load the files that wait in a landing folder, retire them, and return the load counts."""
     spark = warehouse.spark
     pending = {entity: landing.pending_files(spark, folder, entity) for entity in entities}
+    lines = {entity: landing.read_files(spark, files) for entity, files in pending.items()}
     with Scratch(spark) as scratch:
-
-        def load(entity: Entity) -> Load:
-            lines = landing.read_files(spark, pending[entity])
-            return _load(warehouse, entity, check_landed_lines(lines, entity), scratch, usage)
-
-        loads = concurrently(spark, [partial(load, entity) for entity in entities])
-        warehouse.quarantine(stack(rejects(number_lines(it.checked), it.entity) for it in loads))
+        checked, inserted = load_landed_lines(warehouse, lines, scratch, append)
         for entity, files in pending.items():
             landing.retire(spark, folder, entity, files)
-        return materialize(load_counts(loads, {each: warehouse.read(each) for each in entities}))
+        return materialize(load_counts(checked, inserted, warehouse.read_all()))
 
 
-def load_driver_logs(
-    warehouse: Warehouse, folder: str, usage: DailyStageUsage | None = None
-) -> DataFrame:
+def load_landed_lines(
+    warehouse: Warehouse, lines: ByEntity, scratch: Scratch, append: Append | None = None
+) -> tuple[ByEntity, ByEntity]:
+    """Load lines that were read from files. Returns them checked, and the inserted records."""
+    checked = scratch.keep_all({e: check_landed_lines(rows, e) for e, rows in lines.items()})
+    errors = stack(rejects(number_lines(rows), entity) for entity, rows in checked.items())
+    return checked, _store(warehouse, checked, errors, scratch, append)
+
+
+def load_driver_logs(warehouse: Warehouse, folder: str, append: Append | None = None) -> DataFrame:
     """Load the metric lines of every log below ``folder``, and return the load counts."""
-    spark = warehouse.spark
-    with Scratch(spark) as scratch:
+    with Scratch(warehouse.spark) as scratch:
         # Other lines are counted, for the line numbers, but their text is not kept.
         marked = F.when(F.col("line").contains(MARKER), F.col("line"))
-        lines = scratch.keep(read_lines(spark, folder).withColumn("line", marked))
-
-        def load(entity: Entity) -> Load:
-            return _load(warehouse, entity, check_metric_lines(lines, entity), scratch, usage)
-
-        loads = concurrently(spark, [partial(load, entity) for entity in ENTITIES])
-        checked = {it.entity: it.checked for it in loads}
-        checked[START_NOTICE] = check_metric_lines(lines, START_NOTICE)
-        unreadable = [rejects(number_lines(rows, lines), kind) for kind, rows in checked.items()]
-        warehouse.quarantine(stack([*unreadable, reported_errors(number_lines(lines))]))
-        return materialize(load_counts(loads, warehouse.read_all()))
+        lines = scratch.keep(read_lines(warehouse.spark, folder).withColumn("line", marked))
+        checked = scratch.keep_all({each: check_metric_lines(lines, each) for each in ENTITIES})
+        tagged = {**checked, START_NOTICE: check_metric_lines(lines, START_NOTICE)}
+        unreadable = [rejects(number_lines(rows, lines), kind) for kind, rows in tagged.items()]
+        errors = stack([*unreadable, reported_errors(number_lines(lines))])
+        inserted = _store(warehouse, checked, errors, scratch, append)
+        return materialize(load_counts(checked, inserted, warehouse.read_all()))
 
 
 def rejects(checked: DataFrame, record_type: RecordType) -> DataFrame:
-    """Return the checked lines that are not valid, as rows for the quarantine."""
+    """Return the checked lines that are faulty, as rows for the quarantine."""
     return quarantine_rows(rejected(checked), origin=F.lit(record_type.tag))
 
 
@@ -103,13 +82,31 @@ def reported_errors(lines: DataFrame) -> DataFrame:
     return quarantine_rows(capture_errors(lines), origin=F.col("origin"), reason=F.col("message"))
 
 
-def load_counts(loads: Sequence[Load], tables: Mapping[Entity, DataFrame]) -> DataFrame:
+def load_counts(checked: ByEntity, inserted: ByEntity, tables: ByEntity) -> DataFrame:
     """Count, per entity, the lines read, rejected, skipped and inserted, and the table's rows.
 
     A skipped line is valid, but its key was stored already or taken by another line.
     ``inserted_ms`` sums the durations, or for stages the run times, of the new records.
     """
-    return stack(_counts(load, tables[load.entity]) for load in loads)
+
+    def count(entity: Entity) -> DataFrame:
+        parts = [
+            valid(checked[entity]).select(F.lit(1).alias("valid")),
+            rejected(checked[entity]).select(F.lit(1).alias("rejected")),
+            inserted[entity].select(F.lit(1).alias("inserted"), entity.elapsed_column),
+            tables[entity].select(F.lit(1).alias("stored")),
+        ]
+        return stack(parts).agg(
+            F.lit(entity.name).alias("entity"),
+            (F.count("valid") + F.count("rejected")).alias("rows_read"),
+            F.count("rejected").alias("rows_rejected"),
+            (F.count("valid") - F.count("inserted")).alias("rows_skipped"),
+            F.count("inserted").alias("rows_inserted"),
+            total(entity.elapsed_column).alias("inserted_ms"),
+            F.count("stored").alias("row_count"),
+        )
+
+    return stack(map(count, checked))
 
 
 def preview(warehouse: Warehouse) -> dict[Entity, DataFrame]:
@@ -120,34 +117,21 @@ def preview(warehouse: Warehouse) -> dict[Entity, DataFrame]:
     }
 
 
-def _load(
+def _store(
     warehouse: Warehouse,
-    entity: Entity,
-    checked: DataFrame,
+    checked: ByEntity,
+    errors: DataFrame,
     scratch: Scratch,
-    usage: DailyStageUsage | None,
-) -> Load:
-    load = Load.prepare(entity, checked, warehouse.read(entity), scratch)
-    if usage and entity is STAGE:
-        usage.load(load.inserted)
-    else:
-        warehouse.append(entity, load.inserted)
-    return load
-
-
-def _counts(load: Load, table: DataFrame) -> DataFrame:
-    parts = [
-        valid(load.checked).select(F.lit(1).alias("valid")),
-        rejected(load.checked).select(F.lit(1).alias("rejected")),
-        load.inserted.select(F.lit(1).alias("inserted"), load.entity.elapsed_column),
-        table.select(F.lit(1).alias("stored")),
-    ]
-    return stack(parts).agg(
-        F.lit(load.entity.name).alias("entity"),
-        (F.count("valid") + F.count("rejected")).alias("rows_read"),
-        F.count("rejected").alias("rows_rejected"),
-        (F.count("valid") - F.count("inserted")).alias("rows_skipped"),
-        F.count("inserted").alias("rows_inserted"),
-        total(load.entity.elapsed_column).alias("inserted_ms"),
-        F.count("stored").alias("row_count"),
-    )
+    append: Append | None,
+) -> ByEntity:
+    """Quarantine the errors and insert each entity's new records, and return those."""
+
+    def insert(entity: Entity) -> DataFrame:
+        # The new records are kept first: once appended, they would no longer look new.
+        new = scratch.keep(new_records(valid(checked[entity]), warehouse.read(entity), entity))
+        (append or warehouse.append)(entity, new)
+        return new
+
+    inserts = [partial(insert, entity) for entity in checked]
+    *inserted, _ = concurrently(warehouse.spark, [*inserts, partial(warehouse.quarantine, errors)])
+    return dict(zip(checked, inserted))

@@ -27,17 +27,17 @@ class Screened(NamedTuple):
 
 
 def screen_landed_lines(landed: Mapping[Entity, DataFrame], output: str) -> Screened:
-    """Write the valid records to ``output/<entity>`` and the rest to ``output/quarantine``."""
+    """Write the valid records to ``output/<entities>`` and the rest to ``output/quarantine``."""
     spark = next(iter(landed.values())).sparkSession
     with Scratch(spark) as scratch:
-
-        def screen(entity: Entity) -> tuple[DataFrame, DataFrame]:
-            checked = scratch.keep(check_landed_lines(landed[entity], entity))
-            records = append_missing(valid(checked), f"{output}/{entity.name}", _PLACE)
-            return records, landing_errors(checked, entity)
-
-        records, errors = zip(*concurrently(spark, [partial(screen, each) for each in landed]))
-        quarantine = append_missing(stack(errors), f"{output}/quarantine", ["entity", *_PLACE])
+        checked = scratch.keep_all({e: check_landed_lines(lines, e) for e, lines in landed.items()})
+        errors = stack(landing_errors(rows, entity) for entity, rows in checked.items())
+        writes = [
+            partial(append_missing, valid(rows), f"{output}/{entity.plural}", _PLACE)
+            for entity, rows in checked.items()
+        ]
+        set_aside = partial(append_missing, errors, f"{output}/quarantine", ["entity", *_PLACE])
+        *records, quarantine = concurrently(spark, [*writes, set_aside])
     return Screened(dict(zip(landed, records)), quarantine)
 
 

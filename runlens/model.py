@@ -53,10 +53,15 @@ class Entity(RecordType):
     comment: str
     elapsed_column: str
 
+    @property
+    def plural(self) -> str:
+        """The word that the names of its landing files start with."""
+        return f"{self.name}s"
+
     @property
     def landing_pattern(self) -> str:
         """The glob that the names of its landing files match."""
-        return f"{self.name}s*.jsonl"
+        return f"{self.plural}*.jsonl"
 
 
 _METRIC_FIELDS = (

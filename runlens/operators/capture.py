@@ -64,15 +64,20 @@ def gate_after_app_end(events: DataFrame, *columns: Column | str) -> DataFrame:
     Returns ``run_id``, ``seq``, ``kind``, ``time_ms`` and the ``columns`` asked for, so that
     nothing else is shuffled.
     """
-    ended = lookup(events, _run_ends(events), ["run_id"])
+    return until_app_end(events).select(*EVENT_HEADER, *columns).distinct()
+
+
+def until_app_end(events: DataFrame) -> DataFrame:
+    """Apply the gate but leave repeated rows in, for aggregates that they cannot affect."""
+    ended = lookup(events, run_ends(events), ["run_id"])
     in_time = F.col("end_seq").isNull() | (F.col("seq") <= F.col("end_seq"))
-    return ended.where(in_time).select(*EVENT_HEADER, *columns).distinct()
+    return ended.where(in_time).select(*events.columns)
 
 
 def events_after_app_end(events: DataFrame) -> DataFrame:
     """List the events that the gate drops, how late they were and the run time lost with them."""
     return (
-        lookup(events, _run_ends(events), ["run_id"], "inner")
+        lookup(events, run_ends(events), ["run_id"], "inner")
         .where(F.col("seq") > F.col("end_seq"))
         .select(
             "run_id",
@@ -86,7 +91,8 @@ def events_after_app_end(events: DataFrame) -> DataFrame:
     )
 
 
-def _run_ends(events: DataFrame) -> DataFrame:
+def run_ends(events: DataFrame) -> DataFrame:
+    """Return the ``end_seq`` and ``end_ms`` of the first application end of each ended run."""
     return (
         events.where(is_kind(APP_END))
         .groupBy("run_id")
@@ -207,17 +213,17 @@ def _per_stage(events: DataFrame) -> DataFrame:
 
 def run_tallies(events: DataFrame) -> DataFrame:
     """Summarize every run, ended or not, in one row of ``RUN_TALLY_SCHEMA``."""
-    taken = gate_after_app_end(events, "app_id", "app_name", "exit_code", "job_result", *TOTALS)
-    return add_tallies(partial_tallies(taken))
+    return add_tallies(partial_tallies(until_app_end(events)))
 
 
 def partial_tallies(events: DataFrame) -> DataFrame:
-    """Tally each run's events in parts: one for each application start, and one for the rest.
+    """Tally each run's events, once, in parts: one per application start and one for the rest.
 
     Grouping by the start leaves only numbers to aggregate, which Spark does without a sort.
     """
     start = F.when(is_kind(APP_START), F.struct("seq", "time_ms", "app_id", "app_name"))
-    return events.groupBy("run_id", start.alias("start")).agg(
+    tallied = events.select(*_CONTEXT, "exit_code", "job_result", *TOTALS).distinct()
+    return tallied.groupBy("run_id", start.alias("start")).agg(
         F.max(is_kind(APP_END)).alias("ended"),
         F.max(F.when(is_kind(APP_END), F.col("exit_code"))).alias("exit_code"),
         F.max("seq").alias("last_seq"),

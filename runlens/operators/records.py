@@ -33,7 +33,7 @@ def check_records(lines: DataFrame, record_type: RecordType, text: str = "line")
 
 @cache
 def _checked_record(record_type: RecordType, text: str) -> Column:
-    def judge(given: Column, typed: Column) -> Column:
+    def with_verdict(given: Column, typed: Column) -> Column:
         columns = record_type.columns
         misfit = F.coalesce(*(F.when(typed[c].isNull() & given[c].isNotNull(), c) for c in columns))
         missing = F.coalesce(*(F.when(typed[c].isNull(), c) for c in record_type.key))
@@ -50,7 +50,7 @@ def _checked_record(record_type: RecordType, text: str) -> Column:
 
     def check(given: Column) -> Column:
         values = (from_text(given[name], kind).alias(name) for name, kind, _ in record_type.fields)
-        return using(F.struct(*values), lambda typed: judge(given, typed))
+        return using(F.struct(*values), lambda typed: with_verdict(given, typed))
 
     fields = dict.fromkeys(record_type.columns, "string")
     return spread(using(json_object(F.col(text), fields, raw_controls=True), check))

@@ -107,7 +107,7 @@ def checked(record_type: RecordType, source: str) -> str:
 
 def landed(entity: Entity) -> str:
     """An entity's landed lines that are not blank, checked."""
-    lines = f"(SELECT *, line AS payload FROM landing_{entity.name}s WHERE trim(line, ' ') <> '')"
+    lines = f"(SELECT *, line AS payload FROM landing_{entity.plural} WHERE trim(line, ' ') <> '')"
     return checked(entity, lines)
 
 

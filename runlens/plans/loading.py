@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +12,10 @@ from runlens.jobs import load, screening
 from runlens.model import APPLICATION, ENTITIES, JOB, LOGGED_RECORDS, STAGE, Entity
 from runlens.operators import metric_lines
 from runlens.operators.frames import stack
-from runlens.operators.keys import merge_records
-from runlens.operators.records import check_landed_lines, normalize
+from runlens.operators.keys import merge_records, new_records
+from runlens.operators.records import check_landed_lines, normalize, valid
 from runlens.plans.workspace import Workspace
 from runlens.scratch import Scratch, materialize
-from runlens.session import concurrently
 from runlens.sources import landing
 from runlens.sources.archive import Archive
 from runlens.sources.replay import replay_landing
@@ -116,14 +114,12 @@ def merge_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the loader: the lines it would read, reject, skip and insert."""
-    archive, scratch = Archive(spark, data_dir), Scratch(spark)
-
-    def rehearse(entity: Entity) -> load.Load:
-        checked = check_landed_lines(archive.landing(entity).select("line"), entity)
-        return load.Load.prepare(entity, checked, archive.stored(entity), scratch)
-
-    loads = concurrently(spark, [partial(rehearse, entity) for entity in ENTITIES])
-    return load.load_counts(loads, archive.tables).drop("inserted_ms", "row_count")
+    archive = Archive(spark, data_dir)
+    checked = Scratch(spark).keep_all(
+        {e: check_landed_lines(lines.select("line"), e) for e, lines in archive.landings.items()}
+    )
+    new = {e: new_records(valid(rows), archive.stored(e), e) for e, rows in checked.items()}
+    return load.load_counts(checked, new, archive.tables).drop("inserted_ms", "row_count")
 
 
 def load_applications(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from runlens.functions.numbers import (
 from runlens.functions.times import MS_PER_HOUR, utc_date
 from runlens.model import APPLICATION, FAILED, JOB, STAGE, TOTALS
 from runlens.operators.app_names import with_app_name
+from runlens.operators.frames import having_keys_of
 from runlens.operators.keys import first_per_key, top_per_key
 from runlens.operators.ranking import rank_rows
 from runlens.operators.timeline import KeyTotal, RunningSum
@@ -186,9 +187,12 @@ def task_sizing(applications: DataFrame, stages: DataFrame) -> DataFrame:
 def stage_retry_waste(stages: DataFrame) -> DataFrame:
     """List retried stages with the run time and shuffle output of their superseded attempts."""
     details = ("stage_name", "executor_run_time", "shuffle_write_bytes")
+    stage = ("spark_app_id", "stage_id")
+    # Of two attempts one is not number 0, which rules out most stages before they are sorted.
+    candidates = having_keys_of(stages, stages.where(F.col("stage_attempt") != 0), stage)
     retried = (
-        first_per_key(stages, STAGE, *details)
-        .groupBy("spark_app_id", "stage_id")
+        first_per_key(candidates, STAGE, *details)
+        .groupBy(*stage)
         .agg(
             F.count("*").alias("attempts"),
             F.max(F.struct("stage_attempt", *details)).alias("last"),
@@ -201,8 +205,7 @@ def stage_retry_waste(stages: DataFrame) -> DataFrame:
         return F.col(metric) - or_zero(f"last.{metric}")
 
     return retried.select(
-        "spark_app_id",
-        "stage_id",
+        *stage,
         "last.stage_name",
         "attempts",
         F.col("last.stage_attempt").alias("last_attempt"),

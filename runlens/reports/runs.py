@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.numbers import or_zero, total
+from runlens.functions.numbers import total
 from runlens.model import APP_END, JOB_END, JOB_START, STAGE_COMPLETED, TOTALS
-from runlens.operators.capture import gate_after_app_end, is_kind, run_timeline, scan_until_end
+from runlens.operators.capture import (
+    gate_after_app_end,
+    is_kind,
+    run_timeline,
+    scan_until_end,
+    until_app_end,
+)
 from runlens.operators.components import connected_components, relabel
 from runlens.operators.frames import lookup, stack
 from runlens.operators.keys import top_per_key
@@ -22,20 +28,20 @@ def unfinished_jobs(events: DataFrame) -> DataFrame:
 
     ``open_ms`` runs from the job's start to the last event of its run.
     """
-    runs = (
-        gate_after_app_end(events)
-        .groupBy("run_id")
-        .agg(_last("time_ms").alias("last_event_ms"), F.max(is_kind(APP_END)).alias("run_ended"))
+    end_ms = F.min_by("time_ms", F.when(is_kind(APP_END), F.col("seq")))
+    runs = events.groupBy("run_id").agg(
+        F.coalesce(end_ms, _last("time_ms")).alias("last_event_ms"),
+        F.max(is_kind(APP_END)).alias("run_ended"),
     )
     still_open = (
-        gate_after_app_end(events, "job_id", F.array_size("stage_ids").alias("num_stages"))
+        until_app_end(events)
         .where(is_kind(JOB_START, JOB_END) & F.col("job_id").isNotNull())
         .groupBy("run_id", "job_id")
         .agg(
             _last(is_kind(JOB_START)).alias("is_open"),
             F.max("seq").alias("start_seq"),
             _last("time_ms").alias("start_ms"),
-            _last("num_stages").cast("bigint").alias("num_stages"),
+            _last(F.array_size("stage_ids")).cast("bigint").alias("num_stages"),
         )
         .where("is_open")
     )
@@ -53,7 +59,7 @@ def unfinished_jobs(events: DataFrame) -> DataFrame:
 def skipped_stages(events: DataFrame) -> DataFrame:
     """Count, for each job start, its stages that were reused, ran anew, or never ran."""
     completions = (
-        gate_after_app_end(events, "stage_id")
+        until_app_end(events)
         .where(is_kind(STAGE_COMPLETED) & F.col("stage_id").isNotNull())
         .groupBy("run_id", "stage_id")
         .agg(F.min("seq").alias("completed_seq"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.times import utc_date
+from runlens.scratch import materialize
 
 # 2**14 HyperLogLog buckets give a standard error of 0.8 percent.
 _HLL_BITS = 14
@@ -67,30 +68,26 @@ def approx_active_applications(stages: DataFrame) -> DataFrame:
 def frequent_stage_names(
     stages: DataFrame, share: float = 0.005, error: float = 0.0005
 ) -> DataFrame:
-    """Find the stage names with at least ``share`` of the rows, without shuffling the names.
+    """Find the stage names with at least ``share`` of the rows, without shuffling rare names.
 
     A count is off by at most ``error`` times the rows. No frequent name is missed, and none is
     reported that has less than ``share - 2 * error`` of them.
     """
-    tracked = F.lit(math.ceil(_FREQUENT_ITEMS_ERROR / error))
-    most_names = F.lit(math.ceil(1 / (share - 2 * error)))
-    # Merging in two steps keeps the sketches of all input partitions out of a single task.
-    partial = (
+    # A name that a group's list leaves out has at most twice the sketch's error in that group.
+    tracked, listed = math.ceil(2 * _FREQUENT_ITEMS_ERROR / error), math.ceil(2 / error)
+    top = F.call_function("approx_top_k", F.col("stage_name"), F.lit(listed), F.lit(tracked))
+    # Several groups keep the sketches of all input partitions out of a single task.
+    groups = materialize(
         stages.dropna(subset=["stage_name"])
         .select("stage_name", (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
-        .agg(
-            F.count("*").alias("rows"),
-            F.call_function("approx_top_k_accumulate", F.col("stage_name"), tracked).alias("names"),
-        )
+        .agg(F.count("*").alias("rows"), top.alias("top"))
     )
-    merged = F.call_function("approx_top_k_combine", F.col("names"), tracked)
     return (
-        partial.agg(
-            F.sum("rows").alias("total_rows"),
-            F.call_function("approx_top_k_estimate", merged, most_names).alias("top"),
-        )
-        .select(F.inline("top").alias("stage_name", "estimated_count"), "total_rows")
+        groups.select(F.inline("top"))
+        .groupBy(F.col("item").alias("stage_name"))
+        .agg(F.sum("count").alias("estimated_count"))
+        .withColumn("total_rows", groups.agg(F.sum("rows")).scalar())
         .where(F.col("estimated_count") >= (share - error) * F.col("total_rows"))
     )
 

@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Mapping
+from functools import partial
+from typing import TypeVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from runlens import filesystem
+from runlens.session import concurrently
+
+K = TypeVar("K")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -32,6 +38,7 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
         self._root = f"{shared_folder(spark)}/runlens-{uuid4().hex}"
         self._system, self._location = filesystem.resolve(spark, self._root)
         self._system.mkdirs(self._location)
@@ -58,6 +65,11 @@ class Scratch:
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
+    def keep_all(self, frames: Mapping[K, DataFrame]) -> dict[K, DataFrame]:
+        """Keep several frames, computing them at the same time."""
+        steps = [partial(self.keep, rows) for rows in frames.values()]
+        return dict(zip(frames, concurrently(self._spark, steps)))
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table that lasts until the application ends."""

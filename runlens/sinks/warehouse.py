@@ -12,6 +12,7 @@ from runlens import filesystem
 from runlens.model import ENTITIES, Entity, Field
 from runlens.operators.frames import absent_from, stack
 from runlens.operators.keys import new_records
+from runlens.scratch import Scratch
 from runlens.session import write_settings
 
 QUARANTINE_TABLE = "metric_quarantine"
@@ -77,9 +78,11 @@ class Warehouse:
 
     def quarantine(self, errors: DataFrame) -> None:
         """Add the rows, made by :func:`quarantine_rows`, that are not set aside already."""
-        if not errors.isEmpty():
-            missing = absent_from(errors, self.read_quarantine(), _QUARANTINE_KEY)
-            self._append(QUARANTINE_TABLE, missing)
+        with Scratch(errors.sparkSession) as scratch:
+            errors = scratch.keep(errors)
+            if not errors.isEmpty():
+                missing = absent_from(errors, self.read_quarantine(), _QUARANTINE_KEY)
+                self._append(QUARANTINE_TABLE, missing)
 
     def describe(self) -> DataFrame:
         """List each column as the catalog has it, with its table's row count and its nulls."""

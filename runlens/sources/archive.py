@@ -80,7 +80,7 @@ class Archive:
 
     def landing(self, entity: Entity) -> DataFrame:
         """Return the lines of one entity that await loading."""
-        return self._read_lines(f"landing_{entity.name}s", LANDING_SCHEMA)
+        return self._read_lines(f"landing_{entity.plural}", LANDING_SCHEMA)
 
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))

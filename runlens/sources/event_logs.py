@@ -19,7 +19,7 @@ from runlens.functions.json_values import (
 from runlens.functions.numbers import non_negative, or_zero
 from runlens.model import APP_END, APP_START, EVENT_COLUMNS, JOB_END, JOB_START, STAGE_COMPLETED
 from runlens.operators.timeline import Timeline, row_number
-from runlens.scratch import Scratch
+from runlens.scratch import Scratch, materialize
 from runlens.sources.text import number_lines, read_lines
 
 # Spark's name for each kind of lifecycle event.
@@ -87,7 +87,7 @@ def scan_lifecycle_events(spark: SparkSession, folder: str) -> DataFrame:
 def lifecycle_events(lines: DataFrame) -> DataFrame:
     """Turn log lines with ``run_id``, ``roll_no`` and ``line_no`` into ordered, typed events."""
     parsed = parse_event_lines(_mentioning(lines, *EVENT_NAMES.values()))
-    return number_events(parsed, places=lines)
+    return number_events(materialize(parsed.where(F.col("kind").isNotNull())))
 
 
 def read_event_logs(spark: SparkSession, folder: str, scratch: Scratch) -> DataFrame:
@@ -119,13 +119,10 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def number_events(parsed: DataFrame, places: DataFrame | None = None) -> DataFrame:
-    """Keep the lifecycle events among parsed lines and give them their ``seq``, from 1.
-
-    ``places`` can name the lines before parsing, which are cheaper to sample for hot runs.
-    """
+def number_events(parsed: DataFrame) -> DataFrame:
+    """Keep the lifecycle events among stored, parsed lines and give them their ``seq``, from 1."""
     events = parsed.where(F.col("kind").isNotNull())
-    logs = Timeline.of(events if places is None else places, ["run_id"], _LOG_ORDER)
+    logs = Timeline.of(events, ["run_id"], _LOG_ORDER)
     return logs.scan(events, seq=row_number()).select(*EVENT_COLUMNS)
 
 

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from runlens.functions.numbers import or_zero
 from runlens.model import DELIVERED_EVENT_SCHEMA, STAGE_COMPLETED, STAGE_METRICS
 from runlens.sources.streams import file_stream
 
+_UNITS = ("bytes", "records")
+
 
 def read_delivered(spark: SparkSession, path: str) -> DataFrame:
     """Read events as they were delivered, with nested metrics."""
@@ -33,6 +36,18 @@ def flatten_metrics(delivered: DataFrame) -> DataFrame:
     return delivered.withColumns(flat).drop("metrics")
 
 
+def nest_metrics(events: DataFrame) -> DataFrame:
+    """Gather the twelve metrics of each stage as they are delivered. Undoes flattening."""
+    members = [
+        F.struct(*(F.col(f"{name}_{unit}").alias(unit) for unit in _UNITS)).alias(name)
+        if name not in STAGE_METRICS
+        else name
+        for name in StructType.fromDDL(DELIVERED_EVENT_SCHEMA)["metrics"].dataType.names
+    ]
+    nested = F.when(F.col("kind") == STAGE_COMPLETED, F.struct(*members))
+    return events.withColumn("metrics", nested).drop(*STAGE_METRICS)
+
+
 def _nested_name(metric: str) -> str:
     group, _, unit = metric.rpartition("_")
-    return f"metrics.{group}.{unit}" if unit in ("bytes", "records") else f"metrics.{metric}"
+    return f"metrics.{group}.{unit}" if unit in _UNITS else f"metrics.{metric}"

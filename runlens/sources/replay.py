@@ -52,7 +52,7 @@ def replay_landing(
 ) -> Iterator[str]:
     """Deliver landed lines as the JSON Lines files of their entities."""
     lines = stack(
-        rows.select("line", F.lit(f"{entity.name}s").alias("stem"), delivery.alias("delivery"))
+        rows.select("line", F.lit(entity.plural).alias("stem"), delivery.alias("delivery"))
         for entity, rows in landed.items()
     )
     return _deliver(lines, folder, F.col("delivery"), "jsonl")

@@ -4,24 +4,20 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from runlens.functions.times import in_utc
-from runlens.jobs.load import Load, rejects
+from runlens.jobs.load import load_landed_lines
 from runlens.model import ENTITIES, Entity
-from runlens.operators.frames import stack
 from runlens.operators.keys import any_key
-from runlens.operators.records import check_landed_lines
 from runlens.scratch import Scratch
-from runlens.session import concurrently
 from runlens.sinks.folders import append_missing
 from runlens.sinks.warehouse import Warehouse
 from runlens.sources import landing
-from runlens.sources.text import mark_places, number_lines
+from runlens.sources.text import mark_places
 from runlens.streaming.runner import StreamOptions, batch_folder, read_batches, start_batches
 
 _JOURNAL_SCHEMA = """
@@ -38,24 +34,21 @@ def load_incremental(
     when it lands. ``load_date`` is what the journal notes, by default the current UTC date.
     """
 
-    def load_batch(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
+    def load(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         tables = replace(warehouse, spark=batch.sparkSession)
 
-        def insert(entity: Entity) -> DataFrame:
-            is_its_file = F.substring_index("file_name", "/", -1).startswith(f"{entity.name}s")
-            checked = check_landed_lines(mark_places(batch.where(is_its_file)), entity)
-            load = Load.prepare(entity, checked, tables.read(entity), scratch)
+        def append(entity: Entity, new: DataFrame) -> None:
             # The journal comes first: after the append, a replay would find nothing new to note.
             journal = batch_folder(f"{_journal(options)}/{entity.name}", batch_id)
-            append_missing(_entries(load.inserted, entity, load_date), journal, entity.key)
-            tables.append(entity, load.inserted)
-            return rejects(number_lines(load.checked), entity)
+            append_missing(_entries(new, entity, load_date), journal, entity.key)
+            tables.append(entity, new)
 
-        errors = concurrently(tables.spark, [partial(insert, entity) for entity in ENTITIES])
-        tables.quarantine(stack(errors))
+        name = F.substring_index("file_name", "/", -1)
+        lines = {each: mark_places(batch.where(name.startswith(each.plural))) for each in ENTITIES}
+        load_landed_lines(tables, lines, scratch, append)
 
-    lines = landing.follow(warehouse.spark, folder, "*.jsonl", options.max_files)
-    return start_batches(lines, load_batch, options)
+    stream = landing.follow(warehouse.spark, folder, "*.jsonl", options.max_files)
+    return start_batches(stream, load, options)
 
 
 def read_journal(spark: SparkSession, options: StreamOptions) -> DataFrame:

@@ -23,7 +23,7 @@ from runlens.plans.common_sql import APPLICATIONS, JOBS, STAGES, TAGGED_LINES, e
 from runlens.plans.estimates import DEFAULT_TRAIN_UNTIL as SPLIT
 from runlens.reports import sketches
 from runlens.sources.archive import DRIVER_LOG_SCHEMA, Archive
-from tests.builders import at, frame, records
+from tests.builders import frame, records
 from tests.compare import as_tuples, assert_same_table, run_sql
 
 SPLIT_SQL = f"TIMESTAMPTZ '{SPLIT}'"

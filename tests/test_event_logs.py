@@ -6,13 +6,14 @@ import json
 import subprocess
 import sys
 
-from runlens.jobs.backfill import backfill_from_folder
+from runlens.jobs.backfill import backfill_from_folder, export_events
 from runlens.model import APPLICATION, JOB, STAGE
 from runlens.session import settings
 from runlens.sinks.warehouse import Warehouse
 from runlens.sources.event_logs import scan_lifecycle_events
+from runlens.sources.events import read_events
 from tests.builders import stopped_at, write_lines
-from tests.compare import as_tuples, sorted_rows
+from tests.compare import as_tuples, assert_same_table, sorted_rows
 
 WORKLOAD = """
 import contextlib, sys
@@ -92,6 +93,17 @@ def test_the_last_accumulator_of_a_name_counts(spark, tmp_path):
     assert as_tuples(scanned.select(*columns)) == [(2, 0, 30, 0)]
 
 
+def test_exporting_a_growing_log_delivers_each_event_once(spark, tmp_path):
+    logs, output = tmp_path / "logs", str(tmp_path / "events")
+    usage = [accumulated("executorRunTime", 4), accumulated("output.recordsWritten", 6)]
+    lines = [json.dumps(line) for line in (job_start(0), stage_completed(Accumulables=usage))]
+    for written in ([lines[0], lines[1][:20]], lines):
+        write_lines(logs / "events_1_app", *written)
+        export_events(spark, str(logs), output)
+    assert read_events(spark, output).count() == 2
+    assert_same_table(read_events(spark, output), scan_lifecycle_events(spark, str(logs)))
+
+
 def test_a_stopped_backfill_is_completed_by_the_next(warehouse, tmp_path):
     log = write_lines(
         tmp_path / "logs" / "events_1_crashed",

@@ -180,7 +180,7 @@ def test_the_daily_summary_counts_nothing_twice(spark, warehouse, folder, owner,
         usage.load(late)
 
     write_lines(folder / "stages.jsonl", stage(2), stage(3, executor_run_time=100))
-    load_landing_folder(warehouse, str(folder), [STAGE], usage)
+    load_landing_folder(warehouse, str(folder), [STAGE], usage.append)
     assert warehouse.read(STAGE).count() == 4
     assert sorted_rows(usage.read()) == [
         (None, None, 1, 1, 100, 0, 0),

@@ -18,6 +18,7 @@ from runlens.sinks.upsert import UpsertTable
 from runlens.sinks.warehouse import Warehouse
 from runlens.sources.archive import Archive
 from runlens.streaming import capture, reports, sessions
+from runlens.streaming.run_state import read_events_behind
 from runlens.streaming.runner import StreamOptions
 from tests.builders import (
     NEW_YEAR_MS,
@@ -134,6 +135,7 @@ def test_a_restart_keeps_the_baselines_of_the_alerts(spark, feed):
     feed.run(capture.stream_slow_stage_alerts, history=history(1000))
     alerts = capture.read_slow_stage_alerts(spark, feed.output)
     assert as_tuples(alerts) == [("r", 2, 46, "a b", 46, 15.0, 46 / 15)]
+    assert as_tuples(read_events_behind(spark, feed.options).select("run_id", "seq")) == [("r", 1)]
 
 
 def test_a_late_event_joins_two_sessions(spark, feed):
