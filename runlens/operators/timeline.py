@@ -222,22 +222,23 @@ def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> _Cu
 def _hot_keys(hashes: DataFrame) -> tuple[list[int], int]:
     """Return the hashes of the keys that are larger than a block, and the size of a block.
 
-    Only the ``most_blocks`` largest keys are fetched. Any other key holds less than one part in
-    ``most_blocks`` of the rows, which is less than a task's fair share.
+    A block is a fixed part of a task's fair share of the rows, so there can be no more hot keys
+    than ``most_blocks``, however large the input is.
     """
     spark = hashes.sparkSession
     least_rows = task_rows(spark)
     most_blocks = _BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    largest = (
+    sizes = dict(
         _sample(hashes, least_rows)
-        .groupBy("key_hash")
+        .rollup("key_hash")
         .agg((F.count("*") / _sample_rate(least_rows)).alias("size"))
         .where(F.col("size") > least_rows)
         .orderBy(F.desc("size"))
-        .take(most_blocks)
+        .take(most_blocks + 1)
     )
-    block_rows = max(least_rows, int(sum(key.size for key in largest) / most_blocks))
-    return [key.key_hash for key in largest if key.size > block_rows], block_rows
+    all_rows = sizes.pop(None, 0)
+    block_rows = max(least_rows, int(all_rows / most_blocks))
+    return [key_hash for key_hash, size in sizes.items() if size > block_rows], block_rows
 
 
 def _sample_rate(block_rows: int) -> float:

@@ -86,7 +86,11 @@ def job_status_distribution(
     jobs: DataFrame, lookback: timedelta = ONE_HOUR, as_of: datetime | None = None
 ) -> DataFrame:
     """Count the recent jobs by status, with their average duration."""
-    return filter_recent(jobs, lookback, as_of).groupBy("status").agg(*job_figures())
+    return (
+        filter_recent(jobs, lookback, as_of)
+        .groupBy("status")
+        .agg(F.count("*").alias("job_count"), F.avg("duration_ms").alias("avg_duration_ms"))
+    )
 
 
 def stage_performance(
@@ -118,11 +122,6 @@ def table_counts(tables: Mapping[Entity, DataFrame]) -> DataFrame:
     )
 
 
-def job_figures() -> list[Column]:
-    """Return the aggregates of the job report."""
-    return [F.count("*").alias("job_count"), F.avg("duration_ms").alias("avg_duration_ms")]
-
-
 def stage_figures() -> list[Column]:
     """Return the aggregates of the stage report."""
     return [

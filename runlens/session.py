@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 TASK_ROWS_SETTING = "spark.runlens.taskRows"
-DEFAULT_TASK_ROWS = 100_000
+DEFAULT_TASK_ROWS = 50_000
 
 _WRITE_SETTINGS = {
     # Parquet keeps no usable minimum and maximum for the default INT96 timestamps.

@@ -86,8 +86,7 @@ def scan_lifecycle_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def lifecycle_events(lines: DataFrame) -> DataFrame:
     """Turn log lines with ``run_id``, ``roll_no`` and ``line_no`` into ordered, typed events."""
-    parsed = parse_event_lines(_mentioning(lines, *EVENT_NAMES.values()))
-    return number_events(materialize(parsed.where(F.col("kind").isNotNull())))
+    return number_events(materialize(parse_event_lines(lines).where(F.col("kind").isNotNull())))
 
 
 def read_event_logs(spark: SparkSession, folder: str, scratch: Scratch) -> DataFrame:
@@ -106,16 +105,22 @@ def with_run_and_roll(lines: DataFrame) -> DataFrame:
 def parse_event_lines(lines: DataFrame) -> DataFrame:
     """Replace each ``line`` by the columns of its event.
 
-    ``kind`` is null unless the line is a lifecycle event. A line that is not one JSON object,
-    or a lifecycle event without a time, is unreadable and keeps its text as ``raw``.
+    ``kind`` is null unless the line is a lifecycle event. A line that is cut or malformed, or a
+    lifecycle event without a time, is unreadable and keeps its text as ``raw``. The bulk of a
+    log, whole lines about tasks and other events, is passed over without being parsed.
     """
-    unreadable = ~F.col("is_object") | (F.col("kind").isNotNull() & F.col("time_ms").isNull())
-    verdict = {"kind": F.when(~unreadable, F.col("kind")), "raw": F.when(unreadable, F.col("line"))}
+    line = F.col("line")
+    looks_whole = line.startswith("{") & line.endswith("}")
+    text = F.when(~looks_whole | _may_mention(*EVENT_NAMES.values()), line)
+    malformed = F.col("text").isNotNull() & ~F.col("is_object")
+    unreadable = malformed | (F.col("kind").isNotNull() & F.col("time_ms").isNull())
+    verdict = {"kind": F.when(~unreadable, F.col("kind")), "raw": F.when(unreadable, F.col("text"))}
     metrics = {metric: _metric(names) for metric, names in ACCUMULATORS.items()}
     return (
-        lines.select("*", _event_columns())
+        lines.withColumn("text", text)
+        .select("*", _event_columns())
         .withColumns({**verdict, **metrics})
-        .drop("line", "is_object", "accumulators")
+        .drop("line", "text", "is_object", "accumulators")
     )
 
 
@@ -145,22 +150,21 @@ def stage_completions(lines: DataFrame, containing: str | None = None) -> DataFr
 
     event = json_object(F.col("line"), {"Event": "string", "Stage Info": struct_type(_STAGE_INFO)})
     return (
-        _mentioning(lines, containing or EVENT_NAMES[STAGE_COMPLETED])
+        lines.where(_may_mention(containing or EVENT_NAMES[STAGE_COMPLETED]))
         .select("run_id", *_LOG_ORDER, spread(using(event, completion)))
         .where(F.col("event") == EVENT_NAMES[STAGE_COMPLETED])
         .withColumn("wall_ms", non_negative(F.try_subtract("completed_ms", "submitted_ms")))
     )
 
 
-def _mentioning(lines: DataFrame, *phrases: str) -> DataFrame:
-    """Skip, unparsed, the lines that hold none of the phrases, not even with escaped letters."""
-    found = (F.col("line").contains(phrase) for phrase in (*phrases, "\\u00"))
-    return lines.where(reduce(operator.or_, found))
+def _may_mention(*phrases: str) -> Column:
+    """Tell whether a line holds one of the phrases, or might hold one with escaped letters."""
+    return reduce(operator.or_, (F.col("line").contains(text) for text in (*phrases, "\\u00")))
 
 
 @cache
 def _event_columns() -> Column:
-    return spread(using(json_object(F.col("line"), _EVENT), _describe))
+    return spread(using(json_object(F.col("text"), _EVENT), _describe))
 
 
 def _describe(event: Column) -> Column:
@@ -189,18 +193,22 @@ def _describe(event: Column) -> Column:
         from_variant(info["Stage Attempt ID"], "int").alias("stage_attempt"),
         from_variant(info["Stage Name"], "string").alias("stage_name"),
         from_variant(info["Number of Tasks"], "int").alias("num_tasks"),
-        _accumulators(info["Accumulables"]).alias("accumulators"),
+        on(_accumulators(info["Accumulables"]), STAGE_COMPLETED).alias("accumulators"),
     )
 
 
 def _accumulators(text: Column) -> Column:
-    """List the ``names`` and integer ``values`` of a stage's task metrics, last entry first."""
+    """List the ``names`` and integer ``values`` of a stage's task metrics, last entry first.
+
+    The values follow a leading 0, which is what position 0, that of an absent name, picks.
+    """
 
     def split(entries: Column) -> Column:
-        values = F.transform(entries["Value"], lambda value: from_text(value, "bigint"))
-        return F.struct(entries["Name"].alias("names"), values.alias("values"))
+        values = F.transform(entries["Value"], lambda value: or_zero(from_text(value, "bigint")))
+        padded = F.concat(F.array(F.lit(0)), values)
+        return F.struct(entries["Name"].alias("names"), padded.alias("values"))
 
-    listed = F.from_json(text, "array<struct<Name: string, Value: string>>")
+    listed = F.coalesce(F.from_json(text, "array<struct<Name: string, Value: string>>"), F.array())
     metrics = F.filter(listed, lambda entry: entry["Name"].startswith(ACCUMULATOR_PREFIX))
     return using(F.reverse(metrics), split)
 
@@ -208,6 +216,6 @@ def _accumulators(text: Column) -> Column:
 def _metric(names: list[str]) -> Column:
     def last_value(name: str) -> Column:
         position = F.array_position("accumulators.names", ACCUMULATOR_PREFIX + name)
-        return or_zero(F.get("accumulators.values", position.cast("int") - 1))
+        return F.get("accumulators.values", position)
 
-    return F.when(F.col("kind") == STAGE_COMPLETED, reduce(F.try_add, map(last_value, names)))
+    return reduce(F.try_add, map(last_value, names))

@@ -1,7 +1,6 @@
 """The job and stage reports, kept current by time window as their input lands.
 
-Both are streaming aggregations: Spark combines each batch before the shuffle, keeps the totals
-in its state store and hands over only the windows that changed.
+Each batch is aggregated before it is shuffled, and only the windows that it changes are written.
 """
 
 from __future__ import annotations
@@ -10,17 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from runlens.functions.numbers import widen
 from runlens.model import JOB, STAGE
+from runlens.operators.frames import stack
 from runlens.operators.metric_lines import parse_metric_lines
 from runlens.operators.records import normalize
-from runlens.reports.recent import job_figures, stage_figures
+from runlens.reports.recent import stage_figures
 from runlens.scratch import Scratch
 from runlens.sinks.upsert import UpsertTable
 from runlens.sources import landing
 from runlens.sources.text import stream_lines
-from runlens.streaming.runner import StreamOptions, start_batches
+from runlens.streaming.runner import StreamOptions, first_arrivals, start_batches
 
-_JOB_STATUS_SCHEMA = "hour_start timestamp, status string, job_count bigint, avg_duration_ms double"
+_JOB_STATUS_SCHEMA = """
+    hour_start timestamp, status string, job_count bigint, timed_jobs bigint,
+    total_ms decimal(38, 0)"""
 _STAGE_PERFORMANCE_SCHEMA = """
     window_start timestamp, stage_name string, execution_count bigint, avg_run_time double,
     total_shuffle_read bigint, total_memory_spilled bigint"""
@@ -33,32 +36,50 @@ def stream_job_status(
 
     Equal records count once, so a log that is copied under a second name changes nothing.
     """
+
+    def add(jobs: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        table = options.writing(_job_status_table(spark, output), jobs)
+        added = scratch.keep(
+            jobs.groupBy(F.window("created_at", "1 hour").start.alias("hour_start"), "status").agg(
+                F.count("*").alias("job_count"),
+                F.count("duration_ms").alias("timed_jobs"),
+                F.sum(widen("duration_ms")).alias("total_ms"),
+            )
+        )
+        stored = table.read(batch_id - 1, among=added.select(*table.key))
+        sums = (F.sum(name).alias(name) for name in added.columns if name not in table.key)
+        table.upsert(batch_id, stack([stored, added]).groupBy(*table.key).agg(*sums))
+
     lines = stream_lines(spark, logs, options.max_files, recursiveFileLookup="true")
-    hourly = (
-        _dated(parse_metric_lines(lines.select("line"), JOB), options)
-        .dropDuplicates()
-        .groupBy(F.window("created_at", "1 hour"), "status")
-        .agg(*job_figures())
-    )
-    return _keep_current(hourly, _job_status_table(spark, output), options)
+    jobs = _dated(parse_metric_lines(lines.select("line"), JOB), options)
+    return start_batches(first_arrivals(jobs), add, options, output_mode="update")
 
 
 def read_job_status(spark: SparkSession, output: str) -> DataFrame:
-    """Return the table that :func:`stream_job_status` keeps."""
-    return _job_status_table(spark, output).read()
+    """Return the hourly figures that :func:`stream_job_status` keeps."""
+    mean = F.try_divide(F.col("total_ms").cast("double"), "timed_jobs").alias("avg_duration_ms")
+    return _job_status_table(spark, output).read().select("hour_start", "status", "job_count", mean)
 
 
 def stream_stage_performance(
     spark: SparkSession, folder: str, output: str, options: StreamOptions
 ) -> StreamingQuery:
     """Follow landed stage records and keep the stage report for an hour that moves by quarters."""
+
+    def upsert(changed: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        table = options.writing(_stage_performance_table(spark, output), changed)
+        # Reading the batch is what updates Spark's state, so it is read exactly once.
+        table.upsert(batch_id, scratch.keep(changed))
+
     lines = landing.follow(spark, folder, STAGE.landing_pattern, options.max_files)
     windows = (
         _dated(normalize(lines.select("line"), STAGE), options)
         .groupBy(F.window("created_at", "1 hour", "15 minutes"), "stage_name")
         .agg(*stage_figures())
+        .withColumn("window_start", F.col("window.start"))
+        .drop("window")
     )
-    return _keep_current(windows, _stage_performance_table(spark, output), options)
+    return start_batches(windows, upsert, options, output_mode="update")
 
 
 def read_stage_performance(spark: SparkSession, output: str) -> DataFrame:
@@ -76,14 +97,3 @@ def _stage_performance_table(spark: SparkSession, output: str) -> UpsertTable:
 
 def _dated(records: DataFrame, options: StreamOptions) -> DataFrame:
     return options.watermark(records.where(F.col("created_at").isNotNull()), "created_at")
-
-
-def _keep_current(windows: DataFrame, table: UpsertTable, options: StreamOptions) -> StreamingQuery:
-    """Upsert changed windows into a table whose first key column is the window's start."""
-
-    def upsert(changed: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        # Reading the batch is what updates Spark's state, so it is read exactly once.
-        options.writing(table, changed).upsert(batch_id, scratch.keep(changed))
-
-    keyed = windows.withColumn(table.key[0], F.col("window.start")).drop("window")
-    return start_batches(keyed, upsert, options, output_mode="update")

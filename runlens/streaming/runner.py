@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from runlens import filesystem
@@ -82,6 +83,21 @@ def start_batches(
         return writer.start()
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Pass each distinct row once, in the batch that first brings it. Needs update mode.
+
+    ``dropDuplicates`` would send every copy of a row to one task. An aggregation combines them
+    before the shuffle, and a row is new as long as all its copies share one batch's timestamp.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(F.min("_batch_time").alias("_first"), F.max("_batch_time").alias("_last"))
+        .where(F.col("_first") == F.col("_last"))
+        .drop("_first", "_last")
+    )
+
+
 def batch_folder(output: str, batch_id: int) -> str:
     """Return the part of an append-only table that one batch writes, and a replay checks."""
     return f"{output}/batch={batch_id}"

@@ -22,7 +22,7 @@ from runlens.operators.timeline import RunningMax, Timeline
 from runlens.scratch import Scratch
 from runlens.sinks.upsert import UpsertTable
 from runlens.sources.events import stream_events
-from runlens.streaming.runner import StreamOptions, start_batches
+from runlens.streaming.runner import StreamOptions, first_arrivals, start_batches
 
 _SUMS = ("events", "jobs_started", "run_time")
 _SCHEMA = """
@@ -53,8 +53,8 @@ def stream_activity_sessions(
     timed = stream_events(spark, source, options.max_files).select(
         *EVENT_HEADER, "executor_run_time", from_epoch_ms(F.col("time_ms")).alias("time")
     )
-    once = options.watermark(timed, "time").dropDuplicates(["run_id", "seq", "time"])
-    return start_batches(once, merge, options)
+    once = first_arrivals(options.watermark(timed, "time"))
+    return start_batches(once, merge, options, output_mode="update")
 
 
 def read_activity_sessions(spark: SparkSession, output: str) -> DataFrame:
