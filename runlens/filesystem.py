@@ -23,6 +23,12 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualify(spark: SparkSession, path: str) -> str:
+    """Return a path in full, with its file system and, if it was relative, its working folder."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def escape_glob(path: str) -> str:
     """Return a pattern that matches only ``path``, since Spark reads every path as a glob."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -34,6 +40,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Tell whether a path exists and is not a folder."""
+    system, location = resolve(spark, path)
+    return system.isFile(location)
+
+
 def size(spark: SparkSession, path: str) -> int:
     """Return the bytes of a file, or of all files below a folder."""
     system, location = resolve(spark, path)

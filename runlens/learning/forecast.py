@@ -1,7 +1,8 @@
 """Forecast each application name's daily executor hours.
 
 One name's history is too noisy to show a pattern, so the pattern is learnt from the fleet: a
-trend and an effect of the day of the week. A name's forecast is its own daily mean times that.
+trend and an effect of the day of the week. They are fitted to the number of runs per day, which
+a single huge run cannot sway. A name's forecast is its own daily mean times that pattern.
 """
 
 from __future__ import annotations
@@ -36,7 +37,10 @@ def forecast_daily_usage(
         .withColumn("day", F.datediff(utc_date("end_time"), start))
         .where(day < days)
         .groupBy("app_name", "day")
-        .agg((wide_total(non_negative("total_executor_run_time")) / MS_PER_HOUR).alias("hours"))
+        .agg(
+            F.count("*").alias("runs"),
+            (wide_total(non_negative("total_executor_run_time")) / MS_PER_HOUR).alias("hours"),
+        )
     )
     fleet = _fleet_history(daily.where(day < 0), history_days)
     recent_hours = total(F.when(day.between(-len(fleet), -1), F.col("hours")))
@@ -90,9 +94,9 @@ def daily_factors(history: np.ndarray, days: int) -> list[float]:
 
 
 def _fleet_history(training: DataFrame, history_days: int) -> np.ndarray:
-    """Return the fleet's hours on each of the last training days, oldest first."""
+    """Return the fleet's runs on each of the last training days, oldest first."""
     # All older days share one row, which only shows that the history goes back far enough.
     age = F.least(-F.col("day"), F.lit(history_days + 1))
-    hours = dict(training.groupBy(age).agg(F.sum("hours")).collect())
-    oldest = min(max(hours, default=1), history_days)
-    return np.array([hours.get(days_ago, 0.0) for days_ago in range(oldest, 0, -1)])
+    runs = dict(training.groupBy(age).agg(F.sum("runs")).collect())
+    oldest = min(max(runs, default=1), history_days)
+    return np.array([runs.get(days_ago, 0) for days_ago in range(oldest, 0, -1)])

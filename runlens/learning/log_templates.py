@@ -73,34 +73,26 @@ def _job_outcomes(lines: DataFrame) -> DataFrame:
 
 def _templates(shapes: DataFrame, least_variety: int) -> DataFrame:
     """Map each ``shape_id`` to its ``template``."""
-    # Words and the text between them alternate, so a word's neighbours are two pieces away.
-    split = shapes.select("shape_id", F.split("shape", _WORD_EDGE).alias("pieces"))
 
     def in_context(piece: Column, index: Column) -> Column:
+        # Words and the text between them alternate, so a word's neighbours are two pieces away.
         around = [F.get("pieces", index + step) for step in (-2, -1, 1, 2)]
         context = F.xxhash64(*around[:2], F.lit(PARAMETER), *around[2:])
-        return F.struct(index.alias("index"), piece.alias("word"), context.alias("context"))
+        of_word = F.when(piece.rlike(r"\A\p{L}"), context)
+        return F.struct(index.alias("index"), piece.alias("piece"), of_word.alias("context"))
 
-    words = split.select("shape_id", F.inline(F.transform("pieces", in_context))).where(
-        F.col("word").rlike(r"\A\p{L}")
-    )
+    split = shapes.select("shape_id", F.split("shape", _WORD_EDGE).alias("pieces"))
+    pieces = split.select("shape_id", F.inline(F.transform("pieces", in_context)))
     slots = (
-        words.groupBy("context")
-        .agg(F.count_distinct("word").alias("variety"))
+        pieces.dropna(subset=["context"])
+        .groupBy("context")
+        .agg(F.count_distinct("piece").alias("variety"))
         .where(F.col("variety") >= least_variety)
     )
-    parameters = (
-        lookup(words, slots, ["context"], "left_semi")
-        .groupBy("shape_id")
-        .agg(F.collect_list("index").alias("parameters"))
-    )
-
-    def mask(piece: Column, index: Column) -> Column:
-        return F.when(F.array_contains("parameters", index), PARAMETER).otherwise(piece)
-
-    masked = F.array_join(F.transform("pieces", mask), "")
-    template = F.regexp_replace(masked, _REPEATED_PHRASE, f"$1{REPEATS}")
-    return split.join(parameters, "shape_id", "left").select("shape_id", template.alias("template"))
+    text = F.when(F.col("variety").isNull(), F.col("piece")).otherwise(PARAMETER)
+    one_line = F.sort_array(F.collect_list(F.struct("index", text.alias("text"))))["text"]
+    template = F.regexp_replace(F.array_join(one_line, ""), _REPEATED_PHRASE, f"$1{REPEATS}")
+    return lookup(pieces, slots, ["context"]).groupBy("shape_id").agg(template.alias("template"))
 
 
 def _association(all_jobs: int, all_failed: int) -> dict[str, Column]:

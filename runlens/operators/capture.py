@@ -37,6 +37,7 @@ from runlens.operators.timeline import Latest, Measure, RunningMax, Timeline
 _CONTEXT = (*EVENT_HEADER, "app_id", "app_name")
 _COUNTERS = ("total_jobs", "jobs_ended", "jobs_failed", "total_stages", *TOTALS.values())
 
+TALLIED_DETAILS = ("app_id", "app_name", "exit_code", "job_result", *TOTALS)
 RUN_TALLY_SCHEMA = f"""
     run_id string, start struct<seq: bigint, time_ms: bigint, app_id: string, app_name: string>,
     ended boolean, exit_code int, last_seq bigint, last_event_ms bigint,
@@ -64,14 +65,17 @@ def gate_after_app_end(events: DataFrame, *columns: Column | str) -> DataFrame:
     Returns ``run_id``, ``seq``, ``kind``, ``time_ms`` and the ``columns`` asked for, so that
     nothing else is shuffled.
     """
-    return until_app_end(events).select(*EVENT_HEADER, *columns).distinct()
+    return _until_end(events.select(*EVENT_HEADER, *columns).distinct(), events)
 
 
 def until_app_end(events: DataFrame) -> DataFrame:
     """Apply the gate but leave repeated rows in, for aggregates that they cannot affect."""
-    ended = lookup(events, run_ends(events), ["run_id"])
+    return _until_end(events, events)
+
+
+def _until_end(rows: DataFrame, events: DataFrame) -> DataFrame:
     in_time = F.col("end_seq").isNull() | (F.col("seq") <= F.col("end_seq"))
-    return ended.where(in_time).select(*events.columns)
+    return lookup(rows, run_ends(events), ["run_id"]).where(in_time).select(*rows.columns)
 
 
 def events_after_app_end(events: DataFrame) -> DataFrame:
@@ -213,17 +217,16 @@ def _per_stage(events: DataFrame) -> DataFrame:
 
 def run_tallies(events: DataFrame) -> DataFrame:
     """Summarize every run, ended or not, in one row of ``RUN_TALLY_SCHEMA``."""
-    return add_tallies(partial_tallies(until_app_end(events)))
+    return add_tallies(partial_tallies(gate_after_app_end(events, *TALLIED_DETAILS)))
 
 
 def partial_tallies(events: DataFrame) -> DataFrame:
-    """Tally each run's events, once, in parts: one per application start and one for the rest.
+    """Tally a run's distinct events in parts: one per application start and one for the rest.
 
     Grouping by the start leaves only numbers to aggregate, which Spark does without a sort.
     """
     start = F.when(is_kind(APP_START), F.struct("seq", "time_ms", "app_id", "app_name"))
-    tallied = events.select(*_CONTEXT, "exit_code", "job_result", *TOTALS).distinct()
-    return tallied.groupBy("run_id", start.alias("start")).agg(
+    return events.groupBy("run_id", start.alias("start")).agg(
         F.max(is_kind(APP_END)).alias("ended"),
         F.max(F.when(is_kind(APP_END), F.col("exit_code"))).alias("exit_code"),
         F.max("seq").alias("last_seq"),

@@ -21,13 +21,19 @@ DEFAULT_AS_OF = datetime(2024, 1, 31, tzinfo=timezone.utc)
 
 
 class Workspace:
-    """Fresh places for a job's ``source`` files, its ``output``, its checkpoint and its tables."""
+    """Fresh places for a job's ``source`` files, its ``output``, its checkpoint and its tables.
+
+    The files go when the application ends. So does the namespace, with Spark's default catalog;
+    a lasting catalog keeps its name, which starts with ``runlens_``.
+    """
 
     def __init__(self, spark: SparkSession) -> None:
         scratch = Scratch(spark)
         self.source = scratch.path("source")
         self.output = scratch.path("output")
-        self.options = StreamOptions(checkpoint=scratch.path("checkpoint"))
+        self.options = StreamOptions(
+            scratch.path("checkpoint"), state_partitions=spark.sparkContext.defaultParallelism
+        )
         self.warehouse = Warehouse(spark, f"runlens_{uuid4().hex}", scratch.path("tables"))
 
     def with_tables(self, tables: Mapping[Entity, DataFrame]) -> Workspace:

@@ -63,7 +63,7 @@ class Scratch:
         """
         path = self.path(uuid4().hex)
         rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.escape_glob(path))
 
     def keep_all(self, frames: Mapping[K, DataFrame]) -> dict[K, DataFrame]:
         """Keep several frames, computing them at the same time."""

@@ -47,7 +47,7 @@ class Warehouse:
         """Create the namespace and the tables that are absent. Existing ones stay as they are."""
         self.spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS {_identifier(self.namespace)} "
-            f"COMMENT 'Execution telemetry of Spark applications' {_location(self.location)}"
+            f"COMMENT 'Execution telemetry of Spark applications' {self._location_clause()}"
         )
         for entity in ENTITIES:
             self._create_table(entity.table, entity.comment, entity.fields, entity.key)
@@ -96,18 +96,23 @@ class Warehouse:
     def _create_table(
         self, table: str, comment: str, fields: Sequence[Field], key: Sequence[str]
     ) -> None:
-        folder = f"{self.location}/{table}" if self.location else None
-        if folder:
-            filesystem.make_folder(self.spark, folder)
         columns = ", ".join(f"{name} {kind} COMMENT {_text(note)}" for name, kind, note in fields)
         properties = {"runlens.key": ",".join(key), **self.properties}
         pairs = ", ".join(f"{_text(name)} = {_text(value)}" for name, value in properties.items())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({columns}) "
-            f"USING {_identifier(self.table_format, quoted=False)} {_location(folder)} "
+            f"USING {_identifier(self.table_format, quoted=False)} {self._location_clause(table)} "
             f"COMMENT {_text(comment)} TBLPROPERTIES ({pairs})"
         )
 
+    def _location_clause(self, *table: str) -> str:
+        """Make the folder of the namespace or of a table, and return the clause that names it."""
+        if self.location is None:
+            return ""
+        folder = filesystem.qualify(self.spark, "/".join([self.location, *table]))
+        filesystem.make_folder(self.spark, folder)
+        return f"LOCATION {_text(folder)}"
+
     def _name(self, table: str) -> str:
         return _identifier(f"{self.namespace}.{table}")
 
@@ -168,7 +173,3 @@ def _identifier(name: str, quoted: bool = True) -> str:
 
 def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _location(folder: str | None) -> str:
-    return f"LOCATION {_text(folder)}" if folder else ""

@@ -37,9 +37,15 @@ def follow(spark: SparkSession, folder: str, pattern: str, max_files: int | None
     return stream_lines(spark, filesystem.escape_glob(folder), max_files, pathGlobFilter=pattern)
 
 
-def scan_metrics_jsonl(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
-    """Return the valid records that await loading. A missing or empty file holds none."""
-    lines = read_files(spark, pending_files(spark, folder, entity))
+def scan_metrics_jsonl(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
+    """Return the valid records of one file, or of an entity's files in a landing folder.
+
+    A path that is missing or empty holds no records, which is not an error.
+    """
+    if filesystem.is_file(spark, path):
+        lines = read_lines(spark, filesystem.escape_glob(path))
+    else:
+        lines = read_files(spark, pending_files(spark, path, entity))
     return normalize(lines.select("line"), entity)
 
 

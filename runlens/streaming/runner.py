@@ -18,6 +18,9 @@ from runlens.sinks.upsert import DEFAULT_SNAPSHOT_EVERY, UpsertTable
 
 BatchHandler = Callable[[DataFrame, int, Scratch], None]
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # State grows with the history when nothing is too late, so by default it is kept off the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -37,6 +40,8 @@ class StreamOptions:
     By default no input is too late, so state is kept for good. With a ``max_delay``, a stream
     may forget the runs and windows that have been silent for that long in event time.
     ``snapshot_every`` is the number of batches after which a keyed table is written whole.
+    ``state_partitions`` sizes Spark's state store at the first start, instead of the shuffles' own
+    number of partitions.
     """
 
     checkpoint: str
@@ -44,6 +49,7 @@ class StreamOptions:
     max_files: int | None = None
     max_delay: timedelta | None = None
     snapshot_every: int = DEFAULT_SNAPSHOT_EVERY
+    state_partitions: int | None = None
 
     def writing(self, table: UpsertTable, batch: DataFrame) -> UpsertTable:
         """Return ``table`` as a batch writes it: in the stream's own session."""
@@ -64,11 +70,11 @@ def start_batches(
     Spark hands over the last batch again after a stop, so ``handle`` must be safe to repeat.
     """
     spark = stream.sparkSession
-    # Spark can switch adaptive execution off for a stream, but the handler's joins rely on it.
-    adaptive = {"spark.sql.adaptive.enabled": spark.conf.get("spark.sql.adaptive.enabled")}
+    # Spark fixes these for a stream's own operators, but the handler is an ordinary batch job.
+    as_in_batch = {name: spark.conf.get(name) for name in (_ADAPTIVE, _PARTITIONS)}
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        with settings(batch.sparkSession, adaptive), Scratch(batch.sparkSession) as scratch:
+        with settings(batch.sparkSession, as_in_batch), Scratch(batch.sparkSession) as scratch:
             handle(batch, batch_id, scratch)
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
@@ -79,6 +85,8 @@ def start_batches(
         .trigger(**trigger)
     )
     state = {name: spark.conf.get(name, None) or value for name, value in _STATE_DEFAULTS.items()}
+    if options.state_partitions:
+        state[_PARTITIONS] = str(options.state_partitions)
     with settings(spark, state):
         return writer.start()
 

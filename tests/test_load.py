@@ -74,6 +74,12 @@ def test_a_missing_folder_holds_no_records(spark, folder):
     assert scanned.isEmpty()
 
 
+def test_a_single_file_of_any_name_can_be_scanned(spark, folder):
+    for lines, count in [([], 0), ([job(0), "oops", job(0)], 2)]:
+        file = write_lines(folder / f"export-{count}.txt", *lines)
+        assert landing.scan_metrics_jsonl(spark, str(file), JOB).count() == count
+
+
 def test_line_numbers_survive_file_splits_and_carriage_returns(spark, warehouse, folder):
     lines = [json.dumps(job(number, status="a_b")).replace("a_b", "a\rb") for number in range(200)]
     lines[149], lines[170] = "oops", ""
