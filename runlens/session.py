@@ -16,6 +16,17 @@ T = TypeVar("T")
 TASK_ROWS_SETTING = "spark.runlens.taskRows"
 DEFAULT_TASK_ROWS = 50_000
 
+# No result depends on these.
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # A load or a stream runs more distinct stages per batch than the default cache of 100 holds,
+    # and compiled stages are only shared between sessions that are not isolated.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every expression costs more than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _WRITE_SETTINGS = {
     # Parquet keeps no usable minimum and maximum for the default INT96 timestamps.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -29,13 +40,7 @@ _WRITE_SETTINGS = {
 
 def build_session(app_name: str = "runlens") -> SparkSession:
     """Return a session for the command line; the master and sizing come from spark-submit."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS).getOrCreate()
 
 
 def task_rows(spark: SparkSession) -> int:

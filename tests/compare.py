@@ -21,8 +21,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def as_tuples(table: DataFrame | pa.Table) -> list[tuple]:
     """Return the rows in the order they came. Timestamps are aware and in UTC."""
-    table = table.toArrow() if isinstance(table, DataFrame) else table
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _in_utc(_as_arrow(table)).columns)))
 
 
 def sorted_rows(table: DataFrame | pa.Table | list[tuple]) -> list[tuple]:
@@ -35,17 +34,20 @@ def sorted_rows(table: DataFrame | pa.Table | list[tuple]) -> list[tuple]:
     return sorted(table if isinstance(table, list) else as_tuples(table), key=order)
 
 
-def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Assert equal column names, column types and rows, whatever the order of the rows."""
-    found = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    found, wanted = _as_arrow(actual), _as_arrow(expected)
     assert _columns(found) == _columns(wanted)
-    found_rows, wanted_rows = sorted_rows(_in_utc(found)), sorted_rows(_in_utc(wanted))
+    found_rows, wanted_rows = sorted_rows(found), sorted_rows(wanted)
     assert len(found_rows) == len(wanted_rows)
     for row, other in zip(found_rows, wanted_rows):
         assert all(map(_close, row, other)), f"{row} is not {other}"
 
 
+def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _close(value: object, other: object) -> bool:
     if isinstance(value, float) and isinstance(other, float):
         return math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-9)

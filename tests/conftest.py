@@ -10,7 +10,7 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import SparkSession
 
-from runlens.session import TASK_ROWS_SETTING, settings
+from runlens.session import SESSION_DEFAULTS, TASK_ROWS_SETTING, settings
 from runlens.sinks.warehouse import Warehouse
 from tests.odd_archive import write_odd_archive
 
@@ -22,11 +22,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session. Its time zone is far from UTC, which no result may depend on."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_DEFAULTS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.driver.memory", "4g")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
