@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from runlens.cli.reports import REPORTS, open_warehouse, run_report
 from runlens.jobs import backfill, capture, load, maintenance
-from runlens.jobs.daily_usage import DailyStageUsage
+from runlens.jobs.daily_usage import DailyStageUsage, read_daily_usage
 from runlens.model import ENTITIES, STAGE
 from runlens.reports.recent import table_counts
 from runlens.session import build_session
@@ -21,7 +21,7 @@ from runlens.streaming import capture as live_capture
 from runlens.streaming import reports as live_reports
 from runlens.streaming.load import load_incremental
 from runlens.streaming.runner import StreamOptions
-from runlens.streaming.sessions import stream_activity_sessions
+from runlens.streaming.sessions import read_activity_sessions, stream_activity_sessions
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -33,6 +33,15 @@ _STREAMS = {
     "job-status": live_reports.stream_job_status,
     "stage-performance": live_reports.stream_stage_performance,
 }
+_READERS = {
+    **{e.plural: partial(live_capture.read_records, entity=e) for e in ENTITIES},
+    "progress": live_capture.read_run_progress,
+    "sessions": read_activity_sessions,
+    "job-status": live_reports.read_job_status,
+    "stage-performance": live_reports.read_stage_performance,
+    "alerts": live_capture.read_slow_stage_alerts,
+    "daily-usage": read_daily_usage,
+}
 _PATHS = {
     "events": "Parquet file or folder of lifecycle events",
     "event_logs": "folder of Spark event logs, rolled or not",
@@ -40,6 +49,7 @@ _PATHS = {
     "landing": "folder of applications*.jsonl, jobs*.jsonl and stages*.jsonl",
     "source": "folder to follow: of events, or of logs or landing files for the two reports",
     "output": "folder to write to",
+    "folder": "folder that the table is kept in",
 }
 
 
@@ -142,6 +152,11 @@ def _stream_alerts(spark: SparkSession, options: Namespace) -> None:
     ).awaitTermination()
 
 
+def _show(spark: SparkSession, options: Namespace) -> None:
+    """Show the current rows of a table that a stream or a load keeps."""
+    _READERS[options.table](spark, options.folder).show(options.rows, truncate=80)
+
+
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Show the first rows of a report, or write all of it as Parquet."""
     result = run_report(spark, options)
@@ -188,7 +203,6 @@ def _report_arguments() -> ArgumentParser:
     parser.add_argument(
         "--train-until", type=datetime.fromisoformat, help="default: a week before --as-of"
     )
-    parser.add_argument("--rows", type=int, default=50, help="rows to show; default: %(default)s")
     return parser
 
 
@@ -198,6 +212,8 @@ def _parser() -> ArgumentParser:
     tables, streams = _table_arguments(required=True), _stream_arguments()
     summary = ArgumentParser(add_help=False)
     summary.add_argument("--daily-usage", help="folder of a daily stage summary to keep current")
+    shown = ArgumentParser(add_help=False)
+    shown.add_argument("--rows", type=int, default=50, help="rows to show; default: %(default)s")
 
     def add(name: str, run: Command, paths: str, *parents: ArgumentParser) -> ArgumentParser:
         command = commands.add_parser(
@@ -227,5 +243,6 @@ def _parser() -> ArgumentParser:
     add("stream-tables", _stream_tables, "events", tables, streams)
     alerts = add("stream-alerts", _stream_alerts, "events output", tables, streams)
     alerts.add_argument("--factor", type=float, default=3.0, help="default: %(default)s")
-    add("report", _report, "", _report_arguments())
+    add("show", _show, "folder", shown).add_argument("--table", choices=_READERS, required=True)
+    add("report", _report, "", _report_arguments(), shown)
     return parser

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens import filesystem
@@ -31,7 +31,7 @@ class DailyStageUsage:
     def __init__(self, warehouse: Warehouse, folder: str) -> None:
         self._warehouse = warehouse
         self._folder = folder
-        self._summary = UpsertTable(warehouse.spark, f"{folder}/summary", _SCHEMA, _GROUP)
+        self._summary = _summary(warehouse.spark, folder)
 
     def read(self) -> DataFrame:
         """Return the summary. ``new_rows`` counts the records loaded since it was first built."""
@@ -66,6 +66,15 @@ class DailyStageUsage:
         return f"{self._folder}/journal/version={version}"
 
 
+def read_daily_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Return the summary that is kept in ``folder``, without opening the metric tables."""
+    return _summary(spark, folder).read()
+
+
+def _summary(spark: SparkSession, folder: str) -> UpsertTable:
+    return UpsertTable(spark, f"{folder}/summary", _SCHEMA, _GROUP)
+
+
 def _usage(stages: DataFrame, new: bool) -> DataFrame:
     return stages.select(
         utc_date("created_at").alias("usage_date"),

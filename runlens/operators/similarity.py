@@ -23,6 +23,7 @@ from runlens.operators.frames import lookup, stack
 from runlens.operators.keys import top_per_key
 from runlens.operators.timeline import Timeline, row_number
 from runlens.scratch import Scratch
+from runlens.session import shuffle_partitions
 
 _HUBS_PER_TOKEN = 3
 _CANDIDATES_PER_POSTING = 16
@@ -140,7 +141,10 @@ def _open_pairs(fronts: DataFrame) -> DataFrame:
     seekers = rows.select(
         "token", "slices", F.explode(wanted).alias("in_largest"), _as("b")
     ).withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    pairs = seekers.join(anchors.hint("merge"), ["token", "slice", "in_largest"])
+    # A fixed number of partitions, since the work grows with the pairs and not with the bytes.
+    meeting = ["token", "slice", "in_largest"]
+    partitions = shuffle_partitions(fronts.sparkSession)
+    pairs = seekers.repartition(partitions, *meeting).join(anchors, meeting)
     return pairs.where((F.col("a") < F.col("b")) & (F.col("a.component") != F.col("b.component")))
 
 

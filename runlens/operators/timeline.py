@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from runlens.functions.numbers import floor_to
 from runlens.operators.frames import stack
-from runlens.session import task_rows
+from runlens.session import shuffle_partitions, task_rows
 
 _BLOCK = "_block"
 _IS_SEED = "_is_seed"
@@ -227,7 +227,7 @@ def _hot_keys(hashes: DataFrame) -> tuple[list[int], int]:
     """
     spark = hashes.sparkSession
     least_rows = task_rows(spark)
-    most_blocks = _BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most_blocks = _BLOCKS_PER_PARTITION * shuffle_partitions(spark)
     sizes = dict(
         _sample(hashes, least_rows)
         .rollup("key_hash")

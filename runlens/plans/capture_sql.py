@@ -21,6 +21,7 @@ from runlens.plans.common_sql import (
     each,
     first_per_key,
     from_ms,
+    taken,
     to_ms,
     total,
     union,
@@ -31,15 +32,11 @@ _STATUS = "if(job_result = 'JobSucceeded', 'SUCCEEDED', 'FAILED')"
 
 def _stamped(events: str) -> str:
     return f"""(
-        SELECT * EXCLUDE (app_name), {cleaned("started.app_id")} AS spark_app_id,
-            {cleaned("started.app_name")} AS app_name, coalesce(started.time_ms, 0) AS app_start_ms
-        FROM (
-            SELECT *, last_value(
-                if(kind = 'APP_START', struct_pack(app_id, app_name, time_ms), NULL) IGNORE NULLS
-            ) OVER so_far AS started
-            FROM {events}
-            WINDOW so_far AS (PARTITION BY run_id ORDER BY seq)
-            QUALIFY count(*) FILTER (kind = 'APP_END') OVER so_far = (kind = 'APP_END')::INT))"""
+        SELECT e.* EXCLUDE (app_name), {cleaned("s.app_id")} AS spark_app_id,
+            {cleaned("s.app_name")} AS app_name, coalesce(s.time_ms, 0) AS app_start_ms
+        FROM {taken(events)} e
+        ASOF LEFT JOIN (FROM {events} WHERE kind = 'APP_START') s
+        ON e.run_id = s.run_id AND e.seq >= s.seq)"""
 
 
 def _applications(events: str) -> str:
@@ -49,7 +46,7 @@ def _applications(events: str) -> str:
             if(app_start_ms > 0, time_ms - app_start_ms, 0) AS duration_ms,
             total_jobs, total_stages, {each(TOTALS, "total_@")},
             coalesce(exit_code, 0) = 0 AS success_flag, end_time AS created_at
-        FROM {_stamped(events)} JOIN {_run_totals(_stamped(events))} USING (run_id)
+        FROM {_stamped(events)} JOIN {_run_totals(taken(events))} USING (run_id)
         WHERE kind = 'APP_END')"""
 
 

@@ -60,6 +60,14 @@ def first_per_key(entity: Entity, source: str | None = None) -> str:
             ORDER BY created_at NULLS LAST, {each(entity.columns, "@ NULLS LAST")}))"""
 
 
+def taken(events: str) -> str:
+    """The events up to and including the first application end of their run."""
+    return f"""(
+        FROM {events}
+        QUALIFY seq <= coalesce(
+            min(if(kind = 'APP_END', seq, NULL)) OVER (PARTITION BY run_id), seq))"""
+
+
 def _typed(text: str, data_type: str) -> str:
     integer = f"regexp_full_match({text}, '-?[0-9]+')"
     if data_type == "string":
@@ -152,9 +160,7 @@ _FLAT_METRICS = ", ".join(
 
 EVENTS = f"(SELECT DISTINCT * EXCLUDE (metrics), {_FLAT_METRICS} FROM lifecycle_events)"
 
-TAKEN_EVENTS = f"""(
-    FROM {EVENTS}
-    QUALIFY seq <= coalesce(min(seq) FILTER (kind = 'APP_END') OVER (PARTITION BY run_id), seq))"""
+TAKEN_EVENTS = taken(EVENTS)
 
 EVENT_LOG_OBJECTS = """(
     WITH objects AS MATERIALIZED (

@@ -35,8 +35,8 @@ SKIPPED_STAGES = f"""
     FROM listed LEFT JOIN completed USING (run_id, stage_id) GROUP BY ALL"""
 
 RUNNING_APPLICATION_TOTALS = f"""
-    SELECT run_id, seq, time_ms, count(*) FILTER (kind = 'JOB_START') OVER so_far AS total_jobs,
-        count(*) FILTER (kind = 'STAGE_COMPLETED') OVER so_far AS total_stages,
+    SELECT run_id, seq, time_ms, count(if(kind = 'JOB_START', 1, NULL)) OVER so_far AS total_jobs,
+        count(if(kind = 'STAGE_COMPLETED', 1, NULL)) OVER so_far AS total_stages,
         {each(TOTALS, "(sum(@) OVER so_far)::BIGINT AS total_@")}
     FROM {TAKEN_EVENTS}
     WINDOW so_far AS (PARTITION BY run_id ORDER BY seq) QUALIFY kind = 'STAGE_COMPLETED'"""

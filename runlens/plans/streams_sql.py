@@ -48,7 +48,7 @@ ACTIVITY_SESSIONS = f"""
         SELECT *, time_ms - lag(time_ms) OVER (PARTITION BY run_id ORDER BY time_ms) AS pause_ms
         FROM {EVENTS}),
     numbered AS (
-        SELECT *, count(*) FILTER (pause_ms > 600000) OVER (PARTITION BY run_id ORDER BY time_ms)
+        SELECT *, count(if(pause_ms > 600000, 1, NULL)) OVER (PARTITION BY run_id ORDER BY time_ms)
             AS burst
         FROM pauses)
     SELECT run_id, min(time_ms) AS first_ms, max(time_ms) AS last_ms, count(*) AS events,

@@ -17,6 +17,7 @@ from runlens import filesystem
 from runlens.model import Entity
 from runlens.operators.frames import stack
 from runlens.scratch import Scratch
+from runlens.session import settings
 
 
 def at_once() -> Column:
@@ -65,7 +66,9 @@ def _deliver(rows: DataFrame, folder: str, delivery: Column, extension: str) ->
     with Scratch(spark) as scratch:
         staged = scratch.path("staged")
         writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery", "stem")
-        writer.format("parquet" if extension == "parquet" else "text").save(staged)
+        # With several files open at once, a task need not sort its rows by delivery.
+        with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "8"}):
+            writer.format("parquet" if extension == "parquet" else "text").save(staged)
         files = defaultdict(list)
         for file in filesystem.list_files(spark, staged, "delivery=*/stem=*/part-*"):
             label, stem = re.findall(r"/delivery=([^/]+)/stem=([^/]+)/", file.path)[-1]

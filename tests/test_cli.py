@@ -70,6 +70,13 @@ def test_a_stream_takes_what_has_arrived_and_stops(runlens, tables, warehouse, e
     assert as_tuples(warehouse.read(STAGE).select("spark_app_id", "spark_job_id")) == [("app-1", 0)]
 
 
+def test_a_table_that_a_stream_keeps_can_be_shown(runlens, events, tmp_path):
+    table = tmp_path / "progress", "--table", "progress"
+    assert "true" not in runlens("show", *table)
+    runlens("stream", events, *table, "--checkpoint", tmp_path / "checkpoint")
+    assert "true" in runlens("show", *table)
+
+
 def test_reports_look_back_an_hour_from_now_by_default(spark, runlens, tables, warehouse):
     now = datetime.now(timezone.utc)
     ages = {"older": 61, "recent": 50, "ahead": -500}
