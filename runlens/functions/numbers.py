@@ -28,6 +28,11 @@ def widen(value: Column | str) -> Column:
     return (F.col(value) if isinstance(value, str) else value).cast("decimal(28, 0)")
 
 
+def narrow(value: Column) -> Column:
+    """Return a widened integer in 64 bits again, or null if it does not fit."""
+    return value.try_cast("bigint")
+
+
 def total(value: Column | str) -> Column:
     """Sum a column; nulls, and no rows at all, give 0."""
     return or_zero(F.sum(value))

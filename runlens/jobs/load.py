@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.numbers import total
+from runlens.functions.numbers import narrow, total, widen
 from runlens.model import APPLICATION, ENTITIES, JOB, STAGE, START_NOTICE, Entity, RecordType
 from runlens.operators.frames import stack
 from runlens.operators.keys import new_records
@@ -102,7 +102,7 @@ def load_counts(checked: ByEntity, inserted: ByEntity, tables: ByEntity) -> Data
             F.count("rejected").alias("rows_rejected"),
             (F.count("valid") - F.count("inserted")).alias("rows_skipped"),
             F.count("inserted").alias("rows_inserted"),
-            total(entity.elapsed_column).alias("inserted_ms"),
+            narrow(total(widen(entity.elapsed_column))).alias("inserted_ms"),
             F.count("stored").alias("row_count"),
         )
 

@@ -9,6 +9,7 @@ from runlens.functions.names import call_name, source_file
 from runlens.functions.numbers import (
     BYTES_PER_MB,
     highest_bit,
+    narrow,
     non_negative,
     or_zero,
     quotient,
@@ -186,7 +187,8 @@ def task_sizing(applications: DataFrame, stages: DataFrame) -> DataFrame:
 
 def stage_retry_waste(stages: DataFrame) -> DataFrame:
     """List retried stages with the run time and shuffle output of their superseded attempts."""
-    details = ("stage_name", "executor_run_time", "shuffle_write_bytes")
+    metrics = ("executor_run_time", "shuffle_write_bytes")
+    details = ("stage_name", *metrics)
     stage = ("spark_app_id", "stage_id")
     # Of two attempts one is not number 0, which rules out most stages before they are sorted.
     candidates = having_keys_of(stages, stages.where(F.col("stage_attempt") != 0), stage)
@@ -196,13 +198,13 @@ def stage_retry_waste(stages: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("attempts"),
             F.max(F.struct("stage_attempt", *details)).alias("last"),
-            *_sums("executor_run_time", "shuffle_write_bytes"),
+            *(total(widen(name)).alias(name) for name in metrics),
         )
         .where(F.col("attempts") > 1)
     )
 
     def wasted(metric: str) -> Column:
-        return F.col(metric) - or_zero(f"last.{metric}")
+        return narrow(F.col(metric) - or_zero(f"last.{metric}"))
 
     return retried.select(
         *stage,

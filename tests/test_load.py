@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from datetime import date
+from datetime import date, datetime
 from unittest import mock
 
 import pytest
@@ -68,6 +68,16 @@ def test_a_load_inserts_one_record_for_each_unseen_key(spark, warehouse, folder)
     assert landing.pending_files(spark, str(folder), JOB) == []
 
 
+def test_the_extremes_of_every_type_can_be_loaded(warehouse, folder):
+    times = {"start_time": "0001-01-01T00:00:00Z", "created_at": "9999-12-31T23:59:59.999999Z"}
+    write_lines(folder / "jobs.jsonl", *(job(n, duration_ms=2**63 - 1, **times) for n in range(2)))
+    assert as_tuples(load_landing_folder(warehouse, str(folder), [JOB])) == [
+        ("job", 2, 0, 0, 2, None, 2)
+    ]
+    stored = as_tuples(warehouse.read(JOB).select("duration_ms", *times))
+    assert stored == [(2**63 - 1, *map(datetime.fromisoformat, times.values()))] * 2
+
+
 def test_a_missing_folder_holds_no_records(spark, folder):
     scanned = landing.scan_metrics_jsonl(spark, str(folder), STAGE)
     assert scanned.dtypes == [(name, kind) for name, kind, _ in STAGE.fields]
