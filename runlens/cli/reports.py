@@ -38,6 +38,7 @@ REPORTS = {
         integrity.reconcile_application_totals,
         integrity.orphan_metric_records,
         integrity.merge_conflicts,
+        integrity.capture_collisions,
         integrity.metric_quality_checks,
         integrity.missing_job_ids,
         integrity.infer_stage_jobs,
@@ -50,6 +51,7 @@ REPORTS = {
         cost.shuffle_amplification,
         cost.spill_hotspots,
         cost.task_sizing,
+        cost.small_file_writers,
         cost.stage_retry_waste,
         cost.top_stages_per_application,
         cost.call_site_costs,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,13 +53,16 @@ class DailyStageUsage:
             self._summary.upsert(0, _add_up(_usage(self._warehouse.read(STAGE), new=False)))
             version += 1
         elif filesystem.exists(self._warehouse.spark, self._journal(version)):
-            self._apply(version, records.limit(0))
+            self._apply(version, records.limit(0), self._warehouse.insert_new)
             version += 1
-        self._apply(version, new_records(records, self._warehouse.read(STAGE), STAGE))
+        new = new_records(records, self._warehouse.read(STAGE), STAGE)
+        self._apply(version, new, self._warehouse.append)
 
-    def _apply(self, version: int, records: DataFrame) -> None:
+    def _apply(
+        self, version: int, records: DataFrame, store: Callable[[Entity, DataFrame], None]
+    ) -> None:
         journal = append_missing(records.select(*STAGE.columns), self._journal(version), STAGE.key)
-        self._warehouse.insert_new(STAGE, journal)
+        store(STAGE, journal)
         added = _usage(journal, new=True)
         touched = self._summary.read(version - 1, among=added.select(*_GROUP))
         self._summary.upsert(version, _add_up(stack([touched, added])))

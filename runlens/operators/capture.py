@@ -75,13 +75,13 @@ def until_app_end(events: DataFrame) -> DataFrame:
 
 def _until_end(rows: DataFrame, events: DataFrame) -> DataFrame:
     in_time = F.col("end_seq").isNull() | (F.col("seq") <= F.col("end_seq"))
-    return lookup(rows, run_ends(events), ["run_id"]).where(in_time).select(*rows.columns)
+    return lookup(rows, _run_ends(events), ["run_id"]).where(in_time).select(*rows.columns)
 
 
 def events_after_app_end(events: DataFrame) -> DataFrame:
     """List the events that the gate drops, how late they were and the run time lost with them."""
     return (
-        lookup(events, run_ends(events), ["run_id"], "inner")
+        lookup(events, _run_ends(events), ["run_id"], "inner")
         .where(F.col("seq") > F.col("end_seq"))
         .select(
             "run_id",
@@ -95,7 +95,7 @@ def events_after_app_end(events: DataFrame) -> DataFrame:
     )
 
 
-def run_ends(events: DataFrame) -> DataFrame:
+def _run_ends(events: DataFrame) -> DataFrame:
     """Return the ``end_seq`` and ``end_ms`` of the first application end of each ended run."""
     return (
         events.where(is_kind(APP_END))

@@ -185,7 +185,7 @@ STAGE_JOB_ATTRIBUTION = f"""
     SELECT run_id, seq, spark_app_id, spark_job_id, stage_id, stage_attempt
     FROM {_stages(EVENTS)}"""
 
-_CAPTURED = {
+CAPTURED_RECORDS = {
     START_NOTICE: f"({APP_START_RECORDS})",
     APPLICATION: _applications(EVENTS),
     JOB: _jobs(EVENTS),
@@ -193,7 +193,8 @@ _CAPTURED = {
 }
 
 METRIC_LOG = union(
-    LOGGED_RECORDS, lambda kind: f"SELECT run_id, seq, {_metric_line(kind)} FROM {_CAPTURED[kind]}"
+    LOGGED_RECORDS,
+    lambda kind: f"SELECT run_id, seq, {_metric_line(kind)} FROM {CAPTURED_RECORDS[kind]}",
 )
 
 STORED_METRIC_LINES = union(ENTITIES, lambda e: f"SELECT {_metric_line(e)} FROM {e.table}")
@@ -202,14 +203,14 @@ CAPTURED_TABLE_COUNTS = union(
     ENTITIES,
     lambda entity: f"""
         SELECT '{entity.name}' AS entity, count(*) AS row_count
-        FROM {first_per_key(entity, _CAPTURED[entity])}""",
+        FROM {first_per_key(entity, CAPTURED_RECORDS[entity])}""",
 )
 
 CAPTURED_KEYS = union(
     ENTITIES,
     lambda entity: f"""
         SELECT '{entity.name}' AS entity, spark_app_id
-        FROM {first_per_key(entity, _CAPTURED[entity])}""",
+        FROM {first_per_key(entity, CAPTURED_RECORDS[entity])}""",
 )
 
 LIFECYCLE_TRACE = f"""

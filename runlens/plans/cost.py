@@ -47,6 +47,11 @@ def task_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     return cost.task_sizing(archive.applications, archive.stages)
 
 
+def small_file_writers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stage names that write more files than their output needs."""
+    return cost.small_file_writers(Archive(spark, data_dir).stages)
+
+
 def stage_retry_waste(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retried stages, with what their superseded attempts wasted."""
     return cost.stage_retry_waste(Archive(spark, data_dir).stages)

@@ -66,6 +66,15 @@ TASK_SIZING = f"""
     ON task_mb >= bucket
     GROUP BY ALL"""
 
+SMALL_FILE_WRITERS = f"""
+    SELECT stage_name, count(*) AS writes, count(*) FILTER (is_small) AS small_writes,
+        {total("if(is_small, num_tasks, 0)")} AS small_files,
+        {total("if(is_small, ceil(output_bytes / 1048576 / 128), 0)")} AS files_needed
+    FROM (
+        SELECT *, output_bytes / num_tasks / 1048576 < 32 AS is_small
+        FROM spark_stage_metrics WHERE output_bytes > 0 AND num_tasks > 0)
+    GROUP BY stage_name HAVING small_files > files_needed"""
+
 STAGE_RETRY_WASTE = f"""
     SELECT spark_app_id, stage_id, max(stage_name) FILTER (is_last) AS stage_name,
         count(*) AS attempts, max(stage_attempt) AS last_attempt,

@@ -69,6 +69,11 @@ def merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.merge_conflicts(archive.landings, archive.tables)
 
 
+def capture_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many captured records each application id would lose to keys that are taken."""
+    return integrity.capture_collisions(Archive(spark, data_dir).events)
+
+
 def metric_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored rows break each basic rule."""
     return integrity.metric_quality_checks(Archive(spark, data_dir).tables)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from runlens.model import APPLICATION, ENTITIES, JOB, STAGE, START_NOTICE, TOTALS, Entity
+from runlens.plans.capture_sql import CAPTURED_RECORDS
 from runlens.plans.common_sql import (
     APPLICATIONS,
     JOBS,
@@ -99,6 +100,19 @@ MERGE_CONFLICTS = union(
             WHERE {each(entity.columns, "t.@ IS NOT DISTINCT FROM r.@", " AND ")})""",
 )
 
+CAPTURE_COLLISIONS = union(
+    ENTITIES,
+    lambda entity: f"""
+        SELECT '{entity.name}' AS entity, spark_app_id, count(*) AS repeated_keys,
+            count(*) FILTER (runs > 1) AS keys_of_several_runs,
+            {total("records - 1")} AS lost_records
+        FROM (
+            SELECT {each(entity.key, "@")}, count(*) AS records, count(DISTINCT run_id) AS runs
+            FROM {CAPTURED_RECORDS[entity]} WHERE {each(entity.key, "@ IS NOT NULL", " AND ")}
+            GROUP BY ALL HAVING records > 1)
+        GROUP BY ALL""",
+)
+
 
 def _rule_counts(entity: Entity) -> str:
     numbers = [name for name, data_type, _ in entity.fields if data_type.endswith("int")]

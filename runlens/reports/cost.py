@@ -185,6 +185,28 @@ def task_sizing(applications: DataFrame, stages: DataFrame) -> DataFrame:
     )
 
 
+def small_file_writers(stages: DataFrame, small_mb: int = 32, target_mb: int = 128) -> DataFrame:
+    """Find the stage names that write small files, and how few files would have done.
+
+    Each task writes its own file, so an attempt that writes less than ``small_mb`` per task
+    leaves about ``small_files`` of them, where ``files_needed`` of ``target_mb`` would suffice.
+    """
+    written, tasks = F.col("output_bytes"), F.col("num_tasks").cast("bigint")
+    is_small = written < tasks * (small_mb * BYTES_PER_MB)
+    needed = quotient(written - 1, F.lit(target_mb * BYTES_PER_MB)) + 1
+    return (
+        stages.where((written > 0) & (tasks > 0))
+        .groupBy("stage_name")
+        .agg(
+            F.count("*").alias("writes"),
+            F.count_if(is_small).alias("small_writes"),
+            total(F.when(is_small, tasks)).alias("small_files"),
+            total(F.when(is_small, needed)).alias("files_needed"),
+        )
+        .where(F.col("small_files") > F.col("files_needed"))
+    )
+
+
 def stage_retry_waste(stages: DataFrame) -> DataFrame:
     """List retried stages with the run time and shuffle output of their superseded attempts."""
     metrics = ("executor_run_time", "shuffle_write_bytes")

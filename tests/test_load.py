@@ -182,7 +182,7 @@ def test_the_periodic_load_takes_each_file_once_and_resumes(spark, warehouse, fo
 @pytest.mark.parametrize(
     ("owner", "method", "when"),
     [
-        (Warehouse, "insert_new", lambda *_: True),
+        (Warehouse, "append", lambda *_: True),
         (UpsertTable, "upsert", lambda _, version, __: version == 1),
     ],
     ids=["before the insert", "after the insert"],
