@@ -155,6 +155,22 @@ def test_a_late_event_joins_two_sessions(spark, feed):
     assert spans() == [(-1, 2 * gap, 4), (3 * gap + 1, 3 * gap + 1, 1)]
 
 
+def test_a_running_stream_counts_repeats_once_and_drops_what_is_too_late(spark, feed):
+    options = replace(feed.options, interval="100 milliseconds", max_delay=timedelta(days=1))
+    events = run("r", *(completed(day * DAY_MS, 0) for day in (0, 30, 30, 1)))
+    feed.source.mkdir()
+    query = sessions.stream_activity_sessions(spark, str(feed.source), feed.output, options)
+    try:
+        for number, part in enumerate([events[:2], events[1:3], events]):
+            staged = write_events(feed.source.parent / f"{number}.parquet", part)
+            os.link(staged, feed.source / f"{number}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    found = sessions.read_activity_sessions(spark, feed.output).select("first_ms", "events")
+    assert sorted_rows(found) == [(NEW_YEAR_MS, 1), (NEW_YEAR_MS + 30 * DAY_MS, 2)]
+
+
 def test_a_copied_log_counts_once_even_across_a_stop(spark, feed):
     def line(job_id: int, duration: int) -> str:
         record = {"spark_job_id": job_id, "duration_ms": duration, "created_at": NEW_YEAR_MS + 9}
