@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import partial
 from typing import TypeVar
 from uuid import uuid4
@@ -17,6 +19,8 @@ K = TypeVar("K")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the cluster's checkpoint folder. Only a local session may do without one."""
@@ -33,8 +37,8 @@ def shared_folder(spark: SparkSession) -> str:
 class Scratch:
     """A new, uniquely named folder inside the shared checkpoint folder.
 
-    It is removed at the end of a ``with`` block, or else when the application ends. It is the
-    only thing that the library ever removes.
+    It is removed at the end of a ``with`` block, or of the :func:`scratch_scope` in which it was
+    made, or else when the application ends. It is the only thing that the library ever removes.
     """
 
     def __init__(self, spark: SparkSession) -> None:
@@ -43,6 +47,8 @@ class Scratch:
         self._system, self._location = filesystem.resolve(spark, self._root)
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
+        if (scope := _SCOPE.get()) is not None:
+            scope.push(self)
 
     def __enter__(self) -> Scratch:
         return self
@@ -72,5 +78,17 @@ class Scratch:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table that lasts until the application ends."""
+    """Compute ``rows`` once into a scratch table that lasts as long as the current scope."""
     return Scratch(rows.sparkSession).keep(rows)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free, at the end of the block, the scratch tables behind every result made within it.
+
+    Write or collect those results before it ends. Outside any scope they last until the
+    application ends.
+    """
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield

@@ -6,6 +6,7 @@ import secrets
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -82,5 +83,8 @@ def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
     The write settings are held throughout, so that no step resets them under another.
     """
     with write_settings(spark), ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
     return [future.result() for future in futures]
