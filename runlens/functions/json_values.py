@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
@@ -9,7 +10,11 @@ from pyspark.sql import functions as F
 
 from runlens.functions.times import from_epoch_ms
 
-_END_FIELD = "__end_of_line__"
+# Names the members of the wrapper around a line, so that no line can imitate them.
+_WRAPPER = f"_{secrets.token_hex(8)}"
+_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"|[{}\[\],:]|[^\s"{}\[\],:]++'
+# What Spark can make of a value that holds a number, when it reads that value as text.
+_REPRINTED = r'\A(?:"?-?(?:[0-9]+\.[0-9E-]+|Infinity)"?\z|0\z|[\[{])'
 _INTEGER = r"\A-?[0-9]+\z"
 _ISO_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:[.,][0-9]+)?)?"
 _ISO_OFFSET = r"Z|[+-][0-9]{2}(?::?[0-9]{2})?"
@@ -44,8 +49,8 @@ def json_object(text: Column, fields: Mapping[str, str], *, raw_controls: bool =
     ``raw_controls`` admits unescaped tabs and other control characters inside strings.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_FIELD}":""}}]}}')),
-        f"items array<{struct_type({**fields, _END_FIELD: 'string'})}>, fault string",
+        F.concat(F.lit(f'{{"{_WRAPPER}":['), text, F.lit(f',{{"{_WRAPPER}":""}}]}}')),
+        f"{_WRAPPER} array<{struct_type({**fields, _WRAPPER: 'string'})}>, fault string",
         {
             "columnNameOfCorruptRecord": "fault",
             "allowSingleQuotes": "false",
@@ -55,13 +60,48 @@ def json_object(text: Column, fields: Mapping[str, str], *, raw_controls: bool =
     )
 
     def sole_object(parsed: Column) -> Column:
-        items = parsed["items"]
-        intact = (F.size(items) == 2) & F.get(items, 1)[_END_FIELD].isNotNull()
+        items = parsed[_WRAPPER]
+        intact = (F.size(items) == 2) & F.get(items, 1)[_WRAPPER].isNotNull()
         return F.when(parsed["fault"].isNull() & intact, F.get(items, 0))
 
     return using(envelope, sole_object)
 
 
+def as_written(value: Column, text: Column, name: str) -> Column:
+    """Give the member ``name`` of the object ``text``, read as ``value``, its own digits back.
+
+    Spark prints a bare number anew when it reads it as text, so that 1.10 and 1.1 would be one.
+    """
+    written = F.when(value.rlike(_REPRINTED), _bare_member(text, name))
+    return F.coalesce(written, value)
+
+
+def _bare_member(text: Column, name: str) -> Column:
+    """Return the tokens of an object's last member of some name, or null if it is a string."""
+
+    def state(depth: Column, key: Column, value: Column) -> Column:
+        return F.struct(depth.alias("depth"), key.alias("key"), value.alias("value"))
+
+    def step(before: Column, token: Column) -> Column:
+        depth, key, value = before["depth"], before["key"], before["value"]
+        nesting = token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        in_member = (depth > 1) | ((depth == 1) & ~token.isin(",", "}"))
+        longer = F.when((depth == 1) & (token == ":"), "").otherwise(F.concat(value, token))
+        return state(
+            depth + nesting,
+            F.when(in_member, F.coalesce(key, F.get_json_object(token, "$"), token)),
+            F.when(in_member & (key == name), longer).otherwise(value),
+        )
+
+    nothing = F.lit(None).cast("string")
+    return F.aggregate(
+        F.regexp_extract_all(text, F.lit(_TOKEN), 0),
+        state(F.lit(0), nothing, nothing),
+        step,
+        lambda last: F.when(~last["value"].startswith('"'), last["value"]),
+    )
+
+
 def struct_type(fields: Mapping[str, str]) -> str:
     """Return the DDL of a struct whose field names may hold spaces."""
     return "struct<" + ", ".join(f"`{name}`: {kind}" for name, kind in fields.items()) + ">"

@@ -8,7 +8,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.json_values import from_text, json_object, spread, using
+from runlens.functions.json_values import as_written, from_text, json_object, spread, using
 from runlens.functions.names import clean_name
 from runlens.model import Entity, RecordType
 
@@ -48,8 +48,13 @@ def _checked_record(record_type: RecordType, text: str) -> Column:
             F.when(given.isNotNull(), F.coalesce(misfit, missing)).alias("column_name"),
         )
 
+    def read(given: Column, name: str, kind: str) -> Column:
+        if kind == "string":
+            return as_written(given[name], F.col(text), name)
+        return from_text(given[name], kind)
+
     def check(given: Column) -> Column:
-        values = (from_text(given[name], kind).alias(name) for name, kind, _ in record_type.fields)
+        values = (read(given, name, kind).alias(name) for name, kind, _ in record_type.fields)
         return using(F.struct(*values), lambda typed: with_verdict(given, typed))
 
     fields = dict.fromkeys(record_type.columns, "string")

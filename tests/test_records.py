@@ -54,6 +54,20 @@ def test_strings_take_any_value(spark):
     assert_values(spark, "app_name", cases)
 
 
+def test_a_bare_number_keeps_its_digits_as_text(spark):
+    bare = ["12.50", "1e3", "12345678.5", "1e999", "-0", "1.10", "1.1", '[1.10,{"a":2E0}]']
+    decoys = {'"1.5", "x": {"app_name": 1.50}': "1.5", '1.50, "app_n\\u0061me": 2.50': "2.50"}
+    assert_values(spark, "app_name", {text: text for text in bare} | decoys)
+
+
+def test_a_line_cannot_break_out_of_the_parser(spark):
+    lines = [
+        '{"spark_app_id":"x"}],"items":[{"spark_app_id":"y"}',
+        '{"spark_app_id":"x"},{"__end_of_line__":""}]} junk',
+    ]
+    assert check(spark, APPLICATION, lines, "reason") == [("malformed",)] * 2
+
+
 def test_timestamps(spark):
     fitting = {
         "1704067200123": at(123),
