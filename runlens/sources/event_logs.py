@@ -18,9 +18,10 @@ from runlens.functions.json_values import (
 )
 from runlens.functions.numbers import non_negative, or_zero
 from runlens.model import APP_END, APP_START, EVENT_COLUMNS, JOB_END, JOB_START, STAGE_COMPLETED
+from runlens.operators.frames import lookup
 from runlens.operators.timeline import Timeline, row_number
 from runlens.scratch import Scratch, materialize
-from runlens.sources.text import number_lines, read_lines
+from runlens.sources.text import count_others, number_lines, read_lines
 
 # Spark's name for each kind of lifecycle event.
 EVENT_NAMES = {
@@ -75,7 +76,10 @@ _EVENT = {
 }
 
 # "events_<roll>_<run>" in a rolled log and "<run>" otherwise, then a codec and a state suffix.
-_FILE_NAME = r"/(?:events_([0-9]+)_)?([^/]+?)(?:\.(?:zstd|gz|bz2))?(?:\.inprogress)?\z"
+_FILE_NAME = (
+    r"/(?:events_([0-9]+)_)?([^/]+?)((?:\.(?:zstd|gz|bz2))?(?:\.inprogress|\.compact)?)\z"
+)
+_COMPACTED = ".compact"
 _LOG_ORDER = ("roll_no", "line_no")
 
 
@@ -90,16 +94,32 @@ def lifecycle_events(lines: DataFrame) -> DataFrame:
 
 
 def read_event_logs(spark: SparkSession, folder: str, scratch: Scratch) -> DataFrame:
-    """Parse every line of the logs below ``folder``, rolled or not, plain or compressed."""
-    parsed = scratch.keep(parse_event_lines(read_lines(spark, folder)))
-    return with_run_and_roll(number_lines(parsed))
+    """Parse the logs below ``folder``, rolled or not, plain or compressed.
+
+    Returns the lifecycle events and the unreadable lines. Other lines are only counted.
+    """
+    parsed = parse_event_lines(read_lines(spark, folder))
+    stored = scratch.keep(count_others(parsed, is_noteworthy()))
+    return with_run_and_roll(number_lines(stored.where(is_noteworthy()), stored))
+
+
+def is_noteworthy() -> Column:
+    """Tell whether a parsed line is a lifecycle event or is unreadable."""
+    return F.col("kind").isNotNull() | F.col("raw").isNotNull()
 
 
 def with_run_and_roll(lines: DataFrame) -> DataFrame:
-    """Add the ``run_id`` and ``roll_no`` that the name of each line's file gives."""
-    roll_no = F.regexp_extract("file_name", _FILE_NAME, 1).try_cast("bigint")
-    run_id = F.regexp_extract("file_name", _FILE_NAME, 2)
-    return lines.withColumns({"run_id": run_id, "roll_no": or_zero(roll_no)})
+    """Add the ``run_id`` and ``roll_no`` that the name of each stored line's file gives.
+
+    A compacted roll stands for all rolls up to its own, so any of those that remain are skipped.
+    """
+    roll_no, run_id, suffix = (F.regexp_extract("file_name", _FILE_NAME, n) for n in (1, 2, 3))
+    lines = lines.withColumns({"run_id": run_id, "roll_no": or_zero(roll_no.try_cast("bigint"))})
+    is_compacted = F.col("file_name").endswith(_COMPACTED) & (suffix == _COMPACTED)
+    place = F.struct("roll_no", is_compacted.alias("is_compacted"))
+    starts = lines.where(is_compacted).groupBy("run_id").agg(F.max(place).alias("_start"))
+    is_current = F.col("_start").isNull() | (place >= F.col("_start"))
+    return lookup(lines, starts, ["run_id"]).where(is_current).drop("_start")
 
 
 def parse_event_lines(lines: DataFrame) -> DataFrame:
@@ -164,7 +184,11 @@ def _may_mention(*phrases: str) -> Column:
 
 @cache
 def _event_columns() -> Column:
-    return spread(using(json_object(F.col("text"), _EVENT), _describe))
+    # Stage Info of another type fails the typed reading, so such a line is read again without it.
+    no_info = F.lit(None).cast(_EVENT["Stage Info"])
+    untyped = json_object(F.col("text"), {**_EVENT, "Stage Info": "string"})
+    without_info = using(untyped, lambda event: event.withField("`Stage Info`", no_info))
+    return spread(using(F.coalesce(json_object(F.col("text"), _EVENT), without_info), _describe))
 
 
 def _describe(event: Column) -> Column:
@@ -208,7 +232,10 @@ def _accumulators(text: Column) -> Column:
         padded = F.concat(F.array(F.lit(0)), values)
         return F.struct(entries["Name"].alias("names"), padded.alias("values"))
 
-    listed = F.coalesce(F.from_json(text, "array<struct<Name: string, Value: string>>"), F.array())
+    # One entry that is no object fails the whole list, which is then read entry by entry.
+    shape = "struct<Name: string, Value: string>"
+    singly = F.transform(F.from_json(text, "array<string>"), lambda it: F.from_json(it, shape))
+    listed = F.coalesce(F.from_json(text, f"array<{shape}>"), singly, F.array())
     metrics = F.filter(listed, lambda entry: entry["Name"].startswith(ACCUMULATOR_PREFIX))
     return using(F.reverse(metrics), split)
 

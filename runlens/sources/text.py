@@ -7,7 +7,7 @@ place, parse and store the lines, and then turn the stored places into numbers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runlens.sources.streams import file_stream
@@ -36,29 +36,42 @@ def mark_places(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_line_id", F.monotonically_increasing_id())
 
 
+def count_others(rows: DataFrame, needed: Column) -> DataFrame:
+    """Fold the equal rows of a split that are not ``needed`` into one, which still counts them."""
+    alike = [name for name in rows.columns if name != "_line_id"]
+    return (
+        rows.groupBy(*alike, F.when(needed, F.col("_line_id")).alias("_own_id"))
+        .agg(F.count("*").alias("_lines"), F.max("_line_id").alias("_line_id"))
+        .drop("_own_id")
+    )
+
+
 def number_lines(rows: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """Replace the places of ``rows`` by ``line_no``, counted from 1 in each file.
 
-    ``among``, by default ``rows`` itself, must be a stored table with a row for every line read.
+    ``among``, by default ``rows`` itself, must be a stored table that counts every line read.
     """
     every_line = rows if among is None else among
+    lines = F.sum("_lines") if "_lines" in every_line.columns else F.count("*")
     splits = every_line.groupBy("file_name", "_split").agg(
-        F.count("*").alias("lines"), F.max("_line_id").alias("last_id")
+        lines.alias("lines"), F.max("_line_id").alias("last_id")
     )
     last_number = F.sum("lines").over(Window.partitionBy("file_name").orderBy("_split"))
     shifts = splits.select("file_name", "_split", (last_number - F.col("last_id")).alias("_shift"))
     return (
         rows.join(shifts, ["file_name", "_split"], "left")
         .withColumn("line_no", F.col("_line_id") + F.col("_shift"))
-        .drop("_split", "_line_id", "_shift")
+        .drop("_split", "_line_id", "_lines", "_shift")
     )
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
     value = F.col("value")
     line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    uri = F.col("_metadata.file_path")
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     return text.select(
-        F.col("_metadata.file_path").alias("file_name"),
+        F.when(uri.contains("%"), decoded).otherwise(uri).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("_metadata.file_block_start").alias("_split"),
         line.alias("line"),

@@ -8,9 +8,10 @@ import sys
 
 from runlens.jobs.backfill import backfill_from_folder, export_events
 from runlens.model import APPLICATION, JOB, STAGE
+from runlens.scratch import Scratch
 from runlens.session import settings
 from runlens.sinks.warehouse import Warehouse
-from runlens.sources.event_logs import scan_lifecycle_events
+from runlens.sources.event_logs import read_event_logs, scan_lifecycle_events
 from runlens.sources.events import read_events
 from tests.builders import stopped_at, write_lines
 from tests.compare import as_tuples, assert_same_table, sorted_rows
@@ -93,6 +94,31 @@ def test_the_last_accumulator_of_a_name_counts(spark, tmp_path):
     assert as_tuples(scanned.select(*columns)) == [(2, 0, 30, 0)]
 
 
+def test_a_compacted_roll_replaces_the_rolls_up_to_its_own(spark, tmp_path):
+    names = ["1_run a+b.compact", "2_run a+b", "2_run a+b.compact", "3_run a+b"]
+    for job_id, name in enumerate(names):
+        write_lines(tmp_path / f"events_{name}", {"Event": "Other"}, job_start(job_id))
+    scanned = scan_lifecycle_events(spark, str(tmp_path)).select("run_id", "seq", "job_id")
+    assert sorted_rows(scanned) == [("run a+b", 1, 2), ("run a+b", 2, 3)]
+
+
+def test_mistyped_stage_info_and_stray_accumulators_cost_nothing_else(spark, tmp_path):
+    entries = [accumulated("executorRunTime", 4), 7, "text", None, [1]]
+    lines = job_start(3, **{"Stage Info": 5}), stage_completed(Accumulables=entries)
+    write_lines(tmp_path / "app", *lines)
+    scanned = scan_lifecycle_events(spark, str(tmp_path)).select("job_id", "executor_run_time")
+    assert sorted_rows(scanned) == [(3, None), (None, 4)]
+
+
+def test_other_lines_are_counted_but_not_stored(spark, tmp_path):
+    tasks = [{"Event": "SparkListenerTaskEnd", "Task": number} for number in range(500)]
+    write_lines(tmp_path / "app", *tasks, job_start(0), *tasks, "{", *tasks)
+    with Scratch(spark) as scratch:
+        lines = read_event_logs(spark, str(tmp_path), scratch)
+        assert sorted(as_tuples(lines.select("line_no"))) == [(501,), (1002,)]
+        assert spark.read.parquet(*lines.inputFiles()).count() == 3
+
+
 def test_exporting_a_growing_log_delivers_each_event_once(spark, tmp_path):
     logs, output = tmp_path / "logs", str(tmp_path / "events")
     usage = [accumulated("executorRunTime", 4), accumulated("output.recordsWritten", 6)]
