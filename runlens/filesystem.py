@@ -68,6 +68,12 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def set_modified(spark: SparkSession, path: str, time_ms: int) -> None:
+    """Set a file's modification time, where the file system allows it."""
+    system, location = resolve(spark, path)
+    system.setTimes(location, time_ms, -1)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, location = resolve(spark, path)

@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.jobs.capture import store_records
-from runlens.operators.capture import RECORD_BUILDERS
+from runlens.model import APPLICATION, ENTITIES
+from runlens.operators.capture import all_records, resolve_events
 from runlens.operators.records import MALFORMED
 from runlens.scratch import Scratch
-from runlens.sinks.folders import append_missing
+from runlens.sinks.folders import publish_in_order
 from runlens.sinks.warehouse import Warehouse, quarantine_rows
-from runlens.sources.event_logs import number_events, parse_event_lines, read_event_logs
+from runlens.sources.event_logs import (
+    is_noteworthy,
+    number_events,
+    parse_event_lines,
+    read_event_logs,
+)
 from runlens.sources.events import nest_metrics
 
 EVENT_LOG_ORIGIN = "EVENT_LOG"
@@ -26,24 +32,26 @@ def backfill_from_folder(warehouse: Warehouse, folder: str) -> None:
 def backfill_from_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     """Do the same for event logs that were archived as a table of lines."""
     with Scratch(warehouse.spark) as scratch:
-        _backfill(warehouse, scratch.keep(parse_event_lines(lines)), scratch)
+        _backfill(warehouse, scratch.keep(parse_event_lines(lines).where(is_noteworthy())), scratch)
 
 
 def backfill_from_events(warehouse: Warehouse, events: DataFrame) -> None:
     """Capture the records of ``events`` and insert those whose key the tables lack."""
     with Scratch(warehouse.spark) as scratch:
-        captured = {entity: build(events) for entity, build in RECORD_BUILDERS.items()}
-        store_records(warehouse.create(), scratch.keep_all(captured))
+        captured = all_records(scratch.keep(resolve_events(events)))
+        captured[APPLICATION] = scratch.keep(captured[APPLICATION])
+        store_records(warehouse.create(), {entity: captured[entity] for entity in ENTITIES})
 
 
 def export_events(spark: SparkSession, folder: str, output: str) -> None:
     """Add the events of the logs below ``folder`` to a folder of delivered lifecycle events.
 
     Each run adds only what the logs have gained, so ``output`` can feed capture or a stream.
+    The files appear in ``seq`` order, so a stream may take any number of them at a time.
     """
     with Scratch(spark) as scratch:
         events = number_events(read_event_logs(spark, folder, scratch))
-        append_missing(scratch.keep(nest_metrics(events)), output, ["run_id", "seq"])
+        publish_in_order(scratch.keep(nest_metrics(events)), output, ["run_id", "seq"])
 
 
 def _backfill(warehouse: Warehouse, parsed: DataFrame, scratch: Scratch) -> None:

@@ -29,10 +29,12 @@ from runlens.model import (
     START_NOTICE,
     SUCCEEDED,
     TOTALS,
+    RecordType,
 )
 from runlens.operators.frames import lookup, stack
 from runlens.operators.metric_lines import emit_metric_lines
 from runlens.operators.timeline import Latest, Measure, RunningMax, Timeline
+from runlens.scratch import materialize
 
 _CONTEXT = (*EVENT_HEADER, "app_id", "app_name")
 _COUNTERS = ("total_jobs", "jobs_ended", "jobs_failed", "total_stages", *TOTALS.values())
@@ -131,8 +133,11 @@ def _stamp(events: DataFrame, runs: Timeline) -> DataFrame:
 
 def app_start_records(events: DataFrame) -> DataFrame:
     """Return one record per application start, with its id and name cleaned."""
-    starts = gate_after_app_end(events, "app_id", "app_name").where(is_kind(APP_START))
-    return starts.select(
+    return _start_records(gate_after_app_end(events, "app_id", "app_name"))
+
+
+def _start_records(events: DataFrame) -> DataFrame:
+    return events.where(is_kind(APP_START)).select(
         "run_id",
         "seq",
         clean_name("app_id").alias("app_id"),
@@ -150,14 +155,21 @@ def job_metrics(events: DataFrame) -> DataFrame:
     relevant = events.where(is_kind(APP_START, APP_END, JOB_START, JOB_END)).select(
         *_CONTEXT, "job_id", "job_result", F.array_size("stage_ids").alias("num_stages")
     )
-    previous = Latest(F.struct("kind", "time_ms", "num_stages"), inclusive=False)
 
     def pair(rows: DataFrame, runs: Timeline) -> DataFrame:
         of_job = is_kind(JOB_START, JOB_END)
         jobs = runs.divided(rows.where(of_job), "job_id")
-        return jobs.scan(_stamp(rows, runs).where(of_job), previous=previous)
+        return jobs.scan(_stamp(rows, runs).where(of_job), previous=_previous_event())
+
+    return _job_records(run_timeline(relevant).apply(relevant, pair))
+
+
+def _previous_event() -> Measure:
+    return Latest(F.struct("kind", "time_ms", "num_stages"), inclusive=False)
+
 
-    ends = run_timeline(relevant).apply(relevant, pair).where(is_kind(JOB_END))
+def _job_records(events: DataFrame) -> DataFrame:
+    ends = events.where(is_kind(JOB_END))
     paired = F.col("job_id").isNotNull() & (F.col("previous.kind") == JOB_START)
     end_ms = F.col("time_ms")
     start_ms = F.when(paired, F.col("previous.time_ms")).otherwise(end_ms)
@@ -177,7 +189,10 @@ def job_metrics(events: DataFrame) -> DataFrame:
 
 def stage_metrics(events: DataFrame) -> DataFrame:
     """Return one stage record per completed attempt, after the event's ``run_id`` and ``seq``."""
-    stages = stage_job_attribution(events, "stage_name", "num_tasks", *STAGE_METRICS)
+    return _stage_records(stage_job_attribution(events, "stage_name", "num_tasks", *STAGE_METRICS))
+
+
+def _stage_records(stages: DataFrame) -> DataFrame:
     finished = {
         "stage_name": clean_name("stage_name"),
         "created_at": from_epoch_ms(F.col("time_ms")),
@@ -196,17 +211,20 @@ def stage_job_attribution(events: DataFrame, *columns: str) -> DataFrame:
     relevant = events.where(is_kind(APP_START, APP_END, JOB_START, STAGE_COMPLETED)).select(
         *_CONTEXT, "job_id", "stage_ids", *attempt
     )
-    listing = F.when(is_kind(JOB_START) & F.col("stage_id").isNotNull(), F.struct("job_id"))
 
     def attribute(rows: DataFrame, runs: Timeline) -> DataFrame:
         stages = runs.divided(_per_stage(rows), "stage_id")
-        return stages.scan(_per_stage(_stamp(rows, runs)), parent=Latest(listing))
+        return stages.scan(_per_stage(_stamp(rows, runs)), parent=_last_listing("stage_id"))
 
     completed = run_timeline(relevant).apply(relevant, attribute).where(is_kind(STAGE_COMPLETED))
     parent = F.col("parent.job_id").alias("spark_job_id")
     return completed.select("run_id", "seq", "time_ms", "spark_app_id", parent, *attempt)
 
 
+def _last_listing(stage_id: str) -> Measure:
+    return Latest(F.when(is_kind(JOB_START) & F.col(stage_id).isNotNull(), F.struct("job_id")))
+
+
 def _per_stage(events: DataFrame) -> DataFrame:
     """Keep the completions, and each job start once for every ``stage_id`` that it lists."""
     mentioned = F.when(is_kind(JOB_START), F.array_distinct("stage_ids")).when(
@@ -301,16 +319,48 @@ def application_totals(events: DataFrame) -> DataFrame:
     return run_tallies(events).select("run_id", *TOTALS.values())
 
 
+def resolve_events(events: DataFrame) -> DataFrame:
+    """Give each event that counts all that any record needs from the events before it.
+
+    Hot runs are found, and events deduplicated, gated and stamped, once for all kinds of record.
+    Jobs and stages are then followed in one scan, each being a ``subject`` of its run.
+    """
+
+    def subject(is_stage: bool, number: Column) -> Column:
+        return F.struct(F.lit(is_stage).alias("is_stage"), number.cast("bigint").alias("id"))
+
+    listed = F.transform(F.array_distinct("stage_ids"), lambda number: subject(True, number))
+    own = F.when(is_kind(STAGE_COMPLETED), subject(True, F.col("stage_id")))
+    own = own.when(is_kind(JOB_START, JOB_END), subject(False, F.col("job_id")))
+    subjects = F.coalesce(F.when(is_kind(JOB_START), F.concat(F.array(own), listed)), F.array(own))
+
+    def resolve(rows: DataFrame, runs: Timeline) -> DataFrame:
+        followed = runs.divided(rows.withColumn("subject", F.explode(subjects)), "subject")
+        mentions = _stamp(rows, runs).withColumn("subject", F.explode(subjects)).drop("stage_ids")
+        return followed.scan(
+            mentions, previous=_previous_event(), parent=_last_listing("subject.id")
+        )
+
+    sized = events.withColumn("num_stages", F.array_size("stage_ids"))
+    resolved = run_timeline(events).apply(sized, resolve)
+    return resolved.where(~is_kind(JOB_START) | ~F.col("subject.is_stage")).drop("subject")
+
+
+def all_records(resolved: DataFrame) -> dict[RecordType, DataFrame]:
+    """Return every kind of record, given the stored result of :func:`resolve_events`."""
+    stages = resolved.where(is_kind(STAGE_COMPLETED))
+    return {
+        START_NOTICE: _start_records(resolved),
+        APPLICATION: application_records(add_tallies(partial_tallies(resolved))),
+        JOB: _job_records(resolved),
+        STAGE: _stage_records(stages.withColumn("spark_job_id", F.col("parent.job_id"))),
+    }
+
+
 def metric_log(events: DataFrame) -> DataFrame:
     """Return the ``tag`` and metric ``line`` of every event that gives a record."""
-    return stack(
-        [
-            emit_metric_lines(app_start_records(events), START_NOTICE),
-            emit_metric_lines(job_metrics(events), JOB),
-            emit_metric_lines(stage_metrics(events), STAGE),
-            emit_metric_lines(application_metrics(events), APPLICATION),
-        ]
-    )
+    records = all_records(materialize(resolve_events(events)))
+    return stack(emit_metric_lines(rows, kind) for kind, rows in records.items())
 
 
 def lifecycle_trace(events: DataFrame) -> DataFrame:

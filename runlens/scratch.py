@@ -35,15 +35,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Scratch:
-    """A new, uniquely named folder inside the shared checkpoint folder.
+    """A new, uniquely named folder in the shared checkpoint folder, or hidden ``within`` another.
 
     It is removed at the end of a ``with`` block, or of the :func:`scratch_scope` in which it was
-    made, or else when the application ends. It is the only thing that the library ever removes.
+    made, or else when the application ends.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, within: str | None = None) -> None:
         self._spark = spark
-        self._root = f"{shared_folder(spark)}/runlens-{uuid4().hex}"
+        name = f"runlens-{uuid4().hex}"
+        self._root = f"{within}/_{name}" if within else f"{shared_folder(spark)}/{name}"
         self._system, self._location = filesystem.resolve(spark, self._root)
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from runlens import filesystem
 from runlens.operators.frames import absent_from
+from runlens.scratch import Scratch
 from runlens.session import write_settings
 
 
@@ -23,6 +25,26 @@ def append_missing(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
     return reader.parquet(filesystem.escape_glob(path))
 
 
+def publish_in_order(rows: DataFrame, path: str, key: Sequence[str]) -> None:
+    """Add the rows whose key is missing, as files that a stream meets in the order of their keys.
+
+    The files are written aside, then moved in one by one with rising modification times.
+    """
+    spark = rows.sparkSession
+    filesystem.make_folder(spark, path)
+    held = spark.read.schema(rows.schema).parquet(filesystem.escape_glob(path))
+    missing = absent_from(rows, held, key).repartitionByRange(*key).sortWithinPartitions(*key)
+    with Scratch(spark, within=path) as scratch, write_settings(spark):
+        staged = scratch.path("staged")
+        missing.write.parquet(staged)
+        times = (file.modified_ms for file in filesystem.list_files(spark, path, "*.parquet"))
+        first = max([time.time_ns() // 1_000_000, *times]) + 1
+        files = (file.path for file in filesystem.list_files(spark, staged, "part-*"))
+        for stamp, file in enumerate(sorted(files, key=lambda name: (len(name), name)), first):
+            filesystem.set_modified(spark, file, stamp)
+            filesystem.rename(spark, file, f"{path}/part-{stamp}.parquet")
+
+
 def append_missing_lines(lines: DataFrame, path: str) -> None:
     """Make the text files at ``path`` hold each ``line`` as often as ``lines`` does."""
     spark = lines.sparkSession

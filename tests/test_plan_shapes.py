@@ -8,12 +8,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.model import STAGE
+from runlens.model import JOB_START, STAGE
+from runlens.operators.capture import resolve_events
 from runlens.operators.frames import lookup
 from runlens.operators.keys import first_per_key, new_records
 from runlens.plans import capture, cost, loading, recent, runs, timing, trends, upkeep
-from runlens.session import settings
+from runlens.session import DEFAULT_TASK_ROWS, settings, task_rows
 from runlens.sources.archive import Archive
+from runlens.sources.events import read_events
+from tests.builders import run, write_events
 
 
 def physical_plan(rows: DataFrame) -> str:
@@ -54,6 +57,14 @@ def test_ordinary_runs_are_captured_with_one_shuffle(spark, odd_dir, plan):
     assert physical_plan(plan(spark, odd_dir)).count("Exchange") == 1
 
 
+def test_all_kinds_of_record_take_no_more_than_one_kind_does(spark, tmp_path, any_task_size):
+    starts = ((JOB_START, n, {"job_id": n, "stage_ids": [n]}) for n in range(200))
+    path = write_events(tmp_path / "events.parquet", run("long", *starts))
+    text = physical_plan(resolve_events(read_events(spark, path)))
+    scans, shuffles = (1, 1) if task_rows(spark) == DEFAULT_TASK_ROWS else (3, 7)
+    assert text.count("FileScan") == scans and text.count("Exchange") <= shuffles
+
+
 def test_the_main_report_reads_only_its_period_and_its_columns(spark, odd_dir):
     report = recent.stage_performance(spark, odd_dir)
     assert "GreaterThan(created_at" in physical_plan(report)
