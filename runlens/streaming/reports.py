@@ -51,7 +51,7 @@ def stream_job_status(
         table.upsert(batch_id, stack([stored, added]).groupBy(*table.key).agg(*sums))
 
     lines = stream_lines(spark, logs, options.max_files, recursiveFileLookup="true")
-    jobs = _dated(parse_metric_lines(lines.select("line"), JOB), options)
+    jobs = _dated(parse_metric_lines(lines.select("line"), JOB))
     return start_batches(first_arrivals(jobs), add, options, output_mode="update")
 
 
@@ -73,7 +73,7 @@ def stream_stage_performance(
 
     lines = landing.follow(spark, folder, STAGE.landing_pattern, options.max_files)
     windows = (
-        _dated(normalize(lines.select("line"), STAGE), options)
+        _dated(normalize(lines.select("line"), STAGE))
         .groupBy(F.window("created_at", "1 hour", "15 minutes"), "stage_name")
         .agg(*stage_figures())
         .withColumn("window_start", F.col("window.start"))
@@ -95,5 +95,5 @@ def _stage_performance_table(spark: SparkSession, output: str) -> UpsertTable:
     return UpsertTable(spark, output, _STAGE_PERFORMANCE_SCHEMA, ["window_start", "stage_name"])
 
 
-def _dated(records: DataFrame, options: StreamOptions) -> DataFrame:
-    return options.watermark(records.where(F.col("created_at").isNotNull()), "created_at")
+def _dated(records: DataFrame) -> DataFrame:
+    return records.where(F.col("created_at").isNotNull())

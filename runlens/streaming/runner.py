@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ BatchHandler = Callable[[DataFrame, int, Scratch], None]
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
-# State grows with the history when nothing is too late, so by default it is kept off the heap.
+# Nothing is too late, so state grows with the history and by default is kept off the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,8 +36,7 @@ class StreamOptions:
     Without an ``interval``, such as ``"30 seconds"``, it takes what has arrived and stops.
     ``max_files`` bounds the size of a batch; further files wait for the next one.
 
-    By default no input is too late, so state is kept for good. With a ``max_delay``, a stream
-    may forget the runs and windows that have been silent for that long in event time.
+    No input is too late: clocks step back, so event time never decides what a stream forgets.
     ``snapshot_every`` is the number of batches after which a keyed table is written whole.
     ``state_partitions`` sizes Spark's state store at the first start, instead of the shuffles' own
     number of partitions.
@@ -47,7 +45,6 @@ class StreamOptions:
     checkpoint: str
     interval: str | None = None
     max_files: int | None = None
-    max_delay: timedelta | None = None
     snapshot_every: int = DEFAULT_SNAPSHOT_EVERY
     state_partitions: int | None = None
 
@@ -55,12 +52,6 @@ class StreamOptions:
         """Return ``table`` as a batch writes it: in the stream's own session."""
         return replace(table, spark=batch.sparkSession, snapshot_every=self.snapshot_every)
 
-    def watermark(self, stream: DataFrame, time: str) -> DataFrame:
-        """Let Spark's own stateful operators forget what is older than ``max_delay``."""
-        if self.max_delay is None:
-            return stream
-        return stream.withWatermark(time, f"{self.max_delay.total_seconds():f} seconds")
-
 
 def start_batches(
     stream: DataFrame, handle: BatchHandler, options: StreamOptions, output_mode: str = "append"
@@ -91,16 +82,19 @@ def start_batches(
         return writer.start()
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
+def first_arrivals(stream: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     """Pass each distinct row once, in the batch that first brings it. Needs update mode.
 
+    Rows are told apart by all their columns, or by a ``key`` that determines the others.
     ``dropDuplicates`` would send every copy of a row to one task. An aggregation combines them
     before the shuffle, and a row is new as long as all its copies share one batch's timestamp.
     """
+    key = key or stream.columns
+    others = (F.max(name).alias(name) for name in stream.columns if name not in key)
     return (
         stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(F.min("_batch_time").alias("_first"), F.max("_batch_time").alias("_last"))
+        .groupBy(*key)
+        .agg(*others, F.min("_batch_time").alias("_first"), F.max("_batch_time").alias("_last"))
         .where(F.col("_first") == F.col("_last"))
         .drop("_first", "_last")
     )

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from runlens.functions.numbers import floor_to, total
-from runlens.functions.times import from_epoch_ms, in_ms
-from runlens.model import EVENT_HEADER, JOB_START
+from runlens.functions.times import in_ms
+from runlens.model import JOB_START
 from runlens.operators.capture import is_kind
 from runlens.operators.frames import stack
 from runlens.operators.timeline import RunningMax, Timeline
@@ -24,6 +24,7 @@ from runlens.sinks.upsert import UpsertTable
 from runlens.sources.events import stream_events
 from runlens.streaming.runner import StreamOptions, first_arrivals, start_batches
 
+_EVENT = ("run_id", "seq")
 _SUMS = ("events", "jobs_started", "run_time")
 _SCHEMA = """
     run_id string, first_ms bigint, last_ms bigint, events bigint, jobs_started bigint,
@@ -50,10 +51,9 @@ def stream_activity_sessions(
         absorbed = labelled.where(~F.col("changed") & (F.col("first_ms") != F.col("session")))
         table.upsert(batch_id, sessions.where("changed").drop("session", "changed"), absorbed)
 
-    timed = stream_events(spark, source, options.max_files).select(
-        *EVENT_HEADER, "executor_run_time", from_epoch_ms(F.col("time_ms")).alias("time")
-    )
-    once = first_arrivals(options.watermark(timed, "time"))
+    starts = is_kind(JOB_START).cast("int").alias("jobs_started")
+    events = stream_events(spark, source, options.max_files)
+    once = first_arrivals(events.select(*_EVENT, "time_ms", starts, "executor_run_time"), _EVENT)
     return start_batches(once, merge, options, output_mode="update")
 
 
@@ -74,7 +74,7 @@ def _slots(events: DataFrame, gap_ms: int) -> DataFrame:
         F.col("time_ms").alias("first_ms"),
         F.col("time_ms").alias("last_ms"),
         F.lit(1).alias("events"),
-        is_kind(JOB_START).cast("int").alias("jobs_started"),
+        "jobs_started",
         F.col("executor_run_time").alias("run_time"),
         F.lit(True).alias("changed"),
     )

@@ -5,18 +5,20 @@ from __future__ import annotations
 import json
 import os
 from dataclasses import replace
-from datetime import timedelta
 from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from runlens.jobs.backfill import export_events
 from runlens.model import APP_END, APP_START, ENTITIES, JOB, JOB_END, JOB_START, STAGE
 from runlens.operators.capture import RECORD_BUILDERS
+from runlens.session import TASK_ROWS_SETTING, settings
 from runlens.sinks.upsert import UpsertTable
 from runlens.sinks.warehouse import Warehouse
 from runlens.sources.archive import Archive
+from runlens.sources.events import read_events
 from runlens.streaming import capture, reports, sessions
 from runlens.streaming.run_state import read_events_behind
 from runlens.streaming.runner import StreamOptions
@@ -113,14 +115,44 @@ def test_capture_to_tables_resumes_between_its_writes(feed, warehouse):
     assert as_tuples(set_aside) == [("JOB", "r", 5, "null_key", "spark_job_id")]
 
 
-def test_a_silent_run_is_forgotten_after_the_greatest_delay(spark, feed):
-    feed.options = replace(feed.options, max_delay=timedelta(days=1), snapshot_every=1)
-    feed.deliver(run("silent", completed(0, 0)) + run("recent", completed(2 * DAY_MS, 0)))
-    feed.deliver(run("new", completed(3 * DAY_MS, 0)))
+def test_no_clock_evicts_a_live_run_and_no_event_reopens_an_ended_one(spark, feed):
+    feed.options = replace(feed.options, snapshot_every=1)
+    live = run("live", (APP_START, 0, {}), completed(-NEW_YEAR_MS, 0), (APP_END, 9 * DAY_MS, {}))
+    ended = run("ended", (APP_END, 0, {}), completed(1, 0))
+    for part in (live[:2] + ended[:1], run("new", completed(3 * DAY_MS, 0)), live[2:] + ended):
+        feed.deliver(part)
     feed.run(capture.stream_run_progress)
-    state = spark.read.parquet(f"{feed.options.checkpoint}/state/runs/version=1")
-    assert sorted_rows(state.select("run_id")) == [("new",), ("recent",)]
-    assert capture.read_run_progress(spark, feed.output).count() == 3
+    snapshot = spark.read.parquet(f"{feed.options.checkpoint}/state/runs/version=1")
+    assert sorted_rows(snapshot.select("run_id")) == [("live",), ("new",)]
+    progress = capture.read_run_progress(spark, feed.output)
+    assert sorted_rows(progress.select("run_id", "ended", "stages_completed")) == [
+        ("ended", True, 0),
+        ("live", True, 1),
+        ("new", False, 1),
+    ]
+
+
+def test_an_event_that_first_arrives_behind_fails_the_stream(feed):
+    events = run("r", *(completed(0, stage_id) for stage_id in range(3)))
+    feed.deliver(events[::2])
+    feed.deliver(events[:2])
+    with pytest.raises(Exception, match="event 2 of run r arrived after later ones"):
+        feed.run(capture.stream_run_progress)
+
+
+def test_an_export_of_a_hot_run_can_be_streamed_file_by_file(spark, feed, tmp_path, tiny_tasks):
+    kinds = {"SparkListenerJobStart": "Submission Time", "SparkListenerJobEnd": "Completion Time"}
+    lines = ({"Event": kind, "Job ID": n, kinds[kind]: n} for n in range(100) for kind in kinds)
+    log = write_lines(tmp_path / "logs" / "app", *lines)
+    few_files = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "3"}
+    with settings(spark, few_files):
+        export_events(spark, str(log.parent), str(feed.source))
+    assert len(list(feed.source.glob("*.parquet"))) == 3
+    with settings(spark, {TASK_ROWS_SETTING: "1000"}):
+        feed.run(capture.stream_records, entity=JOB)
+        captured = RECORD_BUILDERS[JOB](read_events(spark, str(feed.source)))
+    assert captured.count() == 100
+    assert_same_table(capture.read_records(spark, feed.output, JOB), captured)
 
 
 def test_a_restart_keeps_the_baselines_of_the_alerts(spark, feed):
@@ -155,8 +187,8 @@ def test_a_late_event_joins_two_sessions(spark, feed):
     assert spans() == [(-1, 2 * gap, 4), (3 * gap + 1, 3 * gap + 1, 1)]
 
 
-def test_a_running_stream_counts_repeats_once_and_drops_what_is_too_late(spark, feed):
-    options = replace(feed.options, interval="100 milliseconds", max_delay=timedelta(days=1))
+def test_a_running_stream_counts_repeats_once_and_takes_what_is_late(spark, feed):
+    options = replace(feed.options, interval="100 milliseconds")
     events = run("r", *(completed(day * DAY_MS, 0) for day in (0, 30, 30, 1)))
     feed.source.mkdir()
     query = sessions.stream_activity_sessions(spark, str(feed.source), feed.output, options)
@@ -168,7 +200,8 @@ def test_a_running_stream_counts_repeats_once_and_drops_what_is_too_late(spark,
     finally:
         query.stop()
     found = sessions.read_activity_sessions(spark, feed.output).select("first_ms", "events")
-    assert sorted_rows(found) == [(NEW_YEAR_MS, 1), (NEW_YEAR_MS + 30 * DAY_MS, 2)]
+    by_day = {0: 1, 1: 1, 30: 2}
+    assert sorted_rows(found) == [(NEW_YEAR_MS + day * DAY_MS, n) for day, n in by_day.items()]
 
 
 def test_a_copied_log_counts_once_even_across_a_stop(spark, feed):
@@ -187,9 +220,7 @@ def test_a_copied_log_counts_once_even_across_a_stop(spark, feed):
     assert as_tuples(reports.read_job_status(spark, feed.output)) == [(at(0), None, 2, 20.0)]
 
 
-@pytest.mark.parametrize(("max_delay", "counted"), [(None, 2), (timedelta(days=1), 1)])
-def test_a_stage_record_is_too_late_only_on_request(spark, feed, max_delay, counted):
-    feed.options = replace(feed.options, max_delay=max_delay)
+def test_a_stage_record_is_never_too_late(spark, feed):
     for number, offset in enumerate([0, 30 * DAY_MS, 0]):
         record = {"spark_app_id": "a", "stage_id": 0, "stage_attempt": 0}
         file = feed.source / f"stages-{number}.jsonl"
@@ -197,5 +228,5 @@ def test_a_stage_record_is_too_late_only_on_request(spark, feed, max_delay, coun
         feed.run(reports.stream_stage_performance)
     windows = reports.read_stage_performance(spark, feed.output)
     assert sorted(as_tuples(windows.select("window_start", "execution_count")))[:4] == [
-        (at(-minutes * MINUTE_MS), counted) for minutes in (45, 30, 15, 0)
+        (at(-minutes * MINUTE_MS), 2) for minutes in (45, 30, 15, 0)
     ]
