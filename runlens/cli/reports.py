@@ -9,7 +9,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from runlens.functions.times import in_utc
-from runlens.learning import forecast, job_failure, log_templates, profiles, stage_run_time
+from runlens.learning import (
+    change_points,
+    forecast,
+    job_failure,
+    log_templates,
+    profiles,
+    stage_run_time,
+)
 from runlens.model import APPLICATION, ENTITIES, JOB, STAGE, Entity
 from runlens.operators import capture
 from runlens.reports import cost, integrity, recent, runs, sketches, timing, trends
@@ -80,6 +87,7 @@ REPORTS = {
         profiles.cluster_application_profiles,
         profiles.application_anomaly_scores,
         forecast.forecast_daily_usage,
+        change_points.run_time_change_points,
         log_templates.log_templates,
     )
 }

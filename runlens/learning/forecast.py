@@ -23,12 +23,12 @@ _WEEK = 7
 
 
 def forecast_daily_usage(
-    applications: DataFrame, train_until: datetime, days: int = _WEEK, history_days: int = 8 * _WEEK
+    applications: DataFrame, train_until: datetime, days: int = _WEEK
 ) -> DataFrame:
     """Forecast ``days`` days, from the UTC date of ``train_until`` on, beside the real hours.
 
-    Every name seen before that date gets a forecast. The model learns from the last
-    ``history_days`` before it, and from nothing later.
+    Every name seen before that date gets a forecast. The model learns from every day before it,
+    and from nothing later.
     """
     start, day = utc_date(instant(train_until)), F.col("day")
     daily = materialize(
@@ -42,14 +42,14 @@ def forecast_daily_usage(
             (wide_total(non_negative("total_executor_run_time")) / MS_PER_HOUR).alias("hours"),
         )
     )
-    fleet = _fleet_history(daily.where(day < 0), history_days)
-    recent_hours = total(F.when(day.between(-len(fleet), -1), F.col("hours")))
+    fleet = _fleet_history(daily.where(day < 0))
+    past_hours = total(F.when(day < 0, F.col("hours")))
     outcomes = F.collect_list(F.when(day >= 0, F.struct("day", "hours")))
     return (
         daily.groupBy("app_name")
         .agg(
             F.min("day").alias("first_seen"),
-            (recent_hours / len(fleet)).alias("usual_hours"),
+            (past_hours / len(fleet)).alias("usual_hours"),
             F.map_from_entries(outcomes).alias("actual"),
         )
         .where(F.col("first_seen") < 0)
@@ -67,9 +67,10 @@ def daily_factors(history: np.ndarray, days: int) -> list[float]:
     """Return how each of the next ``days`` is expected to compare with the mean of ``history``.
 
     The trend is held at its last value, not extended. Each effect is shrunk by the part of it
-    that noise alone would explain, so a history without a pattern gives factors of 1.
+    that noise alone would explain, so a history without a pattern gives factors of 1. So does one
+    with no more days than the model has parameters, in which noise cannot be measured.
     """
-    if len(history) < 2 * _WEEK or not history.any():
+    if len(history) <= _WEEK + 1 or not history.any():
         return [1.0] * days
     past = np.arange(-len(history), 0)
     weekday = past % _WEEK
@@ -93,10 +94,7 @@ def daily_factors(history: np.ndarray, days: int) -> list[float]:
     return factors.clip(min=0).tolist()
 
 
-def _fleet_history(training: DataFrame, history_days: int) -> np.ndarray:
-    """Return the fleet's runs on each of the last training days, oldest first."""
-    # All older days share one row, which only shows that the history goes back far enough.
-    age = F.least(-F.col("day"), F.lit(history_days + 1))
-    runs = dict(training.groupBy(age).agg(F.sum("runs")).collect())
-    oldest = min(max(runs, default=1), history_days)
-    return np.array([runs.get(days_ago, 0) for days_ago in range(oldest, 0, -1)])
+def _fleet_history(training: DataFrame) -> np.ndarray:
+    """Return the fleet's runs on each training day, oldest first. The calendar bounds its size."""
+    runs = dict(training.groupBy("day").agg(F.sum("runs")).collect())
+    return np.array([runs.get(day, 0) for day in range(min(runs, default=-1), 0)])

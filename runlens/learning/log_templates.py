@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runlens.functions.names import UNKNOWN
 from runlens.functions.numbers import total
 from runlens.model import FAILED, JOB
 from runlens.operators.frames import lookup
@@ -23,19 +24,23 @@ REPEATS = "<...>"
 
 _NUMBER = r"\b(?=[a-f]*+[0-9])[0-9a-f]{8,}+\b|[0-9]++(?:\.[0-9]++)?"
 _WORD_EDGE = r"(?<=\p{L})(?!\p{L})|(?<!\p{L})(?=\p{L})"
-_REPEATED_PHRASE = r"(.{8,80}?)\1++"
+_REPEATED_PHRASE = r"([ ,;].+?)\1++(?!\p{L})"
+_APP_ID = r'"(?:spark_)?app_id"\s*:\s*"([^"]+)"'
 
 
 def log_templates(log_lines: DataFrame, least_variety: int = 5) -> DataFrame:
     """Return each template with its reach, ranked by how strongly it goes with failed jobs.
 
-    The logs of a run share a folder. ``jobs`` and ``failed_jobs`` are those of the runs that
-    print the template, and ``lift`` is their failure rate over the fleet's. ``correlation`` is
-    between a job's failing and its run's printing the template. Counting jobs, not runs, keeps
-    a long run, which prints everything and fails somewhere, from making all templates suspect.
+    The logs of a run share a folder; where a folder's files name several applications, those
+    tell its runs apart.
+
+    ``jobs`` and ``failed_jobs`` are those of the runs that print the template, and ``lift`` is
+    their failure rate over the fleet's. ``correlation`` is between a job's failing and its run's
+    printing the template. Counting jobs, not runs, keeps a long run, which prints everything and
+    fails somewhere, from making all templates suspect.
     """
     scratch = Scratch(log_lines.sparkSession)
-    lines = log_lines.select(F.regexp_replace("file_name", r"/[^/]*\z", "").alias("run"), "line")
+    lines = lookup(log_lines, scratch.keep(_runs(log_lines)), ["file_name"]).select("run", "line")
     printed = scratch.keep(
         lines.where(~is_tagged() & (F.trim("line") != ""))
         .groupBy("run", F.regexp_replace("line", _NUMBER, NUMBER).alias("shape"))
@@ -64,6 +69,22 @@ def log_templates(log_lines: DataFrame, least_variety: int = 5) -> DataFrame:
     return rank_rows(per_template, "correlation", "template")
 
 
+def _runs(lines: DataFrame) -> DataFrame:
+    """Map each ``file_name`` to its ``run``."""
+    named = F.when(is_tagged(), F.regexp_extract("line", _APP_ID, 1))
+    files = (
+        lines.select("file_name", named.alias("app_id"))
+        .distinct()
+        .groupBy("file_name")
+        .agg(F.min(F.when(~F.col("app_id").isin("", UNKNOWN), F.col("app_id"))).alias("app_id"))
+        .withColumn("folder", F.regexp_extract("file_name", r"(?s)\A.*/", 0))
+    )
+    folders = files.groupBy("folder").agg((F.min("app_id") < F.max("app_id")).alias("is_shared"))
+    own = F.coalesce(F.concat("folder", "app_id"), "file_name")
+    run = F.when(F.col("is_shared"), own).otherwise(F.col("folder"))
+    return lookup(files, folders, ["folder"]).select("file_name", run.alias("run"))
+
+
 def _job_outcomes(lines: DataFrame) -> DataFrame:
     jobs = parse_metric_lines(lines, JOB).select("run", *JOB.key, "status").distinct()
     return jobs.groupBy("run").agg(

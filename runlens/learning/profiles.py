@@ -25,7 +25,7 @@ FEATURES = (
     "total_memory_spilled",
 )
 
-_KMEANS_SEEDS = (1, 2, 3)
+_KMEANS_SEED = 1
 
 # A direction with less variance than this is floating-point noise, not a dimension of the data.
 _LEAST_VARIANCE = 1e-12
@@ -47,11 +47,8 @@ def cluster_application_profiles(applications: DataFrame, profiles: int = 5) ->
     points = _feature_space(applications).points
     groups = points.select(*FEATURES).distinct().limit(profiles).count()
     centres = means = [[0.0] * len(FEATURES)]
-    # K-means can end with an empty group, in which case another start is tried.
-    for seed in _KMEANS_SEEDS if groups > 1 else ():
-        centres, means = _fit_profiles(points, groups, seed)
-        if len(centres) == groups:
-            break
+    if groups > 1:
+        centres, means = _fit_profiles(points, groups)
     assigned = _assign(points, centres)
     distance = _squared_distances(means)[F.col("profile")]
     return assigned.select("spark_app_id", "profile", distance.alias("squared_distance"))
@@ -100,14 +97,26 @@ def _feature_space(applications: DataFrame) -> _Space:
     return _Space(logs.withColumns(scaled), covariance * np.outer(scales, scales))
 
 
-def _fit_profiles(
-    points: DataFrame, profiles: int, seed: int
-) -> tuple[list[list[float]], list[list[float]]]:
-    """Return the centres that have members, in order, and the mean of each one's members."""
+def _fit_profiles(points: DataFrame, profiles: int) -> tuple[list[list[float]], list[list[float]]]:
+    """Return so many centres that all have members, in order, and the mean of each one's."""
     # One seeding step per group finds enough distinct centres even when most points coincide.
-    estimator = KMeans(k=profiles, initSteps=profiles, seed=seed, tol=0.01)
+    estimator = KMeans(k=profiles, initSteps=profiles, seed=_KMEANS_SEED, tol=0.01)
     model = estimator.fit(points.select(feature_vector(FEATURES)))
-    centres = sorted(centre.tolist() for centre in model.clusterCenters())
+    centres, means = _occupied(points, [centre.tolist() for centre in model.clusterCenters()])
+    # K-means can end with an empty group. It moves to the farthest point, which stays its member.
+    for _ in range(profiles):
+        if len(centres) == profiles:
+            break
+        remoteness = F.struct(F.array_min("distances"), F.array(*FEATURES).alias("point"))
+        farthest = _assign(points, centres).agg(F.max(remoteness)["point"]).first()[0]
+        centres, means = _occupied(points, [*centres, farthest])
+    return centres, means
+
+
+def _occupied(
+    points: DataFrame, centres: list[list[float]]
+) -> tuple[list[list[float]], list[list[float]]]:
+    centres = sorted(centres)
     mean = F.array(*(F.avg(name) for name in FEATURES))
     groups = sorted(_assign(points, centres).groupBy("profile").agg(mean).collect())
     return [centres[profile] for profile, _ in groups], [members for _, members in groups]

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runlens.learning import forecast, job_failure, profiles, stage_run_time
+from runlens.learning import change_points, forecast, job_failure, profiles, stage_run_time
 from runlens.learning.log_templates import log_templates
 from runlens.plans.workspace import DEFAULT_AS_OF
 from runlens.reports import sketches
@@ -46,6 +46,16 @@ def driver_log_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_templates(Archive(spark, data_dir).driver_log_lines)
 
 
+def verbose_log_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same ranking for the applications that log in more detail."""
+    return log_templates(Archive(spark, data_dir).verbose_log_lines)
+
+
+def run_time_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods of steady executor time of each application name, and the steps between them."""
+    return change_points.run_time_change_points(Archive(spark, data_dir).applications)
+
+
 def predict_job_failure(
     spark: SparkSession, data_dir: str, train_until: datetime = DEFAULT_TRAIN_UNTIL
 ) -> DataFrame:

@@ -49,6 +49,11 @@ class Archive:
         """The lines of the applications' output and error logs."""
         return self._read_lines("driver_log_lines", DRIVER_LOG_SCHEMA)
 
+    @property
+    def verbose_log_lines(self) -> DataFrame:
+        """The log lines of the applications that log in more detail."""
+        return self._read_lines("verbose_driver_log_lines", DRIVER_LOG_SCHEMA)
+
     @property
     def applications(self) -> DataFrame:
         """The stored application records."""

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from datetime import timedelta
+from itertools import combinations, pairwise
 from random import Random
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import functions as F
 
 from runlens.learning import profiles
+from runlens.learning.change_points import run_time_change_points
 from runlens.learning.forecast import daily_factors, forecast_daily_usage
 from runlens.learning.job_failure import predict_job_failure
 from runlens.learning.log_templates import log_templates
@@ -236,6 +239,84 @@ def test_forecasts_are_no_worse_than_each_mean(spark, realistic_dir):
     assert error**2 <= 1.05 * root_mean_square(days.usual - days.used) ** 2
 
 
+def test_a_forecast_learns_from_a_whole_year_despite_a_recent_busy_spell(spark):
+    def runs(name: str, days: range, hours: int) -> list[dict]:
+        usage = {"app_name": name, "total_executor_run_time": hours * 3_600_000}
+        return [
+            {"spark_app_id": f"{name} {hours} {day}", "end_time": SPLIT + timedelta(day), **usage}
+            for day in days
+        ]
+
+    rows = runs("daily", range(-365, 7), 1) + runs("daily", range(-40, -15), 5)
+    rows += runs("quarterly", range(-360, 7, 90), 10)
+    days = forecast_daily_usage(records(spark, APPLICATION, *rows), SPLIT).toArrow().to_pandas()
+    means = days.app_name.map({"daily": (365 + 125) / 365, "quarterly": 40 / 365})
+    assert np.allclose(days.forecast_hours, means, rtol=0.2)
+    error = root_mean_square(days.forecast_hours - days.actual_hours)
+    assert error**2 <= 1.05 * root_mean_square(means - days.actual_hours) ** 2
+
+
+def test_empty_profiles_are_filled_from_the_farthest_points(spark, monkeypatch):
+    remote = [np.full(len(profiles.FEATURES), 100.0 * place) for place in range(5)]
+    monkeypatch.setattr(KMeansModel, "clusterCenters", lambda _: remote)
+    rows = ({"spark_app_id": str(n), profiles.FEATURES[0]: 2**n} for n in range(8))
+    grouped = profiles.cluster_application_profiles(records(spark, APPLICATION, *rows))
+    assert {profile for _, profile, _ in as_tuples(grouped)} == set(range(5))
+
+
+def test_change_points_equal_the_best_of_all_cuts(spark):
+    dice, rows, expected = Random(5), [], []
+    for name in map(str, range(40)):
+        step, noise = dice.randrange(8), dice.choice([0, 1, 30])
+        days = [
+            [(100 if day < step else 700) + dice.randint(0, noise) for _ in range(size)]
+            for day, size in enumerate(dice.choices([1, 2, 4], k=dice.randint(1, 8)))
+        ]
+        rows += [
+            {"app_name": name, "end_time": SPLIT + timedelta(day), "total_executor_run_time": time}
+            for day, times in enumerate(days)
+            for time in times
+        ]
+        logs, options = np.log(sum(days, [])), []
+        for inner in (c for n in range(len(days)) for c in combinations(range(1, len(days)), n)):
+            parts = [np.log(sum(days[a:b], [])) for a, b in pairwise([0, *inner, len(days)])]
+            if not inner or min(map(len, parts)) >= 3:
+                penalty = 2 * logs.var() * np.log(len(logs))
+                options.append((sum(x.var() * len(x) + penalty for x in parts), inner, parts))
+        least = min(cost for cost, _, _ in options)
+        _, inner, parts = next(option for option in options if option[0] <= least + 1e-9)
+        expected += [
+            (name, SPLIT.date() + timedelta(first), len(x), pytest.approx(np.exp(x.mean())))
+            for first, x in zip([0, *inner], parts)
+        ]
+    rows = [{**row, "spark_app_id": str(n), "success_flag": True} for n, row in enumerate(rows)]
+    found = run_time_change_points(records(spark, APPLICATION, *rows))
+    assert sorted(as_tuples(found.drop("last_date", "change_ratio"))) == sorted(expected)
+    assert found.where("change_ratio BETWEEN 5 AND 8").count() > 5
+
+
+def test_logs_in_one_folder_are_told_apart_and_long_list_items_fold(spark):
+    # These log lines are made up for the test.
+    lines, item = [], f" the {'very' * 30} long item;"
+    for run in range(20):
+        status = "FAILED" if run < 5 else "SUCCEEDED"
+        record = f'{{"spark_app_id":"app-{run}","spark_job_id":0,"status":"{status}"}}'
+        texts = [f"[SPARK_METRICS][JOB] {record}", f"items:{item * (run + 2)}"]
+        texts += ["worker lost"] * (run < 5)
+        lines += [(f"logs/{run}.log", n, text) for n, text in enumerate(texts)]
+    ranked = log_templates(frame(spark, lines, DRIVER_LOG_SCHEMA)).orderBy("position").collect()
+    assert [row.runs for row in ranked] == [5, 20]
+    assert (ranked[0].template, ranked[0].correlation) == ("worker lost", pytest.approx(1))
+
+
+def test_templates_cover_the_verbose_logs_and_some_go_with_failure(spark, sample_dir):
+    ranked = estimates.verbose_log_templates(spark, sample_dir).orderBy("position").collect()
+    lines = TAGGED_LINES.replace("driver_log_lines", "verbose_driver_log_lines")
+    sql = f"SELECT count(*) FROM {lines} WHERE tag = '' AND trim(line) <> ''"
+    assert [(sum(row.lines for row in ranked),)] == as_tuples(run_sql(sql, sample_dir))
+    assert ranked[0].lift > 1
+
+
 def test_daily_factors_find_quiet_weekends_but_no_pattern_in_noise():
     week = np.array([10, 10, 10, 10, 10, 3, 3])
     noise = np.random.default_rng(0).normal(0, 0.3, 56)
