@@ -10,7 +10,8 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from runlens.cli.reports import REPORTS, open_warehouse, run_report
-from runlens.jobs import backfill, capture, load, maintenance
+from runlens.functions.numbers import BYTES_PER_MB
+from runlens.jobs import backfill, capture, load, maintenance, upkeep
 from runlens.jobs.daily_usage import DailyStageUsage, read_daily_usage
 from runlens.model import ENTITIES, STAGE
 from runlens.reports.recent import table_counts
@@ -115,7 +116,9 @@ def _load_logs(spark: SparkSession, options: Namespace) -> None:
 def _load_incremental(spark: SparkSession, options: Namespace) -> None:
     """Load only the files that have landed since the last run."""
     warehouse = open_warehouse(spark, options)
-    load_incremental(warehouse, options.landing, _stream_options(options)).awaitTermination()
+    load_incremental(
+        warehouse, options.landing, _stream_options(options), archive=options.retire_to
+    ).awaitTermination()
     table_counts(warehouse.read_all()).show()
 
 
@@ -125,6 +128,30 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
     table_counts(maintenance.compact_tables(tables, options.output, options.file_rows)).show()
 
 
+def _compact_live(spark: SparkSession, options: Namespace) -> None:
+    """Compact the metric tables under their own names."""
+    warehouse = open_warehouse(spark, options)
+    _print_replaced(upkeep.compact_live_tables(warehouse, options.file_mb * BYTES_PER_MB))
+
+
+def _maintain(spark: SparkSession, options: Namespace) -> None:
+    """Load and retire the files of a landing folder, then compact the tables in place."""
+    warehouse, file_bytes = open_warehouse(spark, options), options.file_mb * BYTES_PER_MB
+    _print_replaced(upkeep.maintain_tables(warehouse, options.landing, file_bytes))
+
+
+def _expire(spark: SparkSession, options: Namespace) -> None:
+    """Move applications past the retention period, with their jobs and stages, to an archive."""
+    live, retention = open_warehouse(spark, options), timedelta(days=options.retention_days)
+    archive = Warehouse(spark, options.archive_namespace, options.archive_location)
+    _print_replaced(upkeep.expire_history(live, archive, retention, options.as_of))
+
+
+def _print_replaced(folders: Sequence[str]) -> None:
+    for folder in folders:
+        print(f"no longer used: {folder}")
+
+
 def _deduplicate(spark: SparkSession, options: Namespace) -> None:
     """Copy the metric tables with one row per key, and count the keys that were repaired."""
     tables = open_warehouse(spark, options).read_all()
@@ -171,8 +198,7 @@ def _append(warehouse: Warehouse, options: Namespace) -> load.Append | None:
 
 
 def _stream_options(options: Namespace) -> StreamOptions:
-    delay = None if options.max_delay_hours is None else timedelta(hours=options.max_delay_hours)
-    return StreamOptions(options.checkpoint, options.interval, options.max_files, delay)
+    return StreamOptions(options.checkpoint, options.interval, options.max_files)
 
 
 def _table_arguments(required: bool) -> ArgumentParser:
@@ -188,7 +214,6 @@ def _stream_arguments() -> ArgumentParser:
     parser.add_argument("--checkpoint", required=True, help="folder for progress and state")
     parser.add_argument("--interval", help='keep running, with a batch every "30 seconds" or so')
     parser.add_argument("--max-files", type=int, help="most files in one batch")
-    parser.add_argument("--max-delay-hours", type=float, help="forget state that is this old")
     return parser
 
 
@@ -234,7 +259,17 @@ def _parser() -> ArgumentParser:
     add("export-events", _export_events, "event_logs output")
     add("load", _load, "landing", tables, summary)
     add("load-logs", _load_logs, "logs", tables, summary)
-    add("load-incremental", _load_incremental, "landing", tables, streams)
+    periodic = add("load-incremental", _load_incremental, "landing", tables, streams)
+    periodic.add_argument("--retire-to", help="folder to move loaded files to")
+    sized = ArgumentParser(add_help=False)
+    sized.add_argument("--file-mb", type=int, default=upkeep.DEFAULT_FILE_BYTES // BYTES_PER_MB)
+    add("maintain", _maintain, "landing", tables, sized)
+    add("compact-live", _compact_live, "", tables, sized)
+    expire = add("expire", _expire, "", tables)
+    expire.add_argument("--archive-namespace", required=True, help="namespace of the old rows")
+    expire.add_argument("--archive-location", help="folder of its tables, if they are external")
+    expire.add_argument("--retention-days", type=float, required=True)
+    expire.add_argument("--as-of", type=datetime.fromisoformat, help="ISO time; default: now")
     compact = add("compact", _compact, "output", tables)
     compact.add_argument("--file-rows", type=int, default=maintenance.DEFAULT_FILE_ROWS)
     add("deduplicate", _deduplicate, "output", tables)

@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.jobs import maintenance
+from runlens.functions.numbers import narrow, total, widen
+from runlens.functions.times import instant, utc_date
+from runlens.jobs import maintenance, upkeep
 from runlens.jobs.daily_usage import DailyStageUsage
-from runlens.model import APPLICATION, STAGE
+from runlens.model import APPLICATION, ENTITIES, STAGE, Entity
 from runlens.operators import records
-from runlens.operators.frames import stack
-from runlens.plans.workspace import Workspace
+from runlens.operators.frames import no_rows, stack
+from runlens.plans.workspace import DEFAULT_AS_OF, Workspace
 from runlens.reports import integrity
 from runlens.scratch import materialize
+from runlens.sources import landing
 from runlens.sources.archive import Archive
+from runlens.sources.replay import replay_landed_files
+
+_UPKEEP_SCHEMA = """
+    load_date date, entity string, pending_files bigint, retired_files bigint, retired_lines bigint,
+    row_count bigint, recent_rows bigint, total_ms bigint, data_files bigint"""
 
 
 def create_metric_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +37,62 @@ def compact_metric_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.compact_tables(tables, Workspace(spark).output)[STAGE]
 
 
+def maintain_live_tables(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The landing folder and the live tables after each day's load and compaction."""
+    archive = Archive(spark, data_dir)
+    place = Workspace(spark).with_tables(archive.tables)
+    is_recent = F.col("created_at") > instant(as_of - timedelta(hours=1))
+
+    def status(day: str, entity: Entity) -> DataFrame:
+        table = place.warehouse.read(entity)
+        pending = landing.pending_files(spark, place.source, entity)
+        retired = landing.retired_files(spark, place.source, entity)
+        return stack([table, landing.read_files(spark, retired).select("line")]).agg(
+            F.lit(day).cast("date").alias("load_date"),
+            F.lit(entity.name).alias("entity"),
+            F.lit(len(pending)).alias("pending_files"),
+            F.lit(len(retired)).alias("retired_files"),
+            F.count("line").alias("retired_lines"),
+            F.count_if(F.isnull("line")).alias("row_count"),
+            F.count_if(is_recent).alias("recent_rows"),
+            narrow(total(widen(entity.elapsed_column))).alias("total_ms"),
+            F.lit(len(table.inputFiles())).alias("data_files"),
+        )
+
+    days = [no_rows(spark, _UPKEEP_SCHEMA)]
+    for day in replay_landed_files(archive.landings, place.source):
+        upkeep.maintain_tables(place.warehouse, place.source)
+        days.append(materialize(stack(status(day, entity) for entity in ENTITIES)))
+    return stack(days)
+
+
+def expire_metric_history(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    retention: timedelta = timedelta(days=14),
+) -> DataFrame:
+    """The rows of each day that are live and archived once old applications have been moved."""
+    live = Workspace(spark).with_tables(Archive(spark, data_dir).tables).warehouse
+    homes = {"live": live, "archived": Workspace(spark).warehouse}
+    upkeep.expire_history(*homes.values(), retention, as_of)
+    rows = stack(
+        warehouse.read(entity).select(
+            F.lit(entity.name).alias("entity"),
+            utc_date("created_at").alias("created_date"),
+            F.coalesce(widen(entity.elapsed_column), F.lit(0)).alias(home),
+        )
+        for home, warehouse in homes.items()
+        for entity in ENTITIES
+    )
+    return rows.groupBy("entity", "created_date").agg(
+        *(F.count(home).alias(f"{home}_rows") for home in homes),
+        *(narrow(total(home)).alias(f"{home}_ms") for home in homes),
+    )
+
+
 def deduplicate_metric_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that were repaired when the tables were rewritten with one row per key."""
     return maintenance.deduplicate_tables(Archive(spark, data_dir).tables, Workspace(spark).output)

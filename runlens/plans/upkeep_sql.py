@@ -188,3 +188,21 @@ UNFINISHED_LOGGED_APPLICATIONS = f"""
         coalesce(stages, 0) AS completed_stages,
         greatest(last_job_at, last_stage_at) AS last_record_at
     FROM starts LEFT JOIN jobs USING (app_id) LEFT JOIN stages USING (app_id)"""
+
+_DATED_ROWS = union(
+    ENTITIES,
+    lambda entity: f"""
+        SELECT '{entity.name}' AS entity, spark_app_id, created_at, {entity.elapsed_column} AS ms
+        FROM {entity.table}""",
+)
+
+LIVE_AND_ARCHIVED_ROWS = f"""
+    WITH judged AS (
+        SELECT *, coalesce(
+            if(spark_app_id IS NULL, created_at, max(created_at) OVER (PARTITION BY spark_app_id))
+                <= TIMESTAMPTZ '2024-01-17 00:00:00+00', false) AS expired
+        FROM ({_DATED_ROWS}))
+    SELECT entity, {utc_date("created_at")} AS created_date,
+        count(*) FILTER (NOT expired) AS live_rows, count(*) FILTER (expired) AS archived_rows,
+        {total("if(expired, 0, ms)")} AS live_ms, {total("if(expired, ms, 0)")} AS archived_ms
+    FROM judged GROUP BY ALL"""

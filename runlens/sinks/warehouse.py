@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,7 @@ from runlens.operators.frames import absent_from, stack
 from runlens.operators.keys import new_records
 from runlens.scratch import Scratch
 from runlens.session import write_settings
+from runlens.sinks.generations import Generations
 
 QUARANTINE_TABLE = "metric_quarantine"
 _QUARANTINE_COMMENT = "Input that was set aside so that the rest could load"
@@ -69,8 +70,30 @@ class Warehouse:
         return self._read(QUARANTINE_TABLE)
 
     def append(self, entity: Entity, records: DataFrame) -> None:
-        """Append records as they are, whatever their keys."""
-        self._append(entity.table, records.select(*entity.columns))
+        """Append records as they are, whatever their keys, in files that time filters can skip."""
+        # The hash lets one time, such as null, spread over several ranges.
+        ranges = records.select(*entity.columns).repartitionByRange(
+            "created_at", F.xxhash64(*entity.key)
+        )
+        self._append(entity.table, ranges.sortWithinPartitions("created_at"))
+
+    def rewrite(self, entity: Entity, write: Callable[[str], object]) -> list[str]:
+        """Let ``write`` fill a new Parquet folder, and make that the table once it has returned.
+
+        Until then the table is untouched. Returns the replaced folders that remain: those of
+        earlier processes, which are for a retention rule to remove.
+        """
+        if self.table_format != "parquet":
+            raise ValueError("only Parquet tables can be rewritten")
+        generations = self._generations(entity.table)
+        write(folder := generations.propose())
+        generations.adopt(folder)
+        self._point_at(entity.table, folder)
+        return generations.free_replaced()
+
+    def size(self, entity: Entity) -> int:
+        """Return the bytes of a table's current files."""
+        return filesystem.size(self.spark, self._generations(entity.table).adopted()[-1])
 
     def insert_new(self, entity: Entity, records: DataFrame) -> None:
         """Append one record for each key that the table lacks."""
@@ -82,7 +105,8 @@ class Warehouse:
             errors = scratch.keep(errors)
             if not errors.isEmpty():
                 missing = absent_from(errors, self.read_quarantine(), _QUARANTINE_KEY)
-                self._append(QUARANTINE_TABLE, missing)
+                # Rebalancing sizes the files by their bytes, however many tasks gave the rows.
+                self._append(QUARANTINE_TABLE, missing.hint("rebalance"))
 
     def describe(self) -> DataFrame:
         """List each column as the catalog has it, with its table's row count and its nulls."""
@@ -104,6 +128,17 @@ class Warehouse:
             f"USING {_identifier(self.table_format, quoted=False)} {self._location_clause(table)} "
             f"COMMENT {_text(comment)} TBLPROPERTIES ({pairs})"
         )
+        *earlier, current = self._generations(table).adopted()
+        if earlier:
+            self._point_at(table, current)
+
+    def _generations(self, table: str) -> Generations:
+        catalog = self.spark.catalog
+        parent = self.location or catalog.getDatabase(_identifier(self.namespace)).locationUri
+        return Generations(self.spark, filesystem.qualify(self.spark, parent), table)
+
+    def _point_at(self, table: str, folder: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self._name(table)} SET LOCATION {_text(folder)}")
 
     def _location_clause(self, *table: str) -> str:
         """Make the folder of the namespace or of a table, and return the clause that names it."""
@@ -122,9 +157,8 @@ class Warehouse:
         return self.spark.table(self._name(table))
 
     def _append(self, table: str, rows: DataFrame) -> None:
-        # Rebalancing sizes the files by their bytes, however many tasks produced the rows.
         with write_settings(rows.sparkSession):
-            rows.hint("rebalance").write.insertInto(self._name(table))
+            rows.write.insertInto(self._name(table))
 
 
 def quarantine_rows(

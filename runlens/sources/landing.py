@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from runlens.filesystem import FileInfo
 from runlens.model import Entity
 from runlens.operators.frames import no_rows
 from runlens.operators.records import normalize
+from runlens.session import concurrently
 from runlens.sources.text import LINE_SCHEMA, read_lines, stream_lines
 
 
@@ -31,10 +33,22 @@ def read_files(spark: SparkSession, files: Sequence[FileInfo]) -> DataFrame:
     return read_lines(spark, [filesystem.escape_glob(file.path) for file in files])
 
 
-def follow(spark: SparkSession, folder: str, pattern: str, max_files: int | None) -> DataFrame:
-    """Follow the lines of the files that match ``pattern``, even before the first has landed."""
+def follow(
+    spark: SparkSession,
+    folder: str,
+    pattern: str,
+    max_files: int | None,
+    archive: str | None = None,
+) -> DataFrame:
+    """Follow the lines of the files that match ``pattern``, even before the first has landed.
+
+    Given an ``archive`` folder, Spark moves a batch's files there once a later batch begins.
+    """
     filesystem.make_folder(spark, folder)
-    return stream_lines(spark, filesystem.escape_glob(folder), max_files, pathGlobFilter=pattern)
+    options = {"pathGlobFilter": pattern}
+    if archive:
+        options |= {"cleanSource": "archive", "sourceArchiveDir": archive}
+    return stream_lines(spark, filesystem.escape_glob(folder), max_files, **options)
 
 
 def scan_metrics_jsonl(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
@@ -55,8 +69,17 @@ def retire(spark: SparkSession, folder: str, entity: Entity, loaded: Sequence[Fi
     A file that has changed since it was listed keeps its name, and the next load takes the
     lines that were appended to it.
     """
-    for file in sorted(set(loaded) & set(pending_files(spark, folder, entity))):
+
+    def rename(file: FileInfo) -> None:
         stamp = int(time.time())
         while filesystem.exists(spark, f"{file.path}.{stamp}.loaded"):
             stamp += 1
         filesystem.rename(spark, file.path, f"{file.path}.{stamp}.loaded")
+
+    unchanged = set(loaded) & set(pending_files(spark, folder, entity))
+    concurrently(spark, [partial(rename, file) for file in unchanged])
+
+
+def retired_files(spark: SparkSession, folder: str, entity: Entity) -> list[FileInfo]:
+    """List an entity's files that have been loaded and retired."""
+    return filesystem.list_files(spark, folder, f"{entity.landing_pattern}.*.loaded")

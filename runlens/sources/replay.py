@@ -9,15 +9,17 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens import filesystem
+from runlens.functions.times import utc_date
 from runlens.model import Entity
 from runlens.operators.frames import stack
 from runlens.scratch import Scratch
-from runlens.session import settings
+from runlens.session import concurrently, settings
 
 
 def at_once() -> Column:
@@ -59,6 +61,34 @@ def replay_landing(
     return _deliver(lines, folder, F.col("delivery"), "jsonl")
 
 
+def replay_landed_files(landed: Mapping[Entity, DataFrame], folder: str) -> Iterator[str]:
+    """Deliver the lines of each UTC date in the files they came in, and yield that date.
+
+    A name that the loader would not take as it is gets the entity's prefix and suffix.
+    """
+    spark = next(iter(landed.values())).sparkSession
+
+    def placed(entity: Entity) -> DataFrame:
+        name = F.col("file_name")
+        other = F.format_string(f"{entity.plural}-%s.jsonl", F.sha1(name))
+        file = F.when(name.rlike(rf"\A{entity.plural}[\w.-]*\.jsonl\z"), name).otherwise(other)
+        day = utc_date("landed_at").alias("day")
+        return landed[entity].select(day, file.alias("file"), "line_no", "line")
+
+    filesystem.make_folder(spark, folder)
+    with Scratch(spark) as scratch:
+        staged, days = scratch.path("staged"), defaultdict(list)
+        lines = stack(map(placed, landed)).repartition("day", "file")
+        ordered = lines.sortWithinPartitions("day", "file", "line_no").drop("line_no")
+        ordered.write.partitionBy("day", "file").text(staged)
+        for file in filesystem.list_files(spark, staged, "day=*/file=*/part-*"):
+            day, name = re.findall(r"/day=([^/]+)/file=([^/]+)/", file.path)[-1]
+            days[day].append(partial(filesystem.rename, spark, file.path, f"{folder}/{name}"))
+        for day in sorted(days):
+            concurrently(spark, days[day])
+            yield day
+
+
 def _deliver(rows: DataFrame, folder: str, delivery: Column, extension: str) -> Iterator[str]:
     """Write all files in one Spark job, then move them in by the order of their labels."""
     spark = rows.sparkSession

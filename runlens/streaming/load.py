@@ -26,12 +26,17 @@ _JOURNAL_SCHEMA = """
 
 
 def load_incremental(
-    warehouse: Warehouse, folder: str, options: StreamOptions, load_date: date | None = None
+    warehouse: Warehouse,
+    folder: str,
+    options: StreamOptions,
+    load_date: date | None = None,
+    archive: str | None = None,
 ) -> StreamingQuery:
     """Load the new files of a landing folder, and note each inserted key in a journal.
 
     The checkpoint remembers files by name, so each needs a name of its own and must be complete
     when it lands. ``load_date`` is what the journal notes, by default the current UTC date.
+    With an ``archive``, loaded files move there, which keeps the landing folder quick to list.
     """
 
     def load(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
@@ -47,7 +52,7 @@ def load_incremental(
         lines = {each: mark_places(batch.where(name.startswith(each.plural))) for each in ENTITIES}
         load_landed_lines(tables, lines, scratch, append)
 
-    stream = landing.follow(warehouse.spark, folder, "*.jsonl", options.max_files)
+    stream = landing.follow(warehouse.spark, folder, "*.jsonl", options.max_files, archive)
     return start_batches(stream, load, options)
 
 

@@ -15,7 +15,8 @@ from runlens.jobs import maintenance
 from runlens.model import ENTITIES, JOB, STAGE
 from runlens.operators.keys import has_key, merge_records
 from runlens.plans.upkeep import create_metric_tables
-from runlens.scratch import Scratch, shared_folder
+from runlens.scratch import Scratch, materialize, scratch_scope, shared_folder
+from runlens.session import concurrently, settings
 from runlens.sinks.upsert import UpsertTable
 from runlens.sinks.warehouse import Warehouse
 from runlens.sources.archive import Archive
@@ -76,6 +77,19 @@ def test_what_a_killed_writer_left_behind_is_not_published(spark, warehouse):
     assert warehouse.read(JOB).count() == 1
 
 
+def test_appended_files_can_be_skipped_by_time_and_a_hot_time_still_spreads(spark, warehouse):
+    times = [None] * 1500 + [at(n * 7919 % 3000) for n in range(3000)]
+    rows = ({**A_JOB, "spark_job_id": n, "created_at": time} for n, time in enumerate(times))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        warehouse.insert_new(JOB, records(spark, JOB, *rows))
+    files = Path(warehouse.location, JOB.table).glob("*.parquet")
+    column = JOB.columns.index("created_at")
+    bounds = [pq.read_metadata(file).row_group(0).column(column).statistics for file in files]
+    assert len(bounds) == 8
+    assert sum(each.has_min_max and each.max > at(2900) for each in bounds) == 1
+    assert sum(each.null_count > 0 for each in bounds) >= 2
+
+
 def test_merging_twice_equals_merging_once(spark, odd_dir):
     stages = Archive(spark, odd_dir).stages
     once = merge_records(stages, stages.where(F.col("stage_attempt") == 0), STAGE)
@@ -153,6 +167,16 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert lasting.count() == 3
 
 
+def test_a_scope_frees_the_scratch_tables_made_within_it(spark):
+    with scratch_scope():
+        made = [materialize(spark.range(3))]
+        made += concurrently(spark, [lambda: materialize(spark.range(3))])
+        files = [Path(table.inputFiles()[0].removeprefix("file:")) for table in made]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert materialize(spark.range(3)).count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
