@@ -165,7 +165,7 @@ def task_sizing(applications: DataFrame, stages: DataFrame) -> DataFrame:
     ``bucket_mb`` is the bytes that an average task reads, in megabytes, lowered to a power of
     two. It is 0 for tasks that read less than one.
     """
-    read = or_zero("input_bytes") + or_zero("shuffle_read_bytes")
+    read = widen(or_zero("input_bytes")) + or_zero("shuffle_read_bytes")
     megabytes = quotient(read, F.col("num_tasks").cast("bigint") * BYTES_PER_MB)
     bucket = F.when(megabytes > 0, F.pow(2, highest_bit(megabytes))).otherwise(0).cast("bigint")
     per_application = (

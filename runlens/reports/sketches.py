@@ -13,6 +13,10 @@ from runlens.scratch import materialize
 # 2**14 HyperLogLog buckets give a standard error of 0.8 percent.
 _HLL_BITS = 14
 
+# A quantile sketch misplaces a rank by about this much of the rows, over its size, at worst.
+_KLL_ERROR = 3
+_GREATEST_KLL_SIZE = 65_535
+
 # A frequent-items sketch miscounts by at most this many times the rows, over the items tracked.
 _FREQUENT_ITEMS_ERROR = 3.5
 _MERGE_GROUPS = 256
@@ -21,9 +25,10 @@ _MERGE_GROUPS = 256
 def approx_stage_percentiles(stages: DataFrame, rank_error: float = 0.0001) -> DataFrame:
     """Estimate each stage name's median and tail run times. Each is a value that occurred."""
     percents = (50, 95, 99)
-    estimates = F.percentile_approx(
-        "executor_run_time", [percent / 100 for percent in percents], math.ceil(1 / rank_error)
-    )
+    # This sketch holds the integers themselves, where percentile_approx rounds them to doubles.
+    size = min(math.ceil(_KLL_ERROR / rank_error), _GREATEST_KLL_SIZE)
+    sketch = F.kll_sketch_agg_bigint("executor_run_time", size)
+    estimates = F.kll_sketch_get_quantile_bigint(sketch, F.lit([p / 100 for p in percents]))
     return (
         stages.dropna(subset=["executor_run_time"])
         .groupBy("stage_name")

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlens.functions.numbers import or_zero, total
+from runlens.functions.numbers import or_zero, total, widen
 from runlens.functions.times import utc_week
 from runlens.model import APPLICATION, STAGE
 from runlens.operators.app_names import with_app_name
@@ -158,7 +158,7 @@ def stage_scaling_fit(stages: DataFrame) -> DataFrame:
     An ``exponent`` above 1 marks code that scales worse than linearly.
     """
     run_time = F.col("executor_run_time")
-    volume = or_zero("input_bytes") + or_zero("shuffle_read_bytes")
+    volume = widen(or_zero("input_bytes")) + or_zero("shuffle_read_bytes")
     line = F.log(run_time), F.log(volume)
     varies = F.min(run_time) < F.max(run_time)
     return (
