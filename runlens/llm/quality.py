@@ -148,10 +148,10 @@ def text_signals(text: Column) -> Column:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words),
             "n_lines": F.size(lines),
-            "n_ended_lines": _matches(text, r"""[.!?…。！？"'”»)][ \t\r]*+(?![^\n])"""),
-            "n_sentences": _matches(text, r"[.!?](?<=\p{L}.)(?!\S)|[。！？]"),
+            "n_ended_lines": F.size(F.filter(lines, _ends_a_sentence)),
+            "n_sentences": _matches(text, r"[.!?](?<=\p{L}.)(?!\S)") + _matches(marks, "[。！？]"),
             "n_stop_words": F.size(F.filter(words, lambda word: word.isin(STOP_WORDS))),
-            "n_letterless_words": _matches(text, r"(?<!\S)[^\s\p{L}]++(?!\S)"),
+            "n_letterless_words": F.size(F.filter(words, _has_no_letter)),
             "n_punctuation_runs": _matches(text, r"[!?#*$%&|<>=~^_]{2,}"),
             "n_letters": word_chars - _matches(marks, r"\P{L}"),
             "n_capitals": _matches(marks, r"\p{Lu}"),
@@ -237,6 +237,15 @@ def _repeated_words(words: Column) -> Column:
     return let(F.transform(starts, window), count)
 
 
+def _ends_a_sentence(line: Column) -> Column:
+    return F.right(F.rtrim(line), F.lit(2)).rlike(r"""[.!?…。！？"'”»)]\r?\z""")
+
+
+def _has_no_letter(word: Column) -> Column:
+    """Spare the many words that begin with a small ASCII letter the regular expression."""
+    return ((word < "a") | (word >= "{")) & ~word.rlike(r"\p{L}")
+
+
 def _matches(text: Column, pattern: str) -> Column:
     return F.size(F.regexp_extract_all(text, F.lit(pattern), 0))
 
