@@ -17,7 +17,6 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +32,11 @@ from runlens.llm.word_cache import WordCache
 
 SPACE_MARK = "\u2581"
 
-_MARKED_WORD = re.compile(f"{SPACE_MARK}+[^{SPACE_MARK}]*|[^{SPACE_MARK}]+")
-_CHUNK_BYTES = 1 << 22
-_REMEMBERED_STEPS = 1 << 18
+# In memory the mark is written as a plain space, which keeps most words at a byte per character.
+_MARKED_WORD = re.compile(" +[^ ]*|[^ ]+")
+_CHUNK_BYTES = 1 << 21
+_REMEMBERED_WORDS = 300_000
+_REMEMBERED_STEPS = 300_000
 _UNKNOWN_PENALTY = 10.0
 _UNKNOWN_SURFACE = " \u2047 "
 
@@ -60,7 +61,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
 
     def encode(rows: Iterator[tuple[int, bytes]]) -> Iterator[tuple]:
         model = PieceModel(model_file.value)
-        cache = WordCache(model.encode_sorted)
+        cache = WordCache(model.encode_sorted, _REMEMBERED_WORDS)
         for chunk in row_chunks(rows, _CHUNK_BYTES):
             texts = [text.decode(errors="replace") for _, text in chunk]
             packed = cache.encode([model.marked_words(text) for text in texts])
@@ -98,7 +99,8 @@ class PieceModel:
     def __init__(self, model_file: bytes) -> None:
         self._library = library = SentencePieceProcessor(model_proto=model_file)
         every = list(range(library.get_piece_size()))
-        pieces, scores = library.id_to_piece(every), library.get_score(every)
+        pieces = [piece.replace(SPACE_MARK, " ") for piece in library.id_to_piece(every)]
+        scores = library.get_score(every)
         is_byte, is_control = library.is_byte(every), library.is_control(every)
         self._unknown = library.unk_id()
         plain = [n for n in every if not (is_byte[n] or is_control[n] or n == self._unknown)]
@@ -111,20 +113,20 @@ class PieceModel:
         self._surfaces = np.full(len(pieces), b"", object)
         self._surfaces[self._unknown] = _UNKNOWN_SURFACE.encode()
         for number in plain:
-            self._surfaces[number] = pieces[number].replace(SPACE_MARK, " ").encode()
+            self._surfaces[number] = pieces[number].encode()
         for byte, number in self._byte_ids.items():
             self._surfaces[number] = bytes([byte])
-        self._marked = {n for n in plain if pieces[n].startswith(SPACE_MARK)}
+        self._marked = {n for n in plain if pieces[n].startswith(" ")}
 
         sections = dict(_fields(model_file))
         self._is_bpe = dict(_fields(sections.get(_TRAINER, b""))).get(_MODEL_TYPE) == _BPE
         options = dict(_fields(sections.get(_NORMALIZER, b"")))
         self._drops_first_mark = options.get(_ADDS_PREFIX, 1) or options.get(_TRIMS_SPACES, 1)
-        self._stays_apart = lru_cache(_REMEMBERED_STEPS)(self._merges_back)
+        self._open_steps: dict[str, bool] = {}
 
     def marked_words(self, text: str) -> list[str]:
         """Normalize a text, and cut it before each run of space marks."""
-        return _MARKED_WORD.findall(self._library.normalize(text))
+        return _MARKED_WORD.findall(self._library.normalize(text).replace(SPACE_MARK, " "))
 
     def encode_sorted(self, words: Sequence[str]) -> Iterator[bytes]:
         """Yield the ids of each word as little-endian 32-bit integers. Sorted words share most."""
@@ -169,7 +171,12 @@ class PieceModel:
             if score is None:
                 continue
             if self._is_bpe:
-                if self._stays_apart(last[start], piece):
+                step = f"{last[start]}{SPACE_MARK}{piece}"
+                if (is_open := self._open_steps.get(step)) is None:
+                    if len(self._open_steps) == _REMEMBERED_STEPS:
+                        self._open_steps.clear()
+                    is_open = self._open_steps[step] = self._merges_back(last[start], piece)
+                if is_open:
                     return forward[start] + score, piece
             elif forward[start] + score > best[0]:
                 best = forward[start] + score, piece
@@ -204,7 +211,7 @@ def _shared_model(spark: SparkSession, path: str) -> Broadcast:
             piece = dict(_fields(section))
             if piece.get(_PIECE_TYPE) in (_USER_DEFINED, _UNUSED):
                 raise ValueError("models with user-defined or unused pieces are not supported")
-            if not _MARKED_WORD.fullmatch(piece[1].decode()):
+            if not _MARKED_WORD.fullmatch(piece[1].decode().replace(SPACE_MARK, " ")):
                 raise ValueError("models with pieces that reach across words are not supported")
     return spark.sparkContext.broadcast(model_file)
 

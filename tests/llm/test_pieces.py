@@ -84,7 +84,7 @@ def test_a_unigram_model_gets_its_best_path():
 
 
 def test_each_node_of_the_trie_is_scored_once(model, monkeypatch):
-    words, visited, step = ["▁inter", "▁internal", "▁internet", "▁into"], [], model._best_step
+    words, visited, step = model.marked_words("inter internal internet into"), [], model._best_step
 
     def watched(word: str, end: int, *path: list) -> tuple:
         visited.append(word[:end])
