@@ -13,20 +13,32 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+_INPUT_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_INPUT_BATCH_BYTES = 1 << 20
 _ROWS_READ_AT_ONCE = 256
-_OUTPUT_BATCH_SIZE = 1 << 20
+_OUTPUT_BATCH_SIZE = 1 << 18
 _ROW_OVERHEAD = 256
 
 
 def map_rows(
     rows: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
-    """Stream each task's rows, as tuples, through the generator ``step``, by way of Arrow."""
+    """Stream each task's rows, as tuples, through the generator ``step``, by way of Arrow.
+
+    Spark's default batches of long texts take tens of megabytes, several times over and outside
+    the heap. So unless the session has a batch size of its own, it is given a small one.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(_INPUT_BATCH_SETTING, None) is None:
+        conf.set(_INPUT_BATCH_SETTING, _INPUT_BATCH_BYTES)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(step(_tuples(batches)), _row_size, _OUTPUT_BATCH_SIZE):
             yield pa.record_batch(list(map(list, zip(*chunk))), schema=arrow_schema)
+        # The worker outlives the task, and would otherwise sit on the memory that it has freed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
