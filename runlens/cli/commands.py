@@ -107,6 +107,12 @@ def _load(spark: SparkSession, options: Namespace) -> None:
         newest.show()
 
 
+def _load_shared(spark: SparkSession, options: Namespace) -> None:
+    """Load the files of a landing folder while other such loads write to the same tables."""
+    warehouse = open_warehouse(spark, options)
+    load.load_shared(warehouse, options.landing, options.label, options.files).show()
+
+
 def _load_logs(spark: SparkSession, options: Namespace) -> None:
     """Load the tagged metric lines of driver logs."""
     warehouse = open_warehouse(spark, options)
@@ -258,6 +264,9 @@ def _parser() -> ArgumentParser:
     add("backfill", _backfill, "event_logs", tables)
     add("export-events", _export_events, "event_logs output")
     add("load", _load, "landing", tables, summary)
+    shared = add("load-shared", _load_shared, "landing", tables)
+    shared.add_argument("--label", default="load", help="goes into the names of the added files")
+    shared.add_argument("--files", default="*", help="pattern of the file names to take")
     add("load-logs", _load_logs, "logs", tables, summary)
     periodic = add("load-incremental", _load_incremental, "landing", tables, streams)
     periodic.add_argument("--retire-to", help="folder to move loaded files to")

@@ -7,7 +7,9 @@ table lacks. Running it again, wherever it stopped, therefore completes it witho
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from fnmatch import fnmatchcase
 from functools import partial
+from posixpath import basename
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,12 +51,42 @@ def load_landing_folder(
         return materialize(load_counts(checked, inserted, warehouse.read_all()))
 
 
+def load_shared(
+    warehouse: Warehouse,
+    folder: str,
+    label: str,
+    pattern: str = "*",
+    entities: Sequence[Entity] = ENTITIES,
+) -> DataFrame:
+    """Load the landed files whose names match ``pattern``, while other such loads may be running.
+
+    Each table ends as if the loads had run one after another. ``label`` goes into the names of the
+    files that this one adds. The landed files stay, since another load may be reading them.
+    Returns the load counts.
+    """
+    spark = warehouse.spark
+
+    def read(entity: Entity) -> DataFrame:
+        pending = landing.pending_files(spark, folder, entity)
+        chosen = [file for file in pending if fnmatchcase(basename(file.path), pattern)]
+        return landing.read_files(spark, chosen)
+
+    with Scratch(spark) as scratch:
+        checked, errors = _check({entity: read(entity) for entity in entities}, scratch)
+        inserts = [
+            partial(warehouse.insert_in_turn, entity, valid(rows), label, scratch)
+            for entity, rows in checked.items()
+        ]
+        set_aside = partial(warehouse.quarantine_in_turn, errors, label, scratch)
+        inserted = dict(zip(checked, concurrently(spark, [*inserts, set_aside])))
+        return materialize(load_counts(checked, inserted, warehouse.read_all()))
+
+
 def load_landed_lines(
     warehouse: Warehouse, lines: ByEntity, scratch: Scratch, append: Append | None = None
 ) -> tuple[ByEntity, ByEntity]:
     """Load lines that were read from files. Returns them checked, and the inserted records."""
-    checked = scratch.keep_all({e: check_landed_lines(rows, e) for e, rows in lines.items()})
-    errors = stack(rejects(number_lines(rows), entity) for entity, rows in checked.items())
+    checked, errors = _check(lines, scratch)
     return checked, _store(warehouse, checked, errors, scratch, append)
 
 
@@ -117,6 +149,12 @@ def preview(warehouse: Warehouse) -> dict[Entity, DataFrame]:
     }
 
 
+def _check(lines: ByEntity, scratch: Scratch) -> tuple[ByEntity, DataFrame]:
+    """Parse landed lines once. Returns them checked, and the faulty ones for the quarantine."""
+    checked = scratch.keep_all({e: check_landed_lines(rows, e) for e, rows in lines.items()})
+    return checked, stack(rejects(number_lines(rows), entity) for entity, rows in checked.items())
+
+
 def _store(
     warehouse: Warehouse,
     checked: ByEntity,

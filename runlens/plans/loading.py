@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +13,12 @@ from runlens.jobs import load, screening
 from runlens.model import APPLICATION, ENTITIES, JOB, LOGGED_RECORDS, STAGE, Entity
 from runlens.operators import metric_lines
 from runlens.operators.frames import stack
-from runlens.operators.keys import merge_records, new_records
+from runlens.operators.keys import any_key, merge_records, new_records
 from runlens.operators.records import check_landed_lines, normalize, valid
 from runlens.plans.workspace import Workspace
 from runlens.scratch import Scratch, materialize
+from runlens.session import concurrently
+from runlens.sinks.turns import writer_label
 from runlens.sources import landing
 from runlens.sources.archive import Archive
 from runlens.sources.replay import replay_landing
@@ -162,6 +165,26 @@ def load_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return periodic.read_journal(spark, place.options)
 
 
+def load_concurrently(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the tables gain when one load per day of landing is started, all at once."""
+    archive = Archive(spark, data_dir)
+    place = Workspace(spark).with_tables(archive.tables)
+    loads = [
+        partial(load.load_shared, place.warehouse, place.source, day, f"*-{day}-*")
+        for day in replay_landing(archive.landings, place.source, utc_date("landed_at"))
+    ]
+    concurrently(spark, loads)
+    return stack(
+        rows.select(
+            F.lit(entity.name).alias("entity"),
+            *any_key(entity.key),
+            "created_at",
+            writer_label().cast("date").alias("load_date"),
+        ).where(F.col("load_date").isNotNull())
+        for entity, rows in place.warehouse.read_all().items()
+    )
+
+
 def _landed_records(archive: Archive, entity: Entity) -> DataFrame:
     return normalize(archive.landing(entity).select("line"), entity)
 

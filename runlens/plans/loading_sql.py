@@ -106,6 +106,21 @@ LOG_LOAD_COUNTS = f"""
     SELECT entity, rows_read, rows_rejected, rows_inserted, inserted_ms, row_count
     FROM ({_counts(logged)})"""
 
+_FIRST_OF_EACH_DAY = union(
+    ENTITIES,
+    lambda entity: f"""
+        SELECT '{entity.name}' AS entity, {each(entity.key, "@")}, created_at,
+            {utc_date("landed_at")} AS load_date
+        FROM {valid(landed(entity))} ANTI JOIN {entity.table} USING ({each(entity.key, "@")})
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY {each(entity.key, "@")}, load_date ORDER BY created_at NULLS LAST)""",
+)
+
+# What each day's load would insert if it came first.
+NEW_RECORDS_OF_EACH_DAY = f"""
+    SELECT entity, spark_app_id, spark_job_id, stage_id, stage_attempt, created_at, load_date
+    FROM ({_FIRST_OF_EACH_DAY})"""
+
 _INSERTED_BY_DAY = union(
     ENTITIES,
     lambda entity: f"""

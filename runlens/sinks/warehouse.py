@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 from runlens import filesystem
 from runlens.model import ENTITIES, Entity, Field
 from runlens.operators.frames import absent_from, stack
-from runlens.operators.keys import new_records
+from runlens.operators.keys import first_per_key, new_records
 from runlens.scratch import Scratch
 from runlens.session import write_settings
 from runlens.sinks.generations import Generations
+from runlens.sinks.turns import Turns
 
 QUARANTINE_TABLE = "metric_quarantine"
 _QUARANTINE_COMMENT = "Input that was set aside so that the rest could load"
@@ -35,7 +37,8 @@ class Warehouse:
 
     With a ``location`` the tables are external, so a session with an empty catalog finds their
     rows again by calling :meth:`create`. Inserts compare keys and then append. That is safe to
-    repeat in any table format, provided that one job at a time writes to a table.
+    repeat in any table format, provided that one job at a time writes to a table. Any number of
+    jobs can write at once if all use the methods that work in turn.
     """
 
     spark: SparkSession
@@ -71,11 +74,7 @@ class Warehouse:
 
     def append(self, entity: Entity, records: DataFrame) -> None:
         """Append records as they are, whatever their keys, in files that time filters can skip."""
-        # The hash lets one time, such as null, spread over several ranges.
-        ranges = records.select(*entity.columns).repartitionByRange(
-            "created_at", F.xxhash64(*entity.key)
-        )
-        self._append(entity.table, ranges.sortWithinPartitions("created_at"))
+        self._append(entity.table, _clustered(entity, records))
 
     def rewrite(self, entity: Entity, write: Callable[[str], object]) -> list[str]:
         """Let ``write`` fill a new Parquet folder, and make that the table once it has returned.
@@ -105,8 +104,19 @@ class Warehouse:
             errors = scratch.keep(errors)
             if not errors.isEmpty():
                 missing = absent_from(errors, self.read_quarantine(), _QUARANTINE_KEY)
-                # Rebalancing sizes the files by their bytes, however many tasks gave the rows.
-                self._append(QUARANTINE_TABLE, missing.hint("rebalance"))
+                self._append(QUARANTINE_TABLE, _rebalanced(missing))
+
+    def insert_in_turn(
+        self, entity: Entity, records: DataFrame, label: str, scratch: Scratch
+    ) -> DataFrame:
+        """Do :meth:`insert_new` beside other writers, and return the records that went in."""
+        chosen, arrange = first_per_key(records, entity), partial(_clustered, entity)
+        return self._turns(entity.table).append_missing(chosen, entity.key, label, arrange, scratch)
+
+    def quarantine_in_turn(self, errors: DataFrame, label: str, scratch: Scratch) -> None:
+        """Do :meth:`quarantine` beside other writers."""
+        turns = self._turns(QUARANTINE_TABLE)
+        turns.append_missing(scratch.keep(errors), _QUARANTINE_KEY, label, _rebalanced, scratch)
 
     def describe(self) -> DataFrame:
         """List each column as the catalog has it, with its table's row count and its nulls."""
@@ -131,6 +141,12 @@ class Warehouse:
         *earlier, current = self._generations(table).adopted()
         if earlier:
             self._point_at(table, current)
+        Turns(self.spark, current).settle()
+
+    def _turns(self, table: str) -> Turns:
+        if self.table_format != "parquet":
+            raise ValueError("only Parquet tables can be written in turn")
+        return Turns(self.spark, self._generations(table).adopted()[-1])
 
     def _generations(self, table: str) -> Generations:
         catalog = self.spark.catalog
@@ -181,6 +197,18 @@ def quarantine_rows(
     )
 
 
+def _clustered(entity: Entity, records: DataFrame) -> DataFrame:
+    """Cut records into ranges of time. The hash lets one time, such as null, fill several."""
+    rows = records.select(*entity.columns)
+    ranges = rows.repartitionByRange("created_at", F.xxhash64(*entity.key))
+    return ranges.sortWithinPartitions("created_at")
+
+
+def _rebalanced(rows: DataFrame) -> DataFrame:
+    """Size the files by their bytes, however many tasks gave the rows."""
+    return rows.hint("rebalance")
+
+
 def _describe(table: str, rows: DataFrame) -> DataFrame:
     columns = [
         F.struct(
