@@ -65,6 +65,14 @@ def test_a_load_prints_its_counts_and_a_preview(runlens, tables, tmp_path):
     assert "rows_read" in printed and "app-9" in printed
 
 
+def test_a_shared_load_takes_only_the_files_that_match(runlens, tables, warehouse, tmp_path):
+    folder = tmp_path / "landing"
+    for job_id, name in enumerate(["east", "west"]):
+        write_lines(folder / f"jobs-{name}.jsonl", {"spark_app_id": "a", "spark_job_id": job_id})
+    assert "rows_read" in runlens("load-shared", folder, "--files", "*-west.*", *tables)
+    assert as_tuples(warehouse.read(JOB).select("spark_job_id")) == [(1,)]
+
+
 def test_a_stream_takes_what_has_arrived_and_stops(runlens, tables, warehouse, events, tmp_path):
     runlens("stream-tables", events, *tables, "--checkpoint", tmp_path / "checkpoint")
     assert as_tuples(warehouse.read(STAGE).select("spark_app_id", "spark_job_id")) == [("app-1", 0)]
