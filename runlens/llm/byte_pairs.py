@@ -6,7 +6,7 @@ import json
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, chain, pairwise
+from itertools import batched, chain, compress, pairwise
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -14,8 +14,7 @@ from tokenizers import Tokenizer
 from runlens.llm.word_cache import WordCache
 
 # A byte-level token never reaches from a visible character into a space that follows it.
-_WORD_BREAK = re.compile(r" (?<=\S )")
-_SPACE_IN_A_RUN = re.compile(r" (?<=\s )")
+_BLANKS = "".join(filter(str.isspace, map(chr, range(1 << 16))))
 _WORDS_PER_CALL = 4096
 _WORDS_PER_TEXT = 128
 
@@ -62,31 +61,27 @@ class Encoder:
     def __init__(self, tokenizer: Tokenizer, vocabulary: Vocabulary) -> None:
         self._tokenizer = tokenizer
         self._vocabulary = vocabulary
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache(self._encode_words, _BLANKS)
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """Return the packed ids of each text, with no special tokens added."""
         if self._vocabulary.token_bytes is None:
             return [self._ids([text]).tobytes() for text in texts]
-        split = [
-            _WORD_BREAK.split(text) if _SPACE_IN_A_RUN.search(text) else text.split(" ")
-            for text in texts
-        ]
-        openings = [self._ids([words.pop(0)]).tobytes() for words in split]
-        return [opening + rest for opening, rest in zip(openings, self._cache.encode(split))]
+        return self._cache.encode(texts)
 
     def _encode_words(self, words: Sequence[str]) -> Iterator[bytes]:
-        """Encode words that follow a space. Those that end visibly are strung together."""
-        for batch in batched((f" {word}" for word in words), _WORDS_PER_CALL):
-            closed = [word for word in batch if not word[-1].isspace()]
+        """Encode words. Those that begin with a space and end visibly are strung together."""
+        for batch in batched(words, _WORDS_PER_CALL):
+            is_closed = [word[0] == " " and not word[-1].isspace() for word in batch]
+            closed = list(compress(batch, is_closed))
             ids = self._ids(["".join(text) for text in batched(closed, _WORDS_PER_TEXT)])
             token_ends = np.cumsum(self._vocabulary.token_bytes[ids], dtype=np.int64)
             word_ends = np.cumsum([0, *(len(word.encode()) for word in closed)])
             cuts = np.searchsorted(token_ends, word_ends, "right") * ids.itemsize
             packed = ids.tobytes()
             strung = (packed[start:end] for start, end in pairwise(cuts.tolist()))
-            for word in batch:
-                yield self._ids([word]).tobytes() if word[-1].isspace() else next(strung)
+            for word, is_strung in zip(batch, is_closed):
+                yield next(strung) if is_strung else self._ids([word]).tobytes()
 
     def _ids(self, texts: list[str]) -> np.ndarray:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)

@@ -63,7 +63,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
         cache = WordCache(model.encode_sorted)
         for chunk in row_chunks(rows, _CHUNK_BYTES):
             texts = [text.decode(errors="replace") for _, text in chunk]
-            packed = cache.encode([model.marked_words(text) for text in texts])
+            packed = cache.encode([model.marked(text) for text in texts])
             for (doc_id, _), text, ids in zip(chunk, texts, packed):
                 ids = np.frombuffer(ids, "<i4")
                 yield doc_id, ids, len(ids), model.decode(ids) == text
@@ -123,9 +123,9 @@ class PieceModel:
         self._drops_first_mark = options.get(_ADDS_PREFIX, 1) or options.get(_TRIMS_SPACES, 1)
         self._open_steps: dict[str, bool] = {}
 
-    def marked_words(self, text: str) -> list[str]:
-        """Normalize a text, and cut it before each run of space marks."""
-        return _MARKED_WORD.findall(self._library.normalize(text).replace(SPACE_MARK, " "))
+    def marked(self, text: str) -> str:
+        """Normalize a text. A word of it begins with each run of space marks."""
+        return self._library.normalize(text).replace(SPACE_MARK, " ")
 
     def encode_sorted(self, words: Sequence[str]) -> Iterator[bytes]:
         """Yield the ids of each word as little-endian 32-bit integers. Sorted words share most."""

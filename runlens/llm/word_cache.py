@@ -3,27 +3,74 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from itertools import chain, filterfalse
+
+import numpy as np
+import pyarrow as pa
+from pyarrow import compute
 
 
 class WordCache:
-    """Remembers the packed token ids of words, and starts afresh beyond ``capacity`` of them.
+    """Remembers the packed token ids of words, and starts afresh beyond ``capacity`` bytes.
 
-    ``encode_words`` is given distinct words in sorted order, and returns the ids of each.
+    A word begins where its text does, and at each space that follows none of the ``blanks``.
+    ``encode_words`` is given distinct words in sorted order, and returns the ids of each. Only
+    those become Python objects; the running words stay in Arrow arrays.
     """
 
     def __init__(
-        self, encode_words: Callable[[list[str]], Iterable[bytes]], capacity: int = 600_000
+        self,
+        encode_words: Callable[[list[str]], Iterable[bytes]],
+        blanks: str = " ",
+        capacity: int = 32 << 20,
     ) -> None:
         self._encode_words = encode_words
+        self._blanks = [blank.encode() for blank in blanks]
         self._capacity = capacity
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: Sequence[Sequence[str]]) -> list[bytes]:
-        """Return the packed ids of each text, given as its words."""
-        known = self._known
-        if len(known) > self._capacity:
-            known.clear()
-        new = sorted(set(filterfalse(known.__contains__, chain.from_iterable(texts))))
-        known.update(zip(new, self._encode_words(new), strict=True))
-        return [b"".join(map(known.__getitem__, words)) for words in texts]
+        self._forget()
+
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        """Return the packed ids of each text."""
+        words = self.split(texts)
+        running = words.values.dictionary_encode()
+        ids = self._look_up(running.dictionary).take(running.indices)
+        if self._words.nbytes + self._ids.nbytes > self._capacity:
+            self._forget()
+        return compute.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
+
+    def split(self, texts: Sequence[str]) -> pa.ListArray:
+        """Cut each text into words, which put together are the text again."""
+        encoded = [text.encode() for text in texts]
+        edges = np.cumsum([0, *map(len, encoded)])
+        data = pa.py_buffer(b"".join([*encoded, b" "]))
+        codes = np.frombuffer(data, np.uint8)
+        is_start = codes == ord(" ")
+        spaces = np.flatnonzero(is_start)
+        before = np.zeros(len(spaces), np.uint32)
+        for size in range(max(map(len, self._blanks), default=0)):
+            before |= codes.take(spaces - size - 1, mode="clip").astype(np.uint32) << 8 * size
+            blanks = [int.from_bytes(blank) for blank in self._blanks if len(blank) == size + 1]
+            is_start[spaces[np.isin(before, blanks)]] = False
+        is_start[edges] = True
+        starts = np.flatnonzero(is_start)
+        offsets = pa.array(starts, pa.int32()).buffers()[1]
+        words = pa.StringArray.from_buffers(len(starts) - 1, offsets, data)
+        return pa.ListArray.from_arrays(starts.searchsorted(edges).astype(np.int32), words)
+
+    def _look_up(self, distinct: pa.StringArray) -> pa.BinaryArray:
+        """Return the ids of distinct words. The known words probe them, as the smaller side."""
+        asked = compute.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        known = np.flatnonzero(asked >= 0)
+        places = np.full(len(distinct), -1)
+        places[asked[known]] = known
+
+        missing = np.flatnonzero(places < 0)
+        missing = missing[compute.sort_indices(distinct.take(missing)).to_numpy()]
+        new = distinct.take(missing)
+        ids = pa.array(self._encode_words(new.to_pylist()), pa.binary())
+        places[missing] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, ids])
+        return self._ids.take(places)
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())

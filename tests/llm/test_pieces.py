@@ -35,7 +35,7 @@ def model(path) -> PieceModel:
 
 
 def encode(model: PieceModel, text: str) -> list[int]:
-    (packed,) = WordCache(model.encode_sorted).encode([model.marked_words(text)])
+    (packed,) = WordCache(model.encode_sorted).encode([model.marked(text)])
     return np.frombuffer(packed, "<i4").tolist()
 
 
@@ -84,7 +84,7 @@ def test_a_unigram_model_gets_its_best_path():
 
 
 def test_each_node_of_the_trie_is_scored_once(model, monkeypatch):
-    words, visited, step = model.marked_words("inter internal internet into"), [], model._best_step
+    words, visited, step = [" inter", " internal", " internet", " into"], [], model._best_step
 
     def watched(word: str, end: int, *path: list) -> tuple:
         visited.append(word[:end])

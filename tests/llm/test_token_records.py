@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import struct
 import zlib
 from itertools import accumulate
@@ -118,10 +119,18 @@ def test_encoding_by_words_changes_no_id(tokenizer_and_vocabulary, texts):
 
 
 def test_a_full_word_cache_starts_afresh():
-    asked = []
-    cache = WordCache(lambda words: asked.append(words) or map(str.encode, words), capacity=2)
-    assert [cache.encode([text]) for text in ("bab", "ac", "a")] == [[b"bab"], [b"ac"], [b"a"]]
-    assert asked == [["a", "b"], ["c"], ["a"]]
+    asked, long = [], " " + "c" * 100
+    cache = WordCache(lambda words: asked.append(words) or map(str.encode, words), capacity=100)
+    for text in (" b a b", f" a{long}", " a"):
+        assert cache.encode([text]) == [text.encode()]
+    assert asked == [[" a", " b"], [long], [" a"]]
+
+
+@given(texts=st.lists(st.text("a\x00é\u0420\u3001 \n\xa0\u3000")))
+def test_words_begin_at_the_spaces_that_follow_no_blank(texts):
+    blanks = " \n\xa0\u3000"
+    expected = [list(filter(None, re.split(f"(?<![{blanks}])(?= )", text))) for text in texts]
+    assert WordCache(list, blanks).split(texts).to_pylist() == expected
 
 
 def test_checksums_equal_the_bitwise_definition():
