@@ -17,6 +17,9 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from itertools import pairwise
+from sys import intern
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +38,8 @@ SPACE_MARK = "\u2581"
 # In memory the mark is written as a plain space, which keeps most words at a byte per character.
 _MARKED_WORD = re.compile(" +[^ ]*|[^ ]+")
 _CHUNK_BYTES = 1 << 22
-_REMEMBERED_STEPS = 300_000
+_REMEMBERED_STEPS = 1 << 19
+_REMEMBERED_TAILS = 1 << 17
 _UNKNOWN_PENALTY = 10.0
 _UNKNOWN_SURFACE = " \u2047 "
 
@@ -45,6 +49,9 @@ _PIECE_TYPE, _MODEL_TYPE, _ADDS_PREFIX, _TRIMS_SPACES = 3, 3, 3, 4
 _UNIGRAM, _BPE = 1, 2
 _USER_DEFINED, _UNUSED = 4, 5
 
+# A prefix's best score, the last piece of that path, and its longest tail that begins a piece.
+_Node = tuple[float, str, str]
+
 
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """Encode the ``text`` of every row, and decode it again as a check.
@@ -67,6 +74,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
             for (doc_id, _), text, ids in zip(chunk, texts, packed):
                 ids = np.frombuffer(ids, "<i4")
                 yield doc_id, ids, len(ids), model.decode(ids) == text
+        model.forget()
 
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text"))
     schema = "doc_id long, token_ids array<int>, n_tokens long, round_trip boolean"
@@ -107,7 +115,7 @@ class PieceModel:
         self._ids = {pieces[n]: _packed(n) for n in plain}
         self._byte_ids = {int(pieces[n][3:5], 16): n for n in every if is_byte[n]}
         self._unknown_score = min(self._scores.values(), default=0.0) - _UNKNOWN_PENALTY
-        self._endings = {piece[cut:] for piece in self._scores for cut in range(len(piece))}
+        self._openings = {piece[: cut + 1] for piece in self._scores for cut in range(len(piece))}
 
         self._surfaces = np.full(len(pieces), b"", object)
         self._surfaces[self._unknown] = _UNKNOWN_SURFACE.encode()
@@ -121,7 +129,10 @@ class PieceModel:
         self._is_bpe = dict(_fields(sections.get(_TRAINER, b""))).get(_MODEL_TYPE) == _BPE
         options = dict(_fields(sections.get(_NORMALIZER, b"")))
         self._drops_first_mark = options.get(_ADDS_PREFIX, 1) or options.get(_TRIMS_SPACES, 1)
-        self._open_steps: dict[str, bool] = {}
+
+        self._arrivals = lru_cache(_REMEMBERED_TAILS)(self._pieces_ending)
+        self._merges = lru_cache(_REMEMBERED_TAILS)(self._merge_alone)
+        self._is_open = lru_cache(_REMEMBERED_STEPS)(self._stay_apart)
 
     def marked(self, text: str) -> str:
         """Normalize a text. A word of it begins with each run of space marks."""
@@ -129,22 +140,19 @@ class PieceModel:
 
     def encode_sorted(self, words: Sequence[str]) -> Iterator[bytes]:
         """Yield the ids of each word as little-endian 32-bit integers. Sorted words share most."""
-        # For each length of the prefix at hand: its best score, and the last piece of that path.
-        forward, last, previous = [0.0], [""], ""
+        path, previous = [(0.0, "", "")], ""
         for word in words:
             shared = 0
             for own, other in zip(word, previous):
                 if own != other:
                     break
                 shared += 1
-            del forward[shared + 1 :], last[shared + 1 :]
+            del path[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                score, piece = self._best_step(word, end, forward, last)
-                forward.append(score)
-                last.append(piece)
+                path.append(self._best_step(word, end, path))
             ids, end, previous = [], len(word), word
             while end:
-                piece = last[end]
+                _, piece, _ = path[end]
                 ids.append(self._ids.get(piece) or self._spell(piece, ids))
                 end -= len(piece)
             yield b"".join(reversed(ids))
@@ -156,40 +164,68 @@ class PieceModel:
         first = next((number for number in ids if self._surfaces[number]), None)
         return text[1:] if self._drops_first_mark and first in self._marked else text
 
-    def _best_step(
-        self, word: str, end: int, forward: list[float], last: list[str]
-    ) -> tuple[float, str]:
-        """Choose among the pieces that end at ``end``. A lone character is always one."""
-        first = end - 1
-        while first and word[first - 1 : end] in self._endings:
-            first -= 1
-        best = -math.inf, word[end - 1]
-        for start in range(first, end):
-            piece = word[start:end]
-            score = self._scores.get(piece, self._unknown_score if start == end - 1 else None)
-            if score is None:
-                continue
+    def forget(self) -> None:
+        """Free the remembered steps at once, which the garbage collector would do much later."""
+        for remembered in (self._arrivals, self._merges, self._is_open):
+            remembered.cache_clear()
+
+    def _best_step(self, word: str, end: int, path: list[_Node]) -> _Node:
+        """Choose among the pieces that end at ``end``, given the nodes of all shorter prefixes."""
+        tail, pieces = self._arrivals(path[-1][2] + word[end - 1])
+        best = -math.inf, word[end - 1], tail
+        for piece, score in pieces:
+            forward, before, _ = path[end - len(piece)]
             if self._is_bpe:
-                step = f"{last[start]}{SPACE_MARK}{piece}"
-                if (is_open := self._open_steps.get(step)) is None:
-                    if len(self._open_steps) == _REMEMBERED_STEPS:
-                        self._open_steps.clear()
-                    is_open = self._open_steps[step] = self._merges_back(last[start], piece)
-                if is_open:
-                    return forward[start] + score, piece
-            elif forward[start] + score > best[0]:
-                best = forward[start] + score, piece
+                if self._is_open(before, piece):
+                    return forward + score, piece, tail
+            elif forward + score > best[0]:
+                best = forward + score, piece, tail
         return best
 
-    def _merges_back(self, left: str, right: str) -> bool:
-        """Tell whether merging the characters of two pieces gives just those. Left may be empty."""
-        symbols, rank = list(left + right), self._scores.get
-        while ranks := [rank(a + b, -math.inf) for a, b in zip(symbols, symbols[1:])]:
+    def _pieces_ending(self, text: str) -> tuple[str, list[tuple[str, float]]]:
+        """Return the longest tail of ``text`` that begins a piece, and the pieces that end it.
+
+        They come longest first, with their scores. A lone character is always one.
+        """
+        tails = [text[cut:] for cut in range(len(text)) if text[cut:] in self._openings]
+        pieces = [(intern(tail), self._scores[tail]) for tail in tails if tail in self._scores]
+        if text[-1] not in self._scores:
+            pieces.append((text[-1], self._unknown_score))
+        return tails[0] if tails else "", pieces
+
+    def _merge_alone(self, piece: str) -> list[tuple[float, str, str]]:
+        """List each stage of merging a piece's characters, or none if they never become the piece.
+
+        A stage has the rank of the next merge, and its first and its last symbol.
+        """
+        symbols, stages = list(piece), []
+        while ranks := [self._scores.get(a + b, -math.inf) for a, b in pairwise(symbols)]:
             if (best := max(ranks)) == -math.inf:
-                break
+                return []
+            stages.append((best, symbols[0], symbols[-1]))
             place = ranks.index(best)
             symbols[place] += symbols.pop(place + 1)
-        return symbols == ([left, right] if left else [right])
+        return [*stages, (-math.inf, piece, piece)]
+
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Tell whether merging the characters of two pieces gives just those. Left may be empty.
+
+        Each side merges as it would alone, unless a merge across the seam ever comes first.
+        """
+        lefts, rights = self._merges(left), self._merges(right)
+        if not (lefts and rights):
+            return False
+        on_left = on_right = 0
+        while left and on_left < len(lefts):
+            (left_rank, _, last), (right_rank, first, _) = lefts[on_left], rights[on_right]
+            across = self._scores.get(last + first, -math.inf)
+            if across > left_rank and across >= right_rank:
+                return False
+            if left_rank >= right_rank:
+                on_left += 1
+            else:
+                on_right += 1
+        return True
 
     def _spell(self, character: str, following: list[bytes]) -> bytes:
         """Encode a character that has no piece as its bytes, or a run of such as one unknown."""

@@ -66,7 +66,7 @@ class WordCache:
         missing = np.flatnonzero(places < 0)
         missing = missing[compute.sort_indices(distinct.take(missing)).to_numpy()]
         new = distinct.take(missing)
-        ids = pa.array(self._encode_words(new.to_pylist()), pa.binary())
+        ids = pa.array(self._encode_words(np.asarray(new).tolist()), pa.binary())
         places[missing] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
         self._ids = pa.concat_arrays([self._ids, ids])
