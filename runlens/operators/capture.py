@@ -146,11 +146,12 @@ def _start_records(events: DataFrame) -> DataFrame:
     )
 
 
-def job_metrics(events: DataFrame) -> DataFrame:
+def job_metrics(events: DataFrame, timeline: Timeline | None = None) -> DataFrame:
     """Return one job record per job end, after the ``run_id`` and ``seq`` of that event.
 
     An end pairs with the previous event of its job if that is a start, so a later start
     replaces an earlier one and an end uses it up. An end without a start lasts no time.
+    A caller that has the :func:`run_timeline` already can pass it, which saves a sampling job.
     """
     relevant = events.where(is_kind(APP_START, APP_END, JOB_START, JOB_END)).select(
         *_CONTEXT, "job_id", "job_result", F.array_size("stage_ids").alias("num_stages")
@@ -161,7 +162,7 @@ def job_metrics(events: DataFrame) -> DataFrame:
         jobs = runs.divided(rows.where(of_job), "job_id")
         return jobs.scan(_stamp(rows, runs).where(of_job), previous=_previous_event())
 
-    return _job_records(run_timeline(relevant).apply(relevant, pair))
+    return _job_records((timeline or run_timeline(relevant)).apply(relevant, pair))
 
 
 def _previous_event() -> Measure:
@@ -187,9 +188,10 @@ def _job_records(events: DataFrame) -> DataFrame:
     )
 
 
-def stage_metrics(events: DataFrame) -> DataFrame:
+def stage_metrics(events: DataFrame, timeline: Timeline | None = None) -> DataFrame:
     """Return one stage record per completed attempt, after the event's ``run_id`` and ``seq``."""
-    return _stage_records(stage_job_attribution(events, "stage_name", "num_tasks", *STAGE_METRICS))
+    columns = "stage_name", "num_tasks", *STAGE_METRICS
+    return _stage_records(stage_job_attribution(events, *columns, timeline=timeline))
 
 
 def _stage_records(stages: DataFrame) -> DataFrame:
@@ -200,7 +202,9 @@ def _stage_records(stages: DataFrame) -> DataFrame:
     return stages.withColumns(finished).select("run_id", "seq", *STAGE.columns)
 
 
-def stage_job_attribution(events: DataFrame, *columns: str) -> DataFrame:
+def stage_job_attribution(
+    events: DataFrame, *columns: str, timeline: Timeline | None = None
+) -> DataFrame:
     """Give each completed attempt its application and parent job, and keep its ``columns``.
 
     The parent is the job that last listed the stage before it completed, even if that job has
@@ -216,7 +220,8 @@ def stage_job_attribution(events: DataFrame, *columns: str) -> DataFrame:
         stages = runs.divided(_per_stage(rows), "stage_id")
         return stages.scan(_per_stage(_stamp(rows, runs)), parent=_last_listing("stage_id"))
 
-    completed = run_timeline(relevant).apply(relevant, attribute).where(is_kind(STAGE_COMPLETED))
+    timeline = timeline or run_timeline(relevant)
+    completed = timeline.apply(relevant, attribute).where(is_kind(STAGE_COMPLETED))
     parent = F.col("parent.job_id").alias("spark_job_id")
     return completed.select("run_id", "seq", "time_ms", "spark_app_id", parent, *attempt)
 
