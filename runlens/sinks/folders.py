@@ -6,9 +6,10 @@ import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from runlens import filesystem
-from runlens.operators.frames import absent_from
+from runlens.operators.frames import absent_from, having_keys_of, lookup
 from runlens.scratch import Scratch
 from runlens.session import write_settings
 
@@ -50,6 +51,18 @@ def append_missing_lines(lines: DataFrame, path: str) -> None:
     spark = lines.sparkSession
     missing = lines.select("line")
     if filesystem.exists(spark, path):
-        missing = missing.exceptAll(spark.read.text(filesystem.escape_glob(path), lineSep="\n"))
+        held = spark.read.text(filesystem.escape_glob(path), lineSep="\n").toDF("line")
+        missing = _lines_beyond(missing, held)
     with write_settings(spark):
         missing.write.mode("append").text(path)
+
+
+def _lines_beyond(lines: DataFrame, held: DataFrame) -> DataFrame:
+    """Subtract ``held`` as ``exceptAll`` does, but shuffle at most the digests of its lines."""
+    digest = F.unhex(F.sha2("line", 256)).alias("digest")
+    met = having_keys_of(held.select(digest), lines.select(digest), ["digest"])
+    met = met.groupBy("digest").agg(F.count("*").alias("held"))
+    wanted = lines.groupBy("line").count().select("*", digest)
+    lacking = F.col("count") - F.coalesce("held", F.lit(0))
+    short = lookup(wanted, met, ["digest"]).where(lacking > 0)
+    return short.select("line", F.explode(F.sequence(F.lit(1), lacking))).select("line")
