@@ -3,7 +3,8 @@
 A window partitioned by the key alone sorts each key in one task. A :class:`Timeline` samples
 its input first and cuts the keys that are too large for that into consecutive blocks. Each
 block is reduced to one summary, the summaries before it become a seed row at its head, and the
-window then runs per block. The sample decides only where the cuts fall, never a result.
+window then runs per block. The sample also tells how many rows there are, so that a larger input
+gets more tasks instead of larger ones. It decides only where rows go, never a result.
 """
 
 from __future__ import annotations
@@ -12,12 +13,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from runlens.functions.numbers import floor_to
 from runlens.operators.frames import stack
-from runlens.session import shuffle_partitions, task_rows
+from runlens.session import partitions_for, shuffle_partitions, task_rows
 
 _BLOCK = "_block"
 _IS_SEED = "_is_seed"
@@ -89,12 +90,16 @@ class KeyTotal(RunningSum):
 
 
 class _Cuts(NamedTuple):
-    """Which keys are hot, and the ``count`` sorted ``points`` that cut them by ``place``."""
+    """Which keys are hot, and the ``count`` sorted ``points`` that cut them by ``place``.
+
+    Together those keys have about ``size`` rows.
+    """
 
     is_hot: Column
     place: Column
     points: Column
     count: int
+    size: int
 
     def number_blocks(self, rows: DataFrame) -> DataFrame:
         """Count the points at or before each hot row, by binary search. Other rows get 0."""
@@ -109,11 +114,15 @@ class _Cuts(NamedTuple):
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows grouped by ``key`` and put in ascending ``order``, nulls first."""
+    """Rows grouped by ``key`` and put in ascending ``order``, nulls first.
+
+    ``size`` estimates the rows to be dealt to tasks. It is 0 if they are few, or dealt already.
+    """
 
     key: tuple[str, ...]
     order: tuple[str, ...]
     cuts: _Cuts | None
+    size: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Timeline:
@@ -122,7 +131,7 @@ class Timeline:
         Only the key and order columns are read. Any frame that is distributed like the one to
         be scanned will do, so pass the one that is cheapest to compute.
         """
-        return cls(tuple(key), tuple(order), _find_cuts(rows, key, order))
+        return cls(tuple(key), tuple(order), *_find_cuts(rows, key, order))
 
     def divided(self, rows: DataFrame, column: str) -> Timeline:
         """Divide each key further by ``column``. Only the ``rows`` of hot keys are sampled."""
@@ -135,12 +144,14 @@ class Timeline:
         """Add a column for each measure, named like its keyword."""
         rows = rows.withColumns({name: measure.value for name, measure in measures.items()})
         if self.cuts is None:
+            rows = _dealt(rows, self.size, *self.key)
             return _fold(rows, Window.partitionBy(*self.key).orderBy(*self.order), measures)
 
         rows = self.cuts.number_blocks(rows).withColumn(_IS_SEED, F.lit(False))
         seeds = self._seeds(rows.where(self.cuts.is_hot), measures)
         in_block = Window.partitionBy(*self.key, _BLOCK).orderBy(F.desc(_IS_SEED), *self.order)
-        scanned = _fold(stack([rows, seeds]), in_block, measures)
+        seeded = _dealt(stack([rows, seeds]), self.size, *self.key, _BLOCK)
+        scanned = _fold(seeded, in_block, measures)
         return scanned.where(~F.col(_IS_SEED)).drop(_BLOCK, _IS_SEED)
 
     def preceding(self, rows: DataFrame, value: str, count: int, name: str) -> DataFrame:
@@ -154,6 +165,7 @@ class Timeline:
             return F.collect_list(value).over(window.orderBy(*self.order).rowsBetween(-count, -1))
 
         if self.cuts is None:
+            rows = _dealt(rows, self.size, *self.key)
             return rows.withColumn(name, earlier(Window.partitionBy(*self.key)))
         size, number = max(count, task_rows(rows.sparkSession)), F.col("_number")
         chunks = F.array_distinct(F.array(floor_to(number, size), floor_to(number + count, size)))
@@ -173,9 +185,13 @@ class Timeline:
         Only the rows of hot keys pay for blocks and seeds, and for a shuffle at every step.
         """
         if self.cuts is None:
-            return steps(rows.repartition(*self.key), self)
-        ordinary = replace(self, cuts=None).apply(rows.where(~self.cuts.is_hot), steps)
-        return ordinary.unionByName(steps(rows.where(self.cuts.is_hot), self))
+            tasks = _tasks(rows.sparkSession, self.size)
+            dealt = rows.repartition(tasks, *self.key) if tasks else rows.repartition(*self.key)
+            return steps(dealt, replace(self, size=0))
+        hot = replace(self, size=self.cuts.size)
+        others = replace(self, cuts=None, size=self.size - hot.size)
+        ordinary = others.apply(rows.where(~self.cuts.is_hot), steps)
+        return ordinary.unionByName(steps(rows.where(self.cuts.is_hot), hot))
 
     def _seeds(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """Return one row per block that stands for the other blocks of its key."""
@@ -201,14 +217,33 @@ def _fold(rows: DataFrame, window: WindowSpec, measures: dict[str, Measure]) ->
     )
 
 
-def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> _Cuts | None:
-    """Choose cut points for the hot keys, at most a few for each shuffle partition."""
+def _tasks(spark: SparkSession, size: int) -> int | None:
+    """Return how many tasks ``size`` rows need, or None if Spark gives them as many by itself.
+
+    Spark never exceeds the session's number of partitions, and merges them by their compressed
+    bytes, down to one per core. Neither bounds the rows that a task holds in its sorts.
+    """
+    needed = partitions_for(spark, size)
+    given = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return needed if needed > given else None
+
+
+def _dealt(rows: DataFrame, size: int, *key: str) -> DataFrame:
+    """Do the shuffle of a window by ``key`` ahead of it, if its own would give too few tasks."""
+    tasks = _tasks(rows.sparkSession, size)
+    return rows.repartition(tasks, *key) if tasks else rows
+
+
+def _find_cuts(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> tuple[_Cuts | None, int]:
+    """Choose cut points for the hot keys, at most a few for each task, and estimate all rows."""
     key_hash = F.xxhash64(F.lit(0), *key)
-    hot_hashes, block_rows = _hot_keys(rows.select(key_hash.alias("key_hash")))
-    if not hot_hashes:
-        return None
+    hot_sizes, block_rows, all_rows = _hot_keys(rows.select(key_hash.alias("key_hash")))
+    if not hot_sizes:
+        return None, all_rows
 
-    is_hot = key_hash.isin(hot_hashes)
+    is_hot = key_hash.isin(list(hot_sizes))
     place = F.struct(key_hash.alias("_key_hash"), *order)
     sample = _sample(rows.where(is_hot).select(place.alias("place")), block_rows)
     in_order = F.sort_array(F.collect_list("place"))
@@ -216,29 +251,35 @@ def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> _Cu
     chosen = sample.agg(F.filter(in_order, lambda _, index: index % stride == 0).alias("points"))
     text, count = chosen.select(F.to_json("points"), F.size("points")).first()
     points = F.sort_array(F.from_json(F.lit(text), chosen.schema["points"].dataType))
-    return _Cuts(is_hot, place, points, count)
+    return _Cuts(is_hot, place, points, count, sum(hot_sizes.values())), all_rows
 
 
-def _hot_keys(hashes: DataFrame) -> tuple[list[int], int]:
-    """Return the hashes of the keys that are larger than a block, and the size of a block.
+def _hot_keys(hashes: DataFrame) -> tuple[dict[int, int], int, int]:
+    """Return the rows of each key larger than a block, by hash, of a block, and of all keys.
 
     A block is a fixed part of a task's fair share of the rows, so there can be no more hot keys
-    than ``most_blocks``, however large the input is.
+    than ``most_blocks``. That share is bounded, however large the input is.
     """
     spark = hashes.sparkSession
     least_rows = task_rows(spark)
     most_blocks = _BLOCKS_PER_PARTITION * shuffle_partitions(spark)
-    sizes = dict(
+    largest = (
         _sample(hashes, least_rows)
         .rollup("key_hash")
         .agg((F.count("*") / _sample_rate(least_rows)).alias("size"))
         .where(F.col("size") > least_rows)
         .orderBy(F.desc("size"))
-        .take(most_blocks + 1)
     )
-    all_rows = sizes.pop(None, 0)
-    block_rows = max(least_rows, int(all_rows / most_blocks))
-    return [key_hash for key_hash, size in sizes.items() if size > block_rows], block_rows
+    sizes = dict(largest.take(most_blocks + 1))
+    all_rows, has_more = int(sizes.get(None, 0)), len(sizes) > most_blocks
+    if (needed := _BLOCKS_PER_PARTITION * partitions_for(spark, all_rows)) > most_blocks:
+        most_blocks = needed
+        if has_more:
+            sizes = dict(largest.take(most_blocks + 1))
+    sizes.pop(None, None)
+    block_rows = max(least_rows, all_rows // most_blocks)
+    hot_sizes = {key_hash: int(size) for key_hash, size in sizes.items() if size > block_rows}
+    return hot_sizes, block_rows, all_rows
 
 
 def _sample_rate(block_rows: int) -> float:

@@ -1,7 +1,8 @@
-"""Session defaults, the library's one tuning knob, and running several Spark jobs at once."""
+"""Session defaults, the library's tuning knobs, and running several Spark jobs at once."""
 
 from __future__ import annotations
 
+import math
 import secrets
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -16,6 +17,8 @@ T = TypeVar("T")
 
 TASK_ROWS_SETTING = "spark.runlens.taskRows"
 DEFAULT_TASK_ROWS = 50_000
+PARTITION_ROWS_SETTING = "spark.runlens.partitionRows"
+DEFAULT_PARTITION_ROWS = 125_000
 
 # No result depends on these.
 SESSION_DEFAULTS = {
@@ -49,6 +52,12 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """Return how many tasks must share ``rows`` rows for each to sort a bounded number."""
+    partition_rows = int(spark.conf.get(PARTITION_ROWS_SETTING, str(DEFAULT_PARTITION_ROWS)))
+    return max(1, math.ceil(rows / partition_rows))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from runlens.operators.quantiles import distribution, median, percentile
 from runlens.operators.timeline import KeyTotal, Latest, RunningMax, RunningSum, Timeline
-from runlens.session import TASK_ROWS_SETTING, settings
+from runlens.session import PARTITION_ROWS_SETTING, TASK_ROWS_SETTING, settings
 from tests.builders import frame
 from tests.compare import as_tuples, sorted_rows
 
@@ -109,3 +109,19 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_many_tasks(spark):
         scanned = Timeline.of(table, ["key"], ["id"]).scan(table, sum=RunningSum(F.col("id")))
         tasks = scanned.groupBy(F.spark_partition_id()).agg(F.count("sum"))
         assert max(size for _, size in as_tuples(tasks)) < 9_000
+
+
+@pytest.mark.parametrize("keys", [1, 12, 6000])
+def test_tasks_stay_small_however_few_partitions_the_session_has(spark, keys):
+    table = spark.range(60_000).selectExpr(f"id % {keys} AS key", "id")
+    few_partitions = {
+        TASK_ROWS_SETTING: "250",
+        PARTITION_ROWS_SETTING: "1000",
+        "spark.sql.shuffle.partitions": "2",
+    }
+    with settings(spark, few_partitions):
+        scanned = Timeline.of(table, ["key"], ["id"]).scan(table, number=RunningSum(F.lit(1)))
+        is_right = F.col("number") == F.floor(F.col("id") / keys) + 1
+        tasks = scanned.groupBy(F.spark_partition_id()).agg(F.count_if(is_right))
+        sizes = [size for _, size in as_tuples(tasks)]
+    assert sum(sizes) == 60_000 and max(sizes) < 4_000
