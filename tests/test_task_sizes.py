@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runlens.jobs import backfill
 from runlens.model import APP_END, APP_START, JOB_END, JOB_START
 from runlens.operators import capture
 from runlens.session import PARTITION_ROWS_SETTING, TASK_ROWS_SETTING, settings
@@ -50,3 +51,18 @@ def test_the_metric_log_is_resolved_in_small_tasks(spark, source):
     with settings(spark, SMALL_TASKS):
         assert largest(capture.resolve_events(events), F.spark_partition_id()) < 300
         assert sorted_rows(capture.metric_log(events)) == expected
+
+
+def test_the_metric_tables_are_filled_from_small_tasks(spark, source, warehouse, monkeypatch):
+    sizes = []
+
+    def measured(resolved: DataFrame) -> dict:
+        sizes.append(largest(resolved, F.input_file_name()))
+        return capture.all_records(resolved)
+
+    monkeypatch.setattr(backfill, "all_records", measured)
+    with settings(spark, SMALL_TASKS):
+        backfill.backfill_from_events(warehouse, read_events(spark, source))
+    assert max(sizes) < 300
+    keys = SHORT_RUNS + LONG_RUN_JOBS - 1
+    assert [rows.count() for rows in warehouse.read_all().values()] == [SHORT_RUNS, keys, keys]
