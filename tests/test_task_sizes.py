@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.jobs import backfill
-from runlens.model import APP_END, APP_START, JOB_END, JOB_START
+from runlens.jobs.capture import write_records
+from runlens.model import APP_END, APP_START, JOB_END, JOB_START, STAGE
 from runlens.operators import capture
 from runlens.session import PARTITION_ROWS_SETTING, TASK_ROWS_SETTING, settings
 from runlens.sources.events import read_events
@@ -66,3 +67,10 @@ def test_the_metric_tables_are_filled_from_small_tasks(spark, source, warehouse,
     assert max(sizes) < 300
     keys = SHORT_RUNS + LONG_RUN_JOBS - 1
     assert [rows.count() for rows in warehouse.read_all().values()] == [SHORT_RUNS, keys, keys]
+
+
+def test_stage_records_are_written_by_small_tasks(spark, source, tmp_path):
+    with settings(spark, SMALL_TASKS):
+        written = write_records(spark, source, STAGE, str(tmp_path / "stages"))
+    assert largest(written, F.input_file_name()) < 150
+    assert sorted_rows(written) == sorted_rows(capture.stage_metrics(read_events(spark, source)))
