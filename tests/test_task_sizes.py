@@ -74,3 +74,13 @@ def test_stage_records_are_written_by_small_tasks(spark, source, tmp_path):
         written = write_records(spark, source, STAGE, str(tmp_path / "stages"))
     assert largest(written, F.input_file_name()) < 150
     assert sorted_rows(written) == sorted_rows(capture.stage_metrics(read_events(spark, source)))
+
+
+def test_stages_find_their_jobs_in_small_tasks(spark, source):
+    expected = {(f"run-{n}", f"app-{n}", 0, 0) for n in range(SHORT_RUNS)}
+    expected |= {("long", "app-0", n, n) for n in range(LONG_RUN_JOBS)}
+    with settings(spark, SMALL_TASKS):
+        stages = capture.stage_metrics(read_events(spark, source))
+        assert largest(stages, F.spark_partition_id()) < 150
+        found = as_tuples(stages.select("run_id", "spark_app_id", "spark_job_id", "stage_id"))
+    assert sorted(found) == sorted(expected)
