@@ -12,6 +12,8 @@ from runlens.model import APP_END, APP_START, JOB_END, JOB_START, STAGE
 from runlens.operators import capture
 from runlens.session import PARTITION_ROWS_SETTING, TASK_ROWS_SETTING, settings
 from runlens.sources.events import read_events
+from runlens.streaming.capture import read_records, stream_records
+from runlens.streaming.runner import StreamOptions
 from tests.builders import completed, run, write_events
 from tests.compare import as_tuples, sorted_rows
 
@@ -84,3 +86,12 @@ def test_stages_find_their_jobs_in_small_tasks(spark, source):
         assert largest(stages, F.spark_partition_id()) < 150
         found = as_tuples(stages.select("run_id", "spark_app_id", "spark_job_id", "stage_id"))
     assert sorted(found) == sorted(expected)
+
+
+def test_a_large_batch_of_a_stream_is_captured_in_small_tasks(spark, source, tmp_path):
+    output, options = str(tmp_path / "stages"), StreamOptions(str(tmp_path / "checkpoint"))
+    with settings(spark, SMALL_TASKS):
+        stream_records(spark, source, output, options, STAGE).awaitTermination()
+    streamed = read_records(spark, output, STAGE)
+    assert largest(streamed, F.input_file_name()) < 150
+    assert sorted_rows(streamed) == sorted_rows(capture.stage_metrics(read_events(spark, source)))
