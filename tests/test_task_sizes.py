@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +12,14 @@ from runlens.jobs import backfill
 from runlens.jobs.capture import write_records
 from runlens.model import APP_END, APP_START, JOB_END, JOB_START, STAGE
 from runlens.operators import capture
+from runlens.reports.integrity import capture_collisions
 from runlens.session import PARTITION_ROWS_SETTING, TASK_ROWS_SETTING, settings
 from runlens.sources.events import read_events
 from runlens.streaming.capture import read_records, stream_records
 from runlens.streaming.runner import StreamOptions
 from tests.builders import completed, run, write_events
 from tests.compare import as_tuples, sorted_rows
+from tests.test_plan_shapes import physical_plan
 
 SMALL_TASKS = {
     TASK_ROWS_SETTING: "32",
@@ -95,3 +99,13 @@ def test_a_large_batch_of_a_stream_is_captured_in_small_tasks(spark, source, tmp
     streamed = read_records(spark, output, STAGE)
     assert largest(streamed, F.input_file_name()) < 150
     assert sorted_rows(streamed) == sorted_rows(capture.stage_metrics(read_events(spark, source)))
+
+
+def test_collisions_are_found_without_deduplicating_all_events_at_once(spark, source):
+    with settings(spark, SMALL_TASKS):
+        collisions = capture_collisions(read_events(spark, source))
+        plan = physical_plan(collisions)
+        found = sorted_rows(collisions)
+    assert "REPARTITION_BY_NUM" in plan
+    assert all("kind" in pushed for pushed in re.findall(r"PushedFilters: (.*), ReadSchema", plan))
+    assert found == [(entity, "app-0", 1, 1, 1) for entity in ("application", "job", "stage")]
