@@ -20,12 +20,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens import filesystem
+from runlens.functions.numbers import total
 from runlens.operators.frames import absent_from, having_keys_of
 from runlens.scratch import Scratch
 from runlens.session import concurrently, write_settings
 
 # Object stores that rename a folder by copying its files, so that two writers could both win.
 _COPYING_SCHEMES = ("s3", "s3a", "s3n", "gs", "wasb", "wasbs", "oss", "cosn")
+# A writer with no more than this may broadcast its keys, which spares shuffling the folder's.
+_BROADCAST_KEY_BYTES = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -46,6 +49,7 @@ class Turns:
         """Add the rows whose key the folder lacks, and return those as a table in ``scratch``.
 
         ``arrange`` partitions and sorts them into files, whose names carry the ``label``.
+        ``rows`` is read several times, so pass a stored table.
         """
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", label):
             raise ValueError(f"not a plain label: {label!r}")
@@ -53,9 +57,15 @@ class Turns:
             raise ValueError(f"{self.folder} cannot be shared, as its renames are not atomic")
         reader = self.spark.read.schema(rows.schema)
         pattern = filesystem.escape_glob(self.folder)
+        is_small = _key_bytes(rows, key) <= _BROADCAST_KEY_BYTES
+
+        def compared(own: DataFrame) -> DataFrame:
+            # Keys compress so well that Spark would broadcast a large load's, at every lost turn.
+            return own if is_small else own.hint("merge")
+
         turn = self.settle()
         held = reader.parquet(pattern)
-        while not (rows := scratch.keep(absent_from(rows, held, key))).isEmpty():
+        while not (rows := scratch.keep(absent_from(compared(rows), held, key))).isEmpty():
             offer, clashes = f"{label}-{uuid4().hex}", False
             with write_settings(self.spark):
                 arrange(rows).write.parquet(self._offer_path(offer))
@@ -66,7 +76,7 @@ class Turns:
                 lost, turn = turn, self.settle()
                 missed = ",".join(map(str, range(lost, turn)))
                 held = reader.parquet(pattern, pathGlobFilter=f"turn-{{{missed}}}-*")
-                clashes = not having_keys_of(held, rows, key).isEmpty()
+                clashes = not having_keys_of(held, compared(rows), key).isEmpty()
             system, location = filesystem.resolve(self.spark, self._offer_path(offer))
             system.delete(location, True)
         return rows
@@ -116,6 +126,11 @@ def writer_label() -> Column:
     return F.when(label != "", label)
 
 
+def _key_bytes(rows: DataFrame, key: Sequence[str]) -> int:
+    text = F.concat_ws(",", *(F.col(name).cast("string") for name in key))
+    return rows.agg(total(F.octet_length(text))).first()[0]
+
+
 def _rename_unless_beaten(spark: SparkSession, path: str, new_path: str) -> None:
     try:
         filesystem.rename(spark, path, new_path)

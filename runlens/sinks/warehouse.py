@@ -110,7 +110,7 @@ class Warehouse:
         self, entity: Entity, records: DataFrame, label: str, scratch: Scratch
     ) -> DataFrame:
         """Do :meth:`insert_new` beside other writers, and return the records that went in."""
-        chosen, arrange = first_per_key(records, entity), partial(_clustered, entity)
+        chosen, arrange = scratch.keep(first_per_key(records, entity)), partial(_clustered, entity)
         return self._turns(entity.table).append_missing(chosen, entity.key, label, arrange, scratch)
 
     def quarantine_in_turn(self, errors: DataFrame, label: str, scratch: Scratch) -> None:

@@ -14,10 +14,12 @@ from runlens.jobs.load import load_landing_folder, load_shared
 from runlens.model import JOB
 from runlens.plans import loading, loading_sql
 from runlens.session import concurrently
+from runlens.sinks import turns as turns_module
 from runlens.sinks.turns import Turns, writer_label
 from tests.builders import records, stopped_at, write_lines
 from tests.compare import as_tuples, run_sql, sorted_rows
 from tests.test_load import job, stored_jobs
+from tests.test_plan_shapes import physical_plan
 
 
 def landed(tmp_path: Path, label: str, *job_ids: int) -> str:
@@ -52,6 +54,31 @@ def test_an_overtaken_load_gives_up_only_the_keys_taken(warehouse, tmp_path, mon
     assert sorted_rows(warehouse.read(JOB).select("spark_job_id", writer_label())) == expected
 
 
+@pytest.mark.parametrize("size, broadcasts", [(5, True), (50_000, False)])
+def test_only_a_small_load_broadcasts_its_keys(warehouse, tmp_path, monkeypatch, size, broadcasts):
+    claim, rivals, plans = Turns._claim, [landed(tmp_path, "quick", *range(size))], []
+
+    def overtaken(turns: Turns, turn: int, offer: str) -> bool:
+        if rivals:
+            load_shared(warehouse, rivals.pop(), "quick", entities=[JOB])
+        return claim(turns, turn, offer)
+
+    def watched(compare, rows, other, key):
+        result = compare(rows, other, key)
+        if key == JOB.key:
+            result.collect()
+            plans.append(physical_plan(result))
+        return result
+
+    monkeypatch.setattr(Turns, "_claim", overtaken)
+    for name in ("absent_from", "having_keys_of"):
+        monkeypatch.setattr(turns_module, name, partial(watched, getattr(turns_module, name)))
+    load_shared(warehouse, landed(tmp_path, "slow", *range(2, size + 2)), "slow", entities=[JOB])
+    assert ["Broadcast" in plan for plan in plans] == [broadcasts] * 4
+    expected = [(n, "quick" if n < size else "slow") for n in range(size + 2)]
+    assert sorted(stored_jobs(warehouse)) == expected
+
+
 @pytest.mark.parametrize("step, winner", [("_claim", "other"), ("_move_in", "dead")])
 def test_a_load_that_dies_blocks_no_other_and_can_be_rerun(warehouse, tmp_path, step, winner):
     dying = partial(load_shared, warehouse, landed(tmp_path, "dead", 1, 2), "dead", entities=[JOB])
