@@ -19,9 +19,11 @@ from runlens.model import Entity
 from runlens.operators.frames import stack
 from runlens.operators.keys import any_key, first_per_key, has_key
 from runlens.operators.metric_lines import to_payload
-from runlens.session import concurrently, write_settings
+from runlens.session import concurrently
 
 DEFAULT_FILE_ROWS = 2_000_000
+# A row group is read by one task, and by default it is as large as a whole compacted file.
+_ROW_GROUP_BYTES = 16 << 20
 
 
 def compact_table(
@@ -36,9 +38,8 @@ def compact_table(
     reads only the files that it needs. Returns the new table once it is verified.
     """
     spark = rows.sparkSession
-    expected = _fingerprint(rows)
     # Ranges come from a sample. Aiming below the limit spares most of them a small second file.
-    ranges = max(1, math.ceil(expected.rows / (0.8 * file_rows)))
+    ranges = max(1, math.ceil(rows.count() / (0.8 * file_rows)))
     # The row id lets one value, such as a null time, spread over several ranges.
     clustered = (
         rows.withColumn("_row", F.monotonically_increasing_id())
@@ -46,8 +47,10 @@ def compact_table(
         .drop("_row")
         .sortWithinPartitions(*cluster_by)
     )
-    with write_settings(spark):
-        clustered.write.option("maxRecordsPerFile", file_rows).parquet(destination)
+    sizes = {"maxRecordsPerFile": file_rows, "parquet.block.size": _ROW_GROUP_BYTES}
+    write = partial(clustered.write.options(**sizes).parquet, destination)
+    # One task writes each file, which leaves cores free for the checksum of the source.
+    _, expected = concurrently(spark, [write, partial(_fingerprint, rows)])
     compacted = _read_back(rows, destination)
     if (found := _fingerprint(compacted)) != expected:
         raise RuntimeError(f"{destination} differs from its source: {found} is not {expected}")

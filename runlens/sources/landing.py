@@ -16,9 +16,11 @@ from runlens.filesystem import FileInfo
 from runlens.model import Entity
 from runlens.operators.frames import no_rows
 from runlens.operators.records import normalize
-from runlens.session import concurrently
+from runlens.session import concurrently, settings
 from runlens.sources.text import LINE_SCHEMA, read_lines, stream_lines
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def pending_files(spark: SparkSession, folder: str, entity: Entity) -> list[FileInfo]:
     """List an entity's files that hold something to load."""
@@ -30,7 +32,9 @@ def read_files(spark: SparkSession, files: Sequence[FileInfo]) -> DataFrame:
     """Read the lines of exactly these files, so that one that lands meanwhile is left alone."""
     if not files:
         return no_rows(spark, LINE_SCHEMA)
-    return read_lines(spark, [filesystem.escape_glob(file.path) for file in files])
+    # Spark looks the files up again, by default in a task for each.
+    with settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        return read_lines(spark, [filesystem.escape_glob(file.path) for file in files])
 
 
 def follow(

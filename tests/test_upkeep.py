@@ -7,6 +7,7 @@ from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from runlens.jobs import maintenance
@@ -16,6 +17,7 @@ from runlens.plans.common_sql import union, utc_date
 from runlens.plans.loading_sql import LOAD_JOURNAL
 from runlens.plans.upkeep import maintain_live_tables
 from runlens.sinks.warehouse import Warehouse
+from runlens.sources.landing import pending_files, read_files
 from runlens.streaming.load import load_incremental
 from runlens.streaming.runner import StreamOptions
 from tests.builders import at, records, stopped_at, write_lines
@@ -55,6 +57,29 @@ def test_a_copy_that_differs_never_takes_effect(spark, warehouse, monkeypatch):
     assert managed.create().read(JOB).inputFiles() == before
 
 
+def test_a_large_compacted_file_can_be_read_by_several_tasks(spark, tmp_path):
+    noise = (f"xxhash64(id, {number}) AS metric_{number}" for number in range(12))
+    rows = spark.range(400_000).selectExpr("timestamp_millis(id) AS created_at", *noise)
+    assert maintenance.compact_table(rows, str(tmp_path / "new")).count() == 400_000
+    (file,) = (tmp_path / "new").glob("*.parquet")
+    assert pq.ParquetFile(file).num_row_groups > 1
+
+
+def test_landed_files_are_not_looked_up_in_a_task_each(spark, tmp_path):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    count = 40 + context.defaultParallelism
+    for number in range(count):
+        write_lines(tmp_path / f"jobs-{number}.jsonl", job(number))
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    try:
+        lines = read_files(spark, pending_files(spark, str(tmp_path), JOB))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert lines.count() == count
+    (listing,) = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tmp_path.name))
+    assert tracker.getStageInfo(listing.stageIds[0]).numTasks <= context.defaultParallelism
+
+
 def test_applications_expire_whole_even_after_a_stop_between_tables(spark, warehouse, tmp_path):
     archive = Warehouse(spark, f"{warehouse.namespace}_old", str(tmp_path / "old"))
     dated = ({"spark_app_id": app_id, "created_at": at(0)} for app_id in ("a", "active"))
