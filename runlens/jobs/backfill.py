@@ -10,6 +10,7 @@ from runlens.model import APPLICATION, ENTITIES
 from runlens.operators.capture import all_records, resolve_events
 from runlens.operators.records import MALFORMED
 from runlens.scratch import Scratch
+from runlens.session import tasks_sized_for
 from runlens.sinks.folders import publish_in_order
 from runlens.sinks.warehouse import Warehouse, quarantine_rows
 from runlens.sources.event_logs import (
@@ -37,7 +38,7 @@ def backfill_from_lines(warehouse: Warehouse, lines: DataFrame) -> None:
 
 def backfill_from_events(warehouse: Warehouse, events: DataFrame) -> None:
     """Capture the records of ``events`` and insert those whose key the tables lack."""
-    with Scratch(warehouse.spark) as scratch:
+    with Scratch(warehouse.spark) as scratch, tasks_sized_for(events):
         captured = all_records(scratch.keep(resolve_events(events)))
         captured[APPLICATION] = scratch.keep(captured[APPLICATION])
         store_records(warehouse.create(), {entity: captured[entity] for entity in ENTITIES})

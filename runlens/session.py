@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import secrets
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -11,7 +12,7 @@ from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -41,6 +42,16 @@ _WRITE_SETTINGS = {
     "mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**30)),
 }
 
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Compressed bytes that a task may read of a file, a shuffle or a join's hot key, per row it is due.
+_BYTES_PER_ROW = {
+    "spark.sql.files.maxPartitionBytes": 128,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 128,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 128,
+    # A partition below this size is merged even into a full neighbour.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": 24,
+}
+
 
 def build_session(app_name: str = "runlens") -> SparkSession:
     """Return a session for the command line; the master and sizing come from spark-submit."""
@@ -85,6 +96,24 @@ def write_settings(spark: SparkSession) -> AbstractContextManager[None]:
     return settings(spark, _WRITE_SETTINGS)
 
 
+def tasks_sized_for(stored: DataFrame) -> AbstractContextManager[None]:
+    """Bound the tasks of the Spark jobs that a block runs on the ``stored`` rows.
+
+    Joins, aggregates and sorts start with as many partitions as those rows need, and Spark merges
+    them only up to one task's share. Small inputs, and settings that are finer already, are left
+    alone. The rows are counted, so they should be cheap to read.
+    """
+    spark, count = stored.sparkSession, stored.count()
+    tasks = partitions_for(spark, count)
+    if tasks <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
+        return settings(spark, {})
+    limits = {name: width * count // tasks for name, width in _BYTES_PER_ROW.items()}
+    sizes = {name: size for name, size in limits.items() if size < _bytes(spark.conf.get(name))}
+    if tasks > int(spark.conf.get(_INITIAL_PARTITIONS, None) or shuffle_partitions(spark)):
+        sizes[_INITIAL_PARTITIONS] = tasks
+    return settings(spark, {name: str(size) for name, size in sizes.items()})
+
+
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent steps as concurrent Spark jobs and return their results in order.
 
@@ -97,3 +126,9 @@ def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
             for step in steps
         ]
     return [future.result() for future in futures]
+
+
+def _bytes(size: str) -> int:
+    """Return the value of a size setting, such as ``64MB``."""
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
