@@ -115,7 +115,7 @@ def stamp_app_context(events: DataFrame) -> DataFrame:
 def scan_until_end(events: DataFrame, runs: Timeline, **measures: Measure) -> DataFrame:
     """Add running ``measures`` to each event, once, and apply the gate in the same scan."""
     after_end = RunningMax(F.when(is_kind(APP_END), True), inclusive=False)
-    scanned = runs.scan(events.distinct(), after_end=after_end, **measures)
+    scanned = runs.scan(runs.distinct(events), after_end=after_end, **measures)
     return scanned.where(F.col("after_end").isNull()).drop("after_end")
 
 

@@ -92,7 +92,8 @@ class KeyTotal(RunningSum):
 class _Cuts(NamedTuple):
     """Which keys are hot, and the ``count`` sorted ``points`` that cut them by ``place``.
 
-    Together those keys have about ``size`` rows.
+    Together those keys have about ``size`` rows. ``crowded`` lists the places, if there are any,
+    that fill a block or more by themselves.
     """
 
     is_hot: Column
@@ -100,6 +101,7 @@ class _Cuts(NamedTuple):
     points: Column
     count: int
     size: int
+    crowded: Column | None
 
     def number_blocks(self, rows: DataFrame) -> DataFrame:
         """Count the points at or before each hot row, by binary search. Other rows get 0."""
@@ -140,6 +142,20 @@ class Timeline:
             return replace(self, key=key)
         return Timeline.of(rows.where(self.cuts.is_hot), key, self.order)
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """Keep each row once, in tasks that each hold a bounded number of rows.
+
+        Rows at a crowded place are not dealt, so that their copies merge before the shuffle.
+        """
+        tasks = _tasks(rows.sparkSession, self.size)
+        if not tasks:
+            return rows.distinct()
+        if self.cuts is None or self.cuts.crowded is None:
+            return rows.repartition(tasks, *self.key, *self.order).distinct()
+        is_crowded = F.array_contains(self.cuts.crowded, self.cuts.place).eqNullSafe(True)
+        dealt = rows.where(~is_crowded).repartition(tasks, *self.key, *self.order)
+        return dealt.distinct().unionByName(rows.where(is_crowded).distinct())
+
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add a column for each measure, named like its keyword."""
         rows = rows.withColumns({name: measure.value for name, measure in measures.items()})
@@ -249,9 +265,14 @@ def _find_cuts(
     in_order = F.sort_array(F.collect_list("place"))
     stride = min(_SAMPLES_PER_BLOCK, block_rows)
     chosen = sample.agg(F.filter(in_order, lambda _, index: index % stride == 0).alias("points"))
-    text, count = chosen.select(F.to_json("points"), F.size("points")).first()
-    points = F.sort_array(F.from_json(F.lit(text), chosen.schema["points"].dataType))
-    return _Cuts(is_hot, place, points, count, sum(hot_sizes.values())), all_rows
+    again = F.filter("points", lambda point, index: point == F.get("points", index - 1))
+    text, count, repeats = chosen.select(
+        F.to_json("points"), F.size("points"), F.to_json(F.array_distinct(again))
+    ).first()
+    places = chosen.schema["points"].dataType
+    points = F.sort_array(F.from_json(F.lit(text), places))
+    crowded = None if repeats == "[]" else F.from_json(F.lit(repeats), places)
+    return _Cuts(is_hot, place, points, count, sum(hot_sizes.values()), crowded), all_rows
 
 
 def _hot_keys(hashes: DataFrame) -> tuple[dict[int, int], int, int]:

@@ -109,3 +109,10 @@ def test_collisions_are_found_without_deduplicating_all_events_at_once(spark, so
     assert "REPARTITION_BY_NUM" in plan
     assert all("kind" in pushed for pushed in re.findall(r"PushedFilters: (.*), ReadSchema", plan))
     assert found == [(entity, "app-0", 1, 1, 1) for entity in ("application", "job", "stage")]
+
+
+def test_a_long_run_is_deduplicated_in_as_many_tasks_as_it_needs(spark, source):
+    with settings(spark, SMALL_TASKS):
+        plan = physical_plan(capture.stage_metrics(read_events(spark, source)))
+    tasks = re.findall(r"Exchange hashpartitioning\(.*\bseq#.*, (\d+)\), ", plan)
+    assert tasks and min(map(int, tasks)) >= 5

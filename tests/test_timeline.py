@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
@@ -125,3 +125,21 @@ def test_tasks_stay_small_however_few_partitions_the_session_has(spark, keys):
         tasks = scanned.groupBy(F.spark_partition_id()).agg(F.count_if(is_right))
         sizes = [size for _, size in as_tuples(tasks)]
     assert sum(sizes) == 60_000 and max(sizes) < 4_000
+
+
+@pytest.mark.parametrize("repeated", ["id DIV 2", "-1", "null"])
+def test_copies_are_dropped_in_small_tasks(spark, repeated):
+    table = spark.range(30_000).selectExpr(
+        "id < 0 AS key", f"if(id < 20000, id DIV 2, {repeated}) AS at", "id % 3 = 0 AS detail"
+    )
+    few_partitions = {
+        TASK_ROWS_SETTING: "250",
+        PARTITION_ROWS_SETTING: "1000",
+        "spark.sql.shuffle.partitions": "2",
+    }
+    with settings(spark, few_partitions):
+        timeline = Timeline.of(table, ["key"], ["at"])
+        found = as_tuples(timeline.distinct(table).withColumn("task", F.spark_partition_id()))
+    assert (timeline.cuts.crowded is None) == (repeated == "id DIV 2")
+    assert sorted_rows([row[:-1] for row in found]) == sorted_rows(table.distinct())
+    assert max(Counter(row[-1] for row in found).values()) < 2_000
