@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from runlens.jobs.backfill import backfill_from_events
+from runlens.jobs.capture import write_metric_log, write_records
 from runlens.model import APP_START, STAGE
 from runlens.operators.capture import stage_metrics
 from runlens.session import settings, tasks_sized_for
@@ -63,3 +64,22 @@ def test_records_are_inserted_by_small_tasks(spark, source, warehouse):
     stored = warehouse.read(STAGE)
     assert largest(stored, F.input_file_name()) < MOST_ROWS
     assert sorted_rows(stored) == sorted_rows(stage_metrics(events).select(*STAGE.columns))
+
+
+def test_a_rerun_finds_the_missing_records_in_small_tasks(spark, source, tmp_path):
+    earlier = write_events(tmp_path / "earlier.parquet", with_stages("long", 10))
+    write_records(spark, earlier, STAGE, str(tmp_path / "stages"))
+    with settings(spark, AT_SCALE):
+        written = write_records(spark, source, STAGE, str(tmp_path / "stages"))
+    assert largest(written, F.input_file_name()) < MOST_ROWS
+    assert sorted_rows(written) == sorted_rows(stage_metrics(read_events(spark, source)))
+
+
+def test_a_rerun_finds_the_missing_lines_in_small_tasks(spark, source, tmp_path):
+    earlier = write_events(tmp_path / "earlier.parquet", with_stages("long", 10))
+    write_metric_log(spark, earlier, str(tmp_path / "log"))
+    with settings(spark, AT_SCALE):
+        lines = write_metric_log(spark, source, str(tmp_path / "log"))
+    written = spark.read.text(str(tmp_path / "log"))
+    assert largest(written, F.input_file_name()) < MOST_ROWS
+    assert sorted_rows(written) == sorted_rows(lines.select("line"))
