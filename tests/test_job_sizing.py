@@ -13,6 +13,8 @@ from runlens.model import APP_START, STAGE
 from runlens.operators.capture import stage_metrics
 from runlens.session import settings, tasks_sized_for
 from runlens.sources.events import read_events
+from runlens.streaming.run_state import RunBatch, follow_runs
+from runlens.streaming.runner import StreamOptions
 from tests.builders import completed, metrics, run, write_events
 from tests.compare import sorted_rows
 from tests.test_task_sizes import SMALL_TASKS, largest
@@ -83,3 +85,16 @@ def test_a_rerun_finds_the_missing_lines_in_small_tasks(spark, source, tmp_path)
     written = spark.read.text(str(tmp_path / "log"))
     assert largest(written, F.input_file_name()) < MOST_ROWS
     assert sorted_rows(written) == sorted_rows(lines.select("line"))
+
+
+def test_a_batch_meets_the_state_of_its_runs_in_small_tasks(spark, source, tmp_path):
+    seen = []
+
+    def measure(batch: RunBatch) -> None:
+        seen.append((largest(batch.events, F.spark_partition_id()), batch.events.count()))
+
+    with settings(spark, AT_SCALE):
+        options = StreamOptions(str(tmp_path / "checkpoint"))
+        follow_runs(spark, source, measure, options, [STAGE]).awaitTermination()
+    [(in_one_task, in_all)] = seen
+    assert in_one_task < MOST_ROWS and in_all == read_events(spark, source).count()
